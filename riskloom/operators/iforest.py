@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 
@@ -82,12 +82,15 @@ def sample_for_trees(df: DataFrame, id_col: str, params: ForestParams) -> DataFr
     def u(t):
         return F.pmod(F.xxhash64(F.col(id_col), t, F.lit(params.seed)), F.lit(_HASH_MOD)) / F.lit(float(_HASH_MOD))
 
-    trees = F.filter(F.sequence(F.lit(0), F.lit(params.n_trees - 1)), lambda t: u(t) < rate)
-    exploded = df.select("*", F.explode(trees).alias("tree")).withColumn("_u", u(F.col("tree")))
-    from pyspark.sql import Window
-
+    trees = F.filter(F.sequence(F.lit(0), F.lit(params.n_trees - 1)), lambda t: u(t) < F.col("_rate"))
+    exploded = (
+        df.withColumn("_rate", rate)
+        .select("*", F.explode(trees).alias("tree"))
+        .withColumn("_u", u(F.col("tree")))
+    )
     w = Window.partitionBy("tree").orderBy("_u", id_col)
-    return exploded.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= params.sample_size).drop("_rn", "_u")
+    kept = exploded.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= params.sample_size)
+    return kept.drop("_rn", "_u", "_rate")
 
 
 def fit_forest(df: DataFrame, id_col: str, features: list[str], params: ForestParams = ForestParams()) -> dict:
