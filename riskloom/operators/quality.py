@@ -19,7 +19,7 @@ def is_valid(df_cols: dict[str, Column] | None = None) -> Column:
 
 
 def quarantine_records(invalid: DataFrame, error_ts: Column, retry_count: Column | int = 1) -> DataFrame:
-    """Error record per invalid raw row, keeping its payload for a later retry."""
+    """Error record per invalid raw row, keeping its payload and topic position for a later retry."""
     payload = F.col("raw_payload")
     return invalid.select(
         "ingestion_id",
@@ -28,6 +28,8 @@ def quarantine_records(invalid: DataFrame, error_ts: Column, retry_count: Column
         F.when(payload.isNull() | (payload == ""), F.lit("empty_payload")).alias("error_message"),
         payload.alias("raw_payload"),
         (retry_count if isinstance(retry_count, Column) else F.lit(retry_count)).cast("int").alias("retry_count"),
+        "kafka_partition",
+        "kafka_offset",
     )
 
 

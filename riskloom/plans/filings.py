@@ -33,6 +33,7 @@ ENRICHED_COLUMNS = [
     "period_of_report", "word_count", "sentiment_label", "sentiment_score", "sentiment_category",
     "anomaly_flags", "anomaly_count", "alert_triggered", "alert_severity", "enrichment_timestamp",
 ]
+QUARANTINE_COLUMNS = ["ingestion_id", "error_timestamp", "error_type", "error_message", "raw_payload", "retry_count"]
 RAW_COLUMNS = [*E.EVENT_FIELDS, "kafka_partition", "kafka_offset", "raw_payload", "batch_id",
                "bronze_write_timestamp", "fetch_success"]
 
@@ -169,7 +170,7 @@ def parsed_filings(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def filing_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw filings failing validation, with their error record."""
-    return FilingsJob(spark, source_dir).quarantine
+    return FilingsJob(spark, source_dir).quarantine.select(*QUARANTINE_COLUMNS)
 
 
 def enriched_filings(spark: SparkSession, source_dir: str) -> DataFrame:
