@@ -11,17 +11,23 @@
 
 from __future__ import annotations
 
+import sys
+
 import math
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 
 from riskloom.config import ForestParams
 
+# Functions of this module run in Python workers; ship them by value so executors need no install.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 EULER_GAMMA = 0.5772156649015329
 _HASH_MOD = 2_147_483_647
 

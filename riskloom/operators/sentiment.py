@@ -12,13 +12,19 @@ rounded to 4 places:
 
 from __future__ import annotations
 
+import sys
+
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField
 
+# Functions of this module run in Python workers; ship them by value so executors need no install.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 WINDOW_CHARS = 1000
 LABELS = ("positive", "negative", "neutral")
 
@@ -41,12 +47,17 @@ def scoring_window(text: Column) -> Column:
     return F.trim(F.substring(F.coalesce(text, F.lit("")), 1, WINDOW_CHARS))
 
 
+def _tone_pattern(words: list[str]) -> str:
+    """Whole-word alternation: a tone word not preceded or followed by another letter."""
+    return r"(?U)(?<!\p{L})(" + "|".join(sorted(words, key=len, reverse=True)) + r")(?!\p{L})"
+
+
 def word_list_sentiment(text: Column) -> tuple[Column, Column]:
-    """(label, score) Columns from tone-word counts in the scoring window."""
+    """(label, score) Columns from tone-word counts in the scoring window (one regex pass per tone)."""
     window = scoring_window(text)
-    words = F.split(F.lower(window), r"(?U)[^\p{L}]+")
-    pos = F.size(F.filter(words, lambda w: w.isin(*POSITIVE_WORDS)))
-    neg = F.size(F.filter(words, lambda w: w.isin(*NEGATIVE_WORDS)))
+    lower = F.lower(window)
+    pos = F.regexp_count(lower, F.lit(_tone_pattern(POSITIVE_WORDS)))
+    neg = F.regexp_count(lower, F.lit(_tone_pattern(NEGATIVE_WORDS)))
     e_pos = F.exp(pos * WORD_WEIGHT)
     e_neg = F.exp(neg * WORD_WEIGHT)
     e_neu = F.exp(F.lit(NEUTRAL_BIAS))
@@ -93,32 +104,29 @@ def score_sentiment(
     return staged.mapInPandas(run, schema).drop("_window")
 
 
-def chunked_sentiment(df: DataFrame, text_col: str, id_cols: list[str], chunk: int = WINDOW_CHARS) -> DataFrame:
+def chunked_sentiment(df: DataFrame, text_col: str, key_col: str, keep_cols: list[str], chunk: int = WINDOW_CHARS) -> DataFrame:
     """Sentiment of whole texts: every chunk of ``chunk`` characters scored, combined by confidence.
 
-    Chunks are exploded into rows so a very long document is spread over the aggregation instead of
-    being scored in one go; the score is the score-weighted mean of chunk scores and the label the one
-    with the largest summed score.
+    The text is cut into an array of chunks (total size = the text), exploded so a very long document is
+    spread over many rows, and folded back with one aggregate per document: the score is the
+    score-weighted mean of chunk scores and the label the one with the largest summed score.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     n = F.ceil(F.length(text) / F.lit(chunk)).cast("int")
-    keyed = df.select(*id_cols, text.alias("_t"), n.alias("chunks"), F.monotonically_increasing_id().alias("_doc"))
-    parts = keyed.select(
-        "_doc", "_t",
-        F.explode_outer(F.when(F.col("chunks") > 0, F.sequence(F.lit(0), F.col("chunks") - 1))).alias("_i"),
-    ).where(F.col("_i").isNotNull())
-    piece = F.substring(F.col("_t"), F.col("_i") * chunk + 1, chunk)
-    label, score = word_list_sentiment(piece)
-    scored = parts.select("_doc", label.alias("l"), score.alias("s"))
-    per_label = scored.groupBy("_doc", "l").agg(F.sum("s").alias("ls"), F.sum(F.col("s") * F.col("s")).alias("ss"))
-    per_doc = per_label.groupBy("_doc").agg(
-        F.max_by("l", F.struct("ls", F.when(F.col("l") == "neutral", 2).when(F.col("l") == "positive", 1).otherwise(0))).alias("sentiment_label"),
-        (F.sum("ss") / F.sum("ls")).alias("_w"),
+    pieces = F.when(n > 0, F.transform(F.sequence(F.lit(0), n - 1), lambda i: F.substring(text, i * chunk + 1, chunk)))
+    parts = df.select(key_col, *keep_cols, n.alias("chunks"), F.explode_outer(pieces).alias("_piece"))
+    label, score = word_list_sentiment(F.col("_piece"))
+    scored = parts.select(key_col, *keep_cols, "chunks", F.when(F.col("_piece").isNotNull(), label).alias("l"),
+                          F.when(F.col("_piece").isNotNull(), score).alias("s"))
+    per_doc = scored.groupBy(key_col, *keep_cols, "chunks").agg(
+        *[F.sum(F.when(F.col("l") == lab, F.col("s"))).alias(f"_sum_{lab}") for lab in LABELS],
+        (F.sum(F.col("s") * F.col("s")) / F.sum("s")).alias("_w"),
     )
-    out = keyed.drop("_t").join(per_doc, "_doc", "left")
-    return out.select(
-        *id_cols,
-        "chunks",
-        F.coalesce(F.col("sentiment_label"), F.lit("neutral")).alias("sentiment_label"),
+    sums = {lab: F.coalesce(F.col(f"_sum_{lab}"), F.lit(0.0)) for lab in LABELS}
+    best = F.greatest(*sums.values())
+    top = F.when(sums["neutral"] == best, "neutral").when(sums["positive"] == best, "positive").otherwise("negative")
+    return per_doc.select(
+        key_col, *keep_cols, F.col("chunks").cast("int").alias("chunks"),
+        F.when(F.col("chunks") > 0, top).otherwise(F.lit("neutral")).alias("sentiment_label"),
         F.coalesce(F.round(F.col("_w"), 4), F.lit(0.5)).alias("sentiment_score"),
     )

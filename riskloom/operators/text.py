@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.operators.sentiment import score_sentiment
+
 MAX_TEXT_CHARS = 500_000
 
 TAG = r"<[^>]*>"
@@ -61,9 +63,26 @@ def document_features(df: DataFrame, payload_col: str = "raw_payload") -> DataFr
     ).drop("_clean")
 
 
-def keyword_flags(text: Column, categories: list[tuple[str, list[str]]] = KEYWORD_CATEGORIES) -> Column:
+def document_profiles(documents: DataFrame, scorer=None) -> DataFrame:
+    """One row per document address: text features, keyword flags and sentiment, computed once.
+
+    Several events usually point at one document, so events join this table instead of re-parsing the
+    payload once per event.
+    """
+    feats = document_features(documents).withColumn("_lower", F.lower(F.coalesce(F.col("raw_text"), F.lit(""))))
+    flagged = feats.withColumn("anomaly_flags", keyword_flags(F.col("_lower"), lowered=True))
+    scored = score_sentiment(flagged, "raw_text", scorer)
+    return scored.select(
+        "filing_url", "raw_text", "word_count", "has_risk_section", "has_forward_looking", "parse_error",
+        "anomaly_flags", "sentiment_label", "sentiment_score",
+    )
+
+
+def keyword_flags(
+    text: Column, categories: list[tuple[str, list[str]]] = KEYWORD_CATEGORIES, lowered: bool = False
+) -> Column:
     """Categories whose phrases occur in the lower-cased text, in category order; [] for no text."""
-    lower = F.lower(F.coalesce(text, F.lit("")))
+    lower = F.coalesce(text, F.lit("")) if lowered else F.lower(F.coalesce(text, F.lit("")))
     hits = []
     for name, phrases in categories:
         found = F.lit(False)

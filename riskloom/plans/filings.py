@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from riskloom.config import FilingsRules, RunContext
 from riskloom.functions.columns import stable_id
 from riskloom.operators import events as E, quality as Q, text as T
-from riskloom.operators.sentiment import score_sentiment
 from riskloom.sinks.lake import Lake
 from riskloom.sources.tables import read_table
 from riskloom.streaming import raw_filings as S
@@ -38,24 +37,33 @@ RAW_COLUMNS = [*E.EVENT_FIELDS, "kafka_partition", "kafka_offset", "raw_payload"
                "bronze_write_timestamp", "fetch_success"]
 
 
-def parse_valid(raw: DataFrame, run_ts) -> DataFrame:
-    """Parsed filing rows from valid raw rows; ``filing_id`` derives from the topic position."""
-    feats = T.document_features(raw.where(Q.is_valid()))
-    return feats.select(
+def parse_valid(raw: DataFrame, profiles: DataFrame, run_ts) -> DataFrame:
+    """Parsed filing rows from valid raw rows, with the text profile of their document.
+
+    ``filing_id`` derives from the topic position, so a rerun gives the same id. A row without a fetched
+    document gets the empty-payload profile: no text, 0 words, no flags, neutral sentiment.
+    """
+    valid = raw.where(Q.is_valid()).join(profiles, "filing_url", "left")
+    return valid.select(
         stable_id(F.lit("filing"), "kafka_partition", "kafka_offset").alias("filing_id"),
         "ingestion_id", "company_name", "ticker", "cik", "filing_type", "filed_date", "period_of_report",
-        "raw_text", "word_count", "has_risk_section", "has_forward_looking",
+        "raw_text",
+        F.coalesce(F.col("word_count"), F.lit(0)).alias("word_count"),
+        F.coalesce(F.col("has_risk_section"), F.lit(False)).alias("has_risk_section"),
+        F.coalesce(F.col("has_forward_looking"), F.lit(False)).alias("has_forward_looking"),
         F.coalesce(F.col("filing_type").endswith("/A"), F.lit(False)).alias("is_amended"),
         run_ts.alias("processed_timestamp"),
-        "kafka_partition", "kafka_offset",
+        "kafka_partition", "kafka_offset", "filing_url",
+        F.coalesce(F.col("anomaly_flags"), F.array().cast("array<string>")).alias("anomaly_flags"),
+        F.coalesce(F.col("sentiment_label"), F.lit("neutral")).alias("sentiment_label"),
+        F.coalesce(F.col("sentiment_score"), F.lit(0.5)).alias("sentiment_score"),
     )
 
 
-def enrich(parsed: DataFrame, run_ts, scorer=None) -> DataFrame:
-    """Sentiment, keyword flags, alert trigger and severity per parsed filing."""
-    scored = score_sentiment(parsed, "raw_text", scorer).withColumn("anomaly_flags", T.keyword_flags(F.col("raw_text")))
+def enrich(parsed: DataFrame, run_ts) -> DataFrame:
+    """Sentiment category, keyword flag count, alert trigger and severity per parsed filing."""
     flags, label = F.col("anomaly_flags"), F.col("sentiment_label")
-    return scored.select(
+    return parsed.select(
         "filing_id", "ingestion_id", "company_name", "ticker", "cik", "filing_type", "filed_date",
         "period_of_report", "word_count", "sentiment_label", "sentiment_score",
         T.sentiment_category(label, F.col("sentiment_score")).alias("sentiment_category"),
@@ -106,10 +114,16 @@ class FilingsJob:
             self.lake.path("_checkpoints/raw_filings"),
         ).select(*RAW_COLUMNS)
 
-    # ---- parsed / quarantine --------------------------------------------------------------------
+    # ---- documents / parsed / quarantine ---------------------------------------------------------
+    @cached_property
+    def profiles(self) -> DataFrame:
+        """Text profile per fetched document address (latest fetch), built once per run."""
+        latest = E.latest_documents(self.source("filing_documents"))
+        return self.lake.overwrite(T.document_profiles(latest, self.scorer), "silver/document_profiles")
+
     @cached_property
     def parsed(self) -> DataFrame:
-        return self.lake.overwrite(parse_valid(self.raw, self.run_ts), "silver/parsed_filings")
+        return self.lake.overwrite(parse_valid(self.raw, self.profiles, self.run_ts), "silver/parsed_filings")
 
     @cached_property
     def quarantine(self) -> DataFrame:
@@ -119,7 +133,7 @@ class FilingsJob:
     # ---- enriched / summary ---------------------------------------------------------------------
     @cached_property
     def enriched(self) -> DataFrame:
-        out = enrich(self.parsed, self.run_ts, self.scorer)
+        out = enrich(self.parsed, self.run_ts)
         table = self.lake.overwrite(out, "gold/enriched_filings")
         return table
 
@@ -213,7 +227,7 @@ def document_text_features(spark: SparkSession, source_dir: str) -> DataFrame:
 def filing_keyword_flags(spark: SparkSession, source_dir: str) -> DataFrame:
     """Red-flag categories found in each parsed filing."""
     parsed = FilingsJob(spark, source_dir).parsed
-    flags = T.keyword_flags(F.col("raw_text"))
+    flags = F.col("anomaly_flags")
     return parsed.select(
         "ingestion_id", "filing_type", flags.alias("anomaly_flags"),
         F.size(flags).cast("int").alias("anomaly_count"),
@@ -224,7 +238,7 @@ def filing_keyword_flags(spark: SparkSession, source_dir: str) -> DataFrame:
 def filing_sentiment(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sentiment label and confidence of each parsed filing."""
     parsed = FilingsJob(spark, source_dir).parsed
-    return score_sentiment(parsed, "raw_text").select("ingestion_id", "sentiment_label", "sentiment_score")
+    return parsed.select("ingestion_id", "sentiment_label", "sentiment_score")
 
 
 def filing_event_parse(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -205,5 +205,6 @@ def long_document_sentiment(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sentiment of whole documents from every 1,000-character chunk, confidence weighted."""
     from riskloom.operators.sentiment import chunked_sentiment
 
-    return chunked_sentiment(FilingsJob(spark, source_dir).parsed, "raw_text", ["ingestion_id"])
+    out = chunked_sentiment(FilingsJob(spark, source_dir).parsed, "raw_text", "filing_id", ["ingestion_id"])
+    return out.select("ingestion_id", "chunks", "sentiment_label", "sentiment_score")
 

@@ -192,7 +192,7 @@ def quarantine_retry_list(spark: SparkSession, source_dir: str, max_retries: int
     matched = q.join(raw, ["kafka_partition", "kafka_offset"])
     passing = matched.where(Q.is_valid())
     if passing.take(1):
-        job.lake.append(parse_valid(passing.drop("error_type", "error_message", "_retries"), job.run_ts), "silver/parsed_filings")
+        job.lake.append(parse_valid(passing.drop("error_type", "error_message", "_retries"), job.profiles, job.run_ts), "silver/parsed_filings")
     still = matched.where(~Q.is_valid()).select(
         "ingestion_id", "error_type", "error_message", "raw_payload", (F.col("_retries") + 1).cast("int").alias("retry_count"),
         "kafka_partition", "kafka_offset",
@@ -231,7 +231,7 @@ class IncrementalFilings:
         new = self.lake.checkpoint(raw, "incremental_new")
         if not new.take(1):
             return 0
-        parsed = self.lake.checkpoint(parse_valid(new, self.job.run_ts), "incremental_parsed")
+        parsed = self.lake.checkpoint(parse_valid(new, self.job.profiles, self.job.run_ts), "incremental_parsed")
         self.lake.append(parsed, "silver/parsed_filings")
         self.lake.append(Q.quarantine_records(new.where(~Q.is_valid()), self.job.run_ts), "silver/quarantine")
         self.lake.append(enrich(parsed, self.job.run_ts).select(*ENRICHED_COLUMNS), "gold/enriched_filings")
