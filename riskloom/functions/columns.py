@@ -26,7 +26,7 @@ def text_to_double(c: Column | str, default: float = 0.0) -> Column:
 def _try_double(c: Column) -> Column:
     v = F.trim(c)
     # Only plain decimal text counts as a number ("NaN", "Infinity" and the like do not).
-    return F.when(v.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"), v.try_cast("double"))
+    return F.when(v.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), v.try_cast("double"))
 
 
 def text_to_int(c: Column | str, default: int = 0) -> Column:
