@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 # Functions of this module run in Python workers; ship them by value so executors need no install.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -82,8 +82,8 @@ def score_sentiment(
         return df.withColumn("sentiment_label", label).withColumn("sentiment_score", score)
 
     staged = df.withColumn("_window", scoring_window(F.col(text_col)))
-    schema = staged.schema.add(StructField("sentiment_label", StringType())).add(
-        StructField("sentiment_score", DoubleType())
+    schema = StructType(
+        [*staged.schema.fields, StructField("sentiment_label", StringType()), StructField("sentiment_score", DoubleType())]
     )
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
