@@ -130,13 +130,25 @@ def filing_severity_tally(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def with_sentiment_delta(enriched: DataFrame, drop_threshold: float) -> DataFrame:
-    """Adds company_mean_90d (same cik, filed 90..1 days before), sentiment_delta and sentiment_drop."""
+    """Adds company_mean_90d (same cik, filed 90..1 days before), sentiment_delta and sentiment_drop.
+
+    Filings are first summed per (cik, filed day); the 90-day range frame then runs over at most one row
+    per day of each company, so a company with a large share of all filings never lands in one task as
+    raw rows. The day sums are joined back to the filings.
+    """
     e = enriched.withColumn("filed", iso_date("filed_date")).withColumn("_day", F.unix_date(F.col("filed")))
+    daily = (
+        e.where(F.col("filed").isNotNull())
+        .groupBy("cik", "_day")
+        .agg(F.sum("sentiment_score").alias("_s"), F.count("sentiment_score").alias("_n"))
+    )
     w = Window.partitionBy("cik").orderBy("_day").rangeBetween(-90, -1)
-    mean = F.when(F.col("filed").isNotNull(), F.avg("sentiment_score").over(w))
-    out = e.withColumn("company_mean_90d", mean)
+    prior = daily.select("cik", "_day", F.sum("_s").over(w).alias("_ps"), F.sum("_n").over(w).alias("_pn"))
+    out = e.join(prior, ["cik", "_day"], "left")
+    out = out.withColumn("company_mean_90d", F.when(F.col("_pn") > 0, F.col("_ps") / F.col("_pn")))
     out = out.withColumn("sentiment_delta", F.col("sentiment_score") - F.col("company_mean_90d"))
-    return out.withColumn("sentiment_drop", F.coalesce(F.col("sentiment_delta") <= drop_threshold, F.lit(False)))
+    out = out.withColumn("sentiment_drop", F.coalesce(F.col("sentiment_delta") <= drop_threshold, F.lit(False)))
+    return out.drop("_ps", "_pn")
 
 
 def sentiment_delta_90d(spark: SparkSession, source_dir: str, drop_threshold: float | None = None) -> DataFrame:
