@@ -94,3 +94,21 @@ def test_quarantine_retry_keeps_still_invalid(spark, sf001):
     retry = filings_ops.quarantine_retry_list(spark, sf001).collect()
     assert retry and all(r["retry_count"] == 2 for r in retry)
     assert len(retry) == filings.filing_quarantine(spark, sf001).count()
+
+
+def test_approximate_distinct_counts_within_tolerance(spark, sf001):
+    approx = {r["provider_id"]: r for r in claims.provider_distinct_counts_approx(spark, sf001).collect()}
+    exact = {r["provider_id"]: r for r in claims.provider_features(spark, sf001).collect()}
+    assert approx.keys() == exact.keys()
+    cols = ["unique_patients", "unique_physicians", "distinct_diagnosis_codes", "distinct_procedure_codes"]
+    good = 0
+    for pid, e in exact.items():
+        a = approx[pid]
+        assert a["total_claims"] == e["total_claims"]
+        ok = True
+        for c in cols:
+            err = abs(a[c] - e[c])
+            assert err <= 0.15 * max(e[c], 1) + 1
+            ok &= err <= 1 if e[c] < 20 else err <= 0.05 * e[c]
+        good += ok
+    assert good >= 0.95 * len(exact)
