@@ -95,10 +95,39 @@ class FilingsJob:
         return F.lit(self.ctx.run_ts).cast("timestamp")
 
     # ---- events ---------------------------------------------------------------------------------
+    POLL_MARK = "events/last_poll"
+    EVENTS = "events/filing_events"
+    TOPIC = "events/topic_messages"
+
+    def publish_new_hits(self) -> int:
+        """One poll cycle: hits seen after the last poll time become events and topic messages.
+
+        Messages are written (flushed) before the poll time advances; the new poll time is the latest
+        poll_timestamp actually read, so a poll that returns nothing leaves it where it was.
+        """
+        hits = self.source("search_hits")
+        if self.lake.exists(self.POLL_MARK):
+            mark = self.lake.read(self.POLL_MARK).select(F.max("last_poll")).scalar()
+            hits = hits.where(F.col("poll_timestamp") > mark)
+        fresh = self.lake.checkpoint(hits, "polled_hits")
+        newest = fresh.agg(F.max("poll_timestamp").alias("last_poll"), F.count(F.lit(1)).alias("n")).first()
+        if not newest["n"]:
+            return 0
+        built = self.lake.checkpoint(
+            E.hits_to_events(fresh, self.source("company_directory"), self.run_ts), "polled_events"
+        )
+        self.lake.append(E.event_messages(built), self.TOPIC)
+        self.lake.append(built, self.EVENTS)
+        mark_row = self.spark.createDataFrame([(newest["last_poll"],)], "last_poll timestamp")
+        self.lake.append(mark_row, self.POLL_MARK)
+        log.info("published %s filing events up to poll time %s", newest["n"], newest["last_poll"])
+        return newest["n"]
+
     @cached_property
     def events(self) -> DataFrame:
-        built = E.hits_to_events(self.source("search_hits"), self.source("company_directory"), self.run_ts)
-        return self.lake.overwrite(built, "events/filing_events")
+        """Every event published so far (after running one poll cycle)."""
+        self.publish_new_hits()
+        return self.lake.read(self.EVENTS)
 
     # ---- raw ------------------------------------------------------------------------------------
     @cached_property
@@ -152,10 +181,16 @@ class FilingsJob:
         published = self.events.count()
         raw = self.land_raw_stream()
         self.__dict__["raw"] = raw
+        parsed, quarantined = self.parsed.count(), self.quarantine.count()
+        log.info("validation: %s valid, %s quarantined", parsed, quarantined)
+        tally = self.enriched.agg(
+            F.count_if(F.col("alert_triggered")).alias("alerts"),
+            F.count_if(F.col("alert_severity") == "critical").alias("critical"),
+        ).first()
+        log.info("enrichment: %s alerts, %s critical", tally["alerts"], tally["critical"])
         counts = [
-            ("events", published), ("raw", raw.count()), ("parsed", self.parsed.count()),
-            ("quarantine", self.quarantine.count()), ("enriched", self.enriched.count()),
-            ("company_summary", self.company_summary.count()),
+            ("events", published), ("raw", raw.count()), ("parsed", parsed), ("quarantine", quarantined),
+            ("enriched", self.enriched.count()), ("company_summary", self.company_summary.count()),
         ]
         return self.spark.createDataFrame(counts, "layer string, row_count bigint")
 

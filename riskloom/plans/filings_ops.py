@@ -197,9 +197,14 @@ def quarantine_retry_list(spark: SparkSession, source_dir: str, max_retries: int
         "ingestion_id", "error_type", "error_message", "raw_payload", (F.col("_retries") + 1).cast("int").alias("retry_count"),
         "kafka_partition", "kafka_offset",
     )
-    return job.lake.checkpoint(still, "quarantine_retry").select(
-        "ingestion_id", "error_type", "error_message", "raw_payload", "retry_count"
-    )
+    retried = job.lake.checkpoint(still, "quarantine_retry")
+    # The quarantine keeps rows that are still invalid (one more retry) and those out of retries; passing rows leave.
+    exhausted = job.quarantine.where(F.col("retry_count") >= limit)
+    kept = retried.join(job.quarantine.select("kafka_partition", "kafka_offset", "error_timestamp"),
+                        ["kafka_partition", "kafka_offset"])
+    staged = job.lake.checkpoint(kept.unionByName(exhausted), "quarantine_after_retry")
+    job.lake.overwrite(staged, "silver/quarantine")
+    return retried.select("ingestion_id", "error_type", "error_message", "raw_payload", "retry_count")
 
 
 def wide_required_fields(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
@@ -30,6 +30,7 @@ TOPIC_SCHEMA = StructType([
     StructField("timestamp", TimestampType()),
 ])
 RAW_TABLE = "raw/filings"
+AUDIT_TABLE = "raw/filings_batch_outcome"
 
 
 def topic_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet", files_per_batch: int = 1) -> DataFrame:
@@ -63,14 +64,22 @@ def batch_writer(lake: Lake, documents: DataFrame):
                 .select("kafka_partition", "kafka_offset")
             )
             rows = rows.join(earlier, ["kafka_partition", "kafka_offset"], "left_anti")
+        outcome = Observation(f"fetch_{batch_id}")
         observed = rows.observe(
-            f"fetch_{batch_id}",
+            outcome,
             F.count(F.lit(1)).alias("rows"),
             F.count_if(F.col("fetch_success")).alias("fetched"),
             F.count_if(~F.col("fetch_success")).alias("not_fetched"),
         )
         observed.write.mode("overwrite").parquet(lake.path(f"{RAW_TABLE}/batch={batch_id}"))
-        log.info("raw filings batch %s written", batch_id)
+        counts = outcome.get
+        audit = batch_df.sparkSession.createDataFrame(
+            [(batch_id, counts["rows"], counts["fetched"], counts["not_fetched"], now)],
+            "batch_id long, rows long, fetched long, not_fetched long, written_at timestamp",
+        )
+        audit.write.mode("overwrite").parquet(lake.path(f"{AUDIT_TABLE}/batch={batch_id}"))
+        log.info("raw filings batch %s: %s rows, %s fetched, %s not fetched",
+                 batch_id, counts["rows"], counts["fetched"], counts["not_fetched"])
 
     return write
 

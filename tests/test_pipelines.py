@@ -112,3 +112,21 @@ def test_approximate_distinct_counts_within_tolerance(spark, sf001):
             ok &= err <= 1 if e[c] < 20 else err <= 0.05 * e[c]
         good += ok
     assert good >= 0.95 * len(exact)
+
+
+def test_polling_resumes_after_last_poll_time(spark, sf001, scratch_dir):
+    hits = spark.read.parquet(f"{sf001}/search_hits.parquet")
+    directory = spark.read.parquet(f"{sf001}/company_directory.parquet")
+    mid = hits.selectExpr("percentile_approx(poll_timestamp, 0.5)").first()[0]
+    folder = scratch_dir + "/delivery"
+    directory.write.parquet(f"{folder}/company_directory.parquet")
+    hits.where(F.col("poll_timestamp") <= mid).write.parquet(f"{folder}/search_hits.parquet")
+    lake = Lake(spark, scratch_dir + "/lake")
+    first = FilingsJob(spark, folder, lake=lake).publish_new_hits()
+    hits.write.mode("overwrite").parquet(f"{folder}/search_hits.parquet")
+    second = FilingsJob(spark, folder, lake=lake).publish_new_hits()
+    third = FilingsJob(spark, folder, lake=lake).publish_new_hits()
+    assert first > 0 and second > 0 and third == 0
+    assert first + second == hits.count()
+    assert lake.read(FilingsJob.EVENTS).count() == hits.count()
+    assert lake.read(FilingsJob.TOPIC).count() == hits.count()
