@@ -50,17 +50,37 @@ def filing_alert_panel(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def rolling_mean_of_last_rows(df: DataFrame, key: str, day: str, tie: str, value: str, rows: int = 7) -> DataFrame:
+    """Adds ``_rolling``: mean of ``value`` over this row and up to ``rows - 1`` preceding rows of its key.
+
+    Rows are ordered by (day, tie). Instead of one window partition per key (a key with a large share of
+    rows would sort in one task), rows get a position from per-(key, day) counts and a numbering inside
+    their day only; each row then contributes to the next ``rows`` positions of its key and the sums are
+    grouped by (key, position) — spread evenly however hot a key is.
+    """
+    per_day = df.groupBy(key, day).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(key).orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
+    starts = per_day.select(key, day, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    inside = Window.partitionBy(key, day).orderBy(tie)
+    numbered = df.join(starts, [key, day], "left").withColumn("_pos", F.col("_start") + F.row_number().over(inside))
+    spread = numbered.select(
+        key, F.explode(F.sequence(F.col("_pos"), F.col("_pos") + rows - 1)).alias("_pos"), F.col(value).alias("_v")
+    )
+    sums = spread.groupBy(key, "_pos").agg(F.avg("_v").alias("_rolling"))
+    return numbered.join(sums, [key, "_pos"], "left").drop("_start", "_pos")
+
+
 def sentiment_trend(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
     """Per ticker, filings of the last 90 days with a rolling mean over the last seven filings."""
     e = _enriched(spark, source_dir).withColumn("filed", iso_date("filed_date"))
     kept = e.where(
         (F.col("filed") >= F.date_sub(_as_of(as_of), 90)) & F.col("ticker").isNotNull() & (F.col("ticker") != "")
     )
-    w = Window.partitionBy("ticker").orderBy("filed", "filing_id").rowsBetween(-6, 0)
-    return kept.select(
+    rolled = rolling_mean_of_last_rows(kept, "ticker", "filed", "filing_id", "sentiment_score")
+    return rolled.select(
         "company_name", "ticker", F.col("filed").alias("filed_date"), "sentiment_label",
         F.round("sentiment_score", 4).alias("sentiment_score"),
-        F.round(F.avg("sentiment_score").over(w), 4).alias("rolling_7day_avg_sentiment"),
+        F.round("_rolling", 4).alias("rolling_7day_avg_sentiment"),
         "anomaly_count", "alert_severity",
     ).orderBy("ticker", F.col("filed_date").desc())
 

@@ -47,7 +47,11 @@ def test_rolling_mean_counts_rows(spark, sf001, enriched):
     kept = kept.sort_values(["ticker", "d", "filing_id"])
     kept["roll"] = kept.groupby("ticker")["sentiment_score"].transform(lambda s: s.rolling(7, min_periods=1).mean()).round(4)
     assert len(got) == len(kept)
-    assert sorted(got.rolling_7day_avg_sentiment.round(4)) == pytest.approx(sorted(kept.roll), abs=1e-4)
+    got_rows = sorted(zip(got.ticker, got.filed_date.astype(str), got.sentiment_score.round(4),
+                          got.rolling_7day_avg_sentiment.round(4)))
+    exp_rows = sorted(zip(kept.ticker, kept.d.dt.date.astype(str), kept.sentiment_score.round(4), kept.roll))
+    assert [r[:3] for r in got_rows] == [r[:3] for r in exp_rows]
+    assert [r[3] for r in got_rows] == pytest.approx([r[3] for r in exp_rows], abs=1e-4)
 
 
 def test_volume_by_day(spark, sf001, enriched):
