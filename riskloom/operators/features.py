@@ -173,3 +173,54 @@ def amount_vs_peer(features: DataFrame) -> DataFrame:
         mean.alias("peer_avg_claim_amount"),
         F.round(F.col("avg_claim_amount") / F.greatest(mean, F.lit(0.001)), 2).alias("amount_vs_peer_ratio"),
     )
+
+
+def primary_state(clean_claims: DataFrame) -> DataFrame:
+    """Provider → the patient state holding most of its claims (ties go to the smaller state code).
+
+    Claims are first reduced to (provider, state) counts, a map-side combined aggregate, so a provider or
+    state with a large share of all claims never moves as raw rows; the choice per provider is then a
+    ``min`` over a handful of (−claims, state) structs.
+    """
+    pairs = clean_claims.groupBy(
+        "provider_id", F.coalesce(F.col("beneficiary_state"), F.lit("UNKNOWN")).alias("state")
+    ).agg(F.count(F.lit(1)).alias("claims"))
+    best = F.min(F.struct((-F.col("claims")).alias("neg_claims"), F.col("state").alias("state")))
+    return pairs.groupBy("provider_id").agg(best.getField("state").alias("primary_state"))
+
+
+def state_peer_benchmark(features: DataFrame, clean_claims: DataFrame) -> DataFrame:
+    """Each provider's key measures against the mean of providers sharing its primary patient state.
+
+    The per-state means are a grouped aggregate (partial sums per task, so a state with a third of all
+    providers is combined before the shuffle) joined back on the state; no window over a state partition.
+    """
+    prof = features.join(primary_state(clean_claims), "provider_id", "left").withColumn(
+        "primary_state", F.coalesce(F.col("primary_state"), F.lit("UNKNOWN"))
+    )
+    peers = prof.groupBy("primary_state").agg(
+        F.count(F.lit(1)).alias("state_providers"),
+        F.avg("total_claims").alias("s_claims"),
+        F.avg("avg_claim_amount").alias("s_amount"),
+        F.avg("reimbursement_per_patient").alias("s_rpp"),
+        F.avg("weekend_claim_ratio").alias("s_weekend"),
+    )
+    joined = prof.join(peers, "primary_state", "left")
+    return joined.select(
+        "provider_id",
+        "primary_state",
+        "state_providers",
+        "total_claims",
+        F.round("s_claims", 2).alias("state_avg_total_claims"),
+        F.round(F.col("total_claims") / F.greatest(F.col("s_claims"), F.lit(0.001)), 2).alias("claims_vs_state_ratio"),
+        "avg_claim_amount",
+        F.round("s_amount", 2).alias("state_avg_claim_amount"),
+        F.round(F.col("avg_claim_amount") / F.greatest(F.col("s_amount"), F.lit(0.001)), 2).alias("amount_vs_state_ratio"),
+        "reimbursement_per_patient",
+        F.round("s_rpp", 2).alias("state_avg_reimbursement_per_patient"),
+        F.round(F.col("reimbursement_per_patient") / F.greatest(F.col("s_rpp"), F.lit(0.001)), 2).alias(
+            "reimbursement_vs_state_ratio"
+        ),
+        "weekend_claim_ratio",
+        F.round("s_weekend", 4).alias("state_avg_weekend_ratio"),
+    )

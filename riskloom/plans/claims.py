@@ -298,6 +298,12 @@ def provider_amount_vs_peer(spark: SparkSession, source_dir: str) -> DataFrame:
     return FE.amount_vs_peer(ClaimsJob(spark, source_dir).features)
 
 
+def provider_peer_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Provider measures against the mean of providers whose patients mostly live in the same state."""
+    job = ClaimsJob(spark, source_dir)
+    return FE.state_peer_benchmark(job.features, job.clean_claims)
+
+
 def claim_code_arrays(spark: SparkSession, source_dir: str) -> DataFrame:
     """All diagnosis and procedure codes of each claim row as lists."""
     inp = C.code_arrays(read_table(spark, source_dir, "inpatient_claims"), "inpatient")

@@ -73,3 +73,29 @@ def test_whole_run_publishes_every_layer(spark, sf001):
     rows = {r["table_name"]: r["row_count"] for r in claims.claims_fraud_run(spark, sf001).collect()}
     assert rows["gold/fraud_alerts"] == rows["gold/investigator_work_queue"]
     assert rows["silver/provider_features"] == rows["gold/provider_risk_scores"] == rows["gold/provider_peer_benchmark"]
+
+
+def test_primary_state_takes_the_biggest_state_and_breaks_ties_by_code(spark):
+    from riskloom.operators import features as FE
+
+    rows = [
+        ("P1", "CA"), ("P1", "CA"), ("P1", "NY"),
+        ("P2", "TX"), ("P2", "AL"),
+        ("P3", None), ("P3", None), ("P3", "WA"),
+        ("P4", "NY"),
+    ]
+    claims_df = spark.createDataFrame(rows, "provider_id string, beneficiary_state string")
+    got = {r["provider_id"]: r["primary_state"] for r in FE.primary_state(claims_df).collect()}
+    assert got == {"P1": "CA", "P2": "AL", "P3": "UNKNOWN", "P4": "NY"}
+
+
+def test_state_peer_means_match_a_brute_force(spark, sf001):
+    job = ClaimsJob(spark, sf001)
+    got = claims.provider_peer_by_state(spark, sf001).toPandas().set_index("provider_id")
+    feats = job.features.toPandas().set_index("provider_id")
+    assert len(got) == len(feats)
+    for state, grp in got.groupby("primary_state"):
+        peers = feats.loc[grp.index]
+        assert (grp["state_providers"] == len(grp)).all()
+        assert abs(grp["state_avg_total_claims"].iloc[0] - round(peers["total_claims"].mean(), 2)) < 0.011
+        assert abs(grp["state_avg_claim_amount"].iloc[0] - round(peers["avg_claim_amount"].mean(), 2)) < 0.011
