@@ -157,7 +157,9 @@ class ClaimsJob:
     @cached_property
     def alerts(self) -> DataFrame:
         alerted = self.risk_scores.where(F.col("alert_severity") != "none")
-        ranked = ranking.dense_priority_rank(alerted, "risk_score", "provider_id")
+        ranked = ranking.dense_priority_rank(
+            alerted, "risk_score", "provider_id", materialize=lambda d: self.lake.checkpoint(d, "alerts_placed")
+        )
         out = ranked.select(
             stable_id(F.lit("alert"), "provider_id").alias("alert_id"),
             "provider_id", "priority_rank", "alert_severity", "risk_score", "top_reasons",

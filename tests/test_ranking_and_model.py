@@ -109,3 +109,32 @@ def test_path_length_matches_direct_walk():
         while tree["feature"][k] >= 0:
             k = tree["left"][k] if row[tree["feature"][k]] < tree["threshold"][k] else tree["right"][k]
         assert fast[i] == tree["leaf_path"][k]
+
+
+def test_priority_rank_splits_one_huge_tie_across_tasks(spark):
+    # Two thirds of the rows share one score: they must still be numbered in several partitions.
+    n = 6000
+    pdf = pd.DataFrame({
+        "provider_id": [f"Q{i:05d}" for i in range(n)],
+        "risk_score": [0.5 if i % 3 else round(i / n, 4) for i in range(n)],
+    })
+    df = spark.createDataFrame(pdf).repartition(5)
+    placed_parts = []
+
+    def keep(d):
+        out = d.checkpoint(eager=True)
+        placed_parts.append(out.where(F.col("risk_score") == 0.5).select("_part").distinct().count())
+        return out
+
+    # Small test data would otherwise be packed into one partition by adaptive coalescing.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = ranking.dense_priority_rank(df, "risk_score", "provider_id", materialize=keep).toPandas()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    expected = pdf.sort_values(["risk_score", "provider_id"], ascending=[False, True]).reset_index(drop=True)
+    expected["priority_rank"] = np.arange(1, n + 1)
+    merged = got.merge(expected, on="provider_id", suffixes=("", "_exp"))
+    assert len(merged) == n
+    assert (merged["priority_rank"] == merged["priority_rank_exp"]).all()
+    assert placed_parts and placed_parts[0] > 1
