@@ -38,7 +38,12 @@ def confusion_metrics(df: DataFrame, predicted: Column, actual: Column, digits:
 
 
 def roc_auc(df: DataFrame, score: Column, actual: Column, digits: int = 4) -> DataFrame:
-    """One row ``roc_auc``: P(score of a positive > score of a negative), ties half; null with one class."""
+    """One row ``roc_auc``: P(score of a positive > score of a negative), ties half; null with one class.
+
+    Rows are first reduced to one row per distinct score, and only that table is ordered for the running
+    count of negatives. Callers pass scores with few distinct values (a 4-decimal score in [0, 1] has at
+    most 10,001; a flag count a handful), so the ordered table stays small whatever the row count.
+    """
     a = F.coalesce(actual, F.lit(False))
     by_score = df.groupBy(score.alias("s")).agg(
         F.count_if(a).alias("pos"), F.count_if(~a).alias("neg")
