@@ -17,6 +17,7 @@ from riskloom.llm.stages import written
 from riskloom.sources.tables import read_table
 
 BLOCK_WORDS = 1024
+BIN_DOCUMENTS = 1 << 12
 STRETCH = 1 << 16
 PHI = 0.6180339887498949
 PHI_STRETCH = (PHI * STRETCH) % 1.0
@@ -129,7 +130,7 @@ def mix_plan(
         "mix-sizes",
     )
     targets = written(source_targets(sized, weights, share, most), "mix-targets")
-    bins = max(1, sized.count() // STRETCH)
+    bins = max(1, sized.count() // BIN_DOCUMENTS)
     placed = running(
         sized.join(F.broadcast(targets) if targets.count() <= STRETCH else targets, sized.source.eqNullSafe(targets.source))
         .select("doc_id", "n", "size", "order", "source_size", "target", F.pmod(F.shiftright("order", 20), F.lit(bins)).alias("bin")),
