@@ -34,7 +34,7 @@ from riskloom.sinks.lake import shared_root
 from riskloom.sources.tables import read_table
 
 Batches = Iterator[pa.RecordBatch]
-BLOCK = 1 << 19
+BLOCK = 1 << 16  # hash tables of a block stay in the processor's cache
 PLACE_BITS = 20
 LAST_ID = np.iinfo(np.int64).max
 
@@ -77,7 +77,7 @@ def _codes(padded: np.ndarray, count: int, size: int) -> np.ndarray:
         out += words[i:i + count]
         out *= np.uint64(0x9E3779B97F4A7C15)
         out ^= out >> np.uint64(32)
-    return mixed(out)
+    return out
 
 
 def find_anchors(data: np.ndarray, borders: np.ndarray, s: SuffixSettings) -> Anchors:
@@ -93,9 +93,12 @@ def find_anchors(data: np.ndarray, borders: np.ndarray, s: SuffixSettings) -> An
             step = min(size, width - size)
             lowest = np.minimum(lowest[:-step], lowest[step:])
             size += step
-        begin = np.arange(len(lowest)) + start
-        inside = begin + s.match <= borders[np.searchsorted(borders, begin, side="right").clip(max=len(borders) - 1)]
-        begin, at = begin[inside], (lowest[inside] & np.uint64((1 << PLACE_BITS) - 1)).astype(np.int64)
+        inside = np.ones(len(lowest), bool)
+        for border in borders[slice(*np.searchsorted(borders, [start + 1, start + len(text)]))].tolist():
+            inside[max(0, border - start - s.match + 1):border - start] = False
+        begin = np.flatnonzero(inside)
+        at = (lowest[begin] & np.uint64((1 << PLACE_BITS) - 1)).astype(np.int64)
+        begin += start
         if len(at):
             new = np.flatnonzero(np.concatenate([[True], at[1:] != at[:-1]]))
             parts.append((at[new] + start, begin[new], begin[np.append(new[1:], len(at)) - 1], code[at[new]]))
@@ -228,14 +231,15 @@ def front_coded(keys: np.ndarray) -> tuple[np.ndarray, bytes]:
     return shared, keys[np.arange(keys.shape[1])[None, :] >= shared[:, None]].tobytes()
 
 
-def unfolded(shared: np.ndarray, rest: bytes, width: int) -> np.ndarray:
+def unfolded(shared: list[int], rest: bytes, width: int) -> list[bytes]:
     """The rows that ``front_coded`` was given."""
-    keys = np.zeros((len(shared), width), np.uint8)
-    own = np.arange(width)[None, :] >= shared[:, None]
-    keys[own] = np.frombuffer(rest, np.uint8)
-    # A byte that isn't a row's own is that of the last row above that has its own there.
-    source = np.maximum.accumulate(np.where(own, np.arange(len(shared), dtype=np.int32)[:, None], 0), axis=0)
-    return np.take_along_axis(keys, source, axis=0)
+    keys, key, at = [], b"", 0
+    for length in shared:
+        end = at + width - length
+        key = key[:length] + rest[at:end]
+        keys.append(key)
+        at = end
+    return keys
 
 
 def merge_runs(runs: list[tuple[list[bytes], list[int]]]) -> tuple[list[int], list[int]]:
@@ -301,6 +305,27 @@ def held_earlier(keys: np.ndarray, shared: np.ndarray, ids: np.ndarray, s: Suffi
     ``keys`` hold ``match`` bytes from the anchor on, the bytes before it backwards, and the least and greatest distance
     that belong to the anchor. Suffixes without such a stretch get a least distance of 255.
     """
+    low, high = keys[:, -2], keys[:, -1]
+    nearest, furthest = np.full(len(keys), 255, np.uint8), np.zeros(len(keys), np.uint8)
+    if not len(keys):
+        return nearest, furthest
+    # Anchors whose suffixes are all alike need no look at single distances.
+    cuts = _cuts(np.cumsum(shared < s.anchor))
+    size = np.diff(cuts)
+    unlike = shared < keys.shape[1]
+    unlike[cuts[:-1]] = False
+    alike = np.repeat(~np.logical_or.reduceat(unlike, cuts[:-1]), size)
+    later = alike & (np.repeat(np.minimum.reduceat(ids, cuts[:-1]), size) < ids)
+    nearest[later], furthest[later] = low[later], high[later]
+    mixed_groups = np.flatnonzero(~alike)
+    if len(mixed_groups):
+        # Between two suffixes that stay lies the least of the lengths shared on the way.
+        shared = np.minimum.reduceat(shared[:mixed_groups[-1] + 1], np.append(0, mixed_groups[:-1] + 1))
+        nearest[mixed_groups], furthest[mixed_groups] = _by_distance(keys[mixed_groups], shared, ids[mixed_groups], s)
+    return nearest, furthest
+
+
+def _by_distance(keys: np.ndarray, shared: np.ndarray, ids: np.ndarray, s: SuffixSettings) -> tuple[np.ndarray, np.ndarray]:
     low, high = keys[:, -2], keys[:, -1]
     nearest, furthest = np.full(len(keys), 255, np.uint8), np.zeros(len(keys), np.uint8)
     before = np.zeros(len(keys), np.int64)
@@ -385,23 +410,20 @@ def merged_repeats(s: SuffixSettings) -> Callable[[pa.Table], pa.Table]:
     width = s.match + s.reach + 2
 
     def merge(table: pa.Table) -> pa.Table:
-        runs, blocks = [], []
+        runs = []
         for row in table.select(["shared", "rest"]).to_pylist():
-            shared = np.frombuffer(row["shared"], np.uint8)
-            keys = unfolded(shared, row["rest"], width)
-            flat = keys.tobytes()
-            runs.append(([flat[i:i + width] for i in range(0, len(flat), width)], shared.tolist()))
-            blocks.append(keys)
+            shared = list(row["shared"])
+            runs.append((unfolded(shared, row["rest"], width), shared))
         sources, shared = merge_runs(runs)
+        given = np.frombuffer(b"".join(k for keys, _ in runs for k in keys), np.uint8).reshape(-1, width)
         # The next key of a run is the next of its rows, so a stable sort by run tells where each key went.
         to_row = np.argsort(np.array(sources), kind="stable")
         order = np.empty(len(to_row), np.int64)
         order[to_row] = np.arange(len(to_row))
-        keys = np.concatenate(blocks)[order]
         ids = np.frombuffer(b"".join(table.column("ids").to_pylist()), np.int64)[order]
-        nearest, furthest = (x[to_row].astype(np.int64) for x in held_earlier(keys, np.array(shared), ids, s))
+        nearest, furthest = (x[to_row].astype(np.int64) for x in held_earlier(given[order], np.array(shared), ids, s))
         first = np.frombuffer(b"".join(table.column("first").to_pylist()), np.uint32)
-        high = np.concatenate(blocks)[:, -1].astype(np.int64)
+        high = given[:, -1].astype(np.int64)
         start, extra, found = first + high - furthest, furthest - nearest, nearest < 255
         ends = np.cumsum([len(r[0]) for r in runs])
         cut = lambda x, kind: pa.array([v[f].astype(kind).tobytes() for v, f in zip(np.split(x, ends[:-1]), np.split(found, ends[:-1]))], pa.binary())
