@@ -11,32 +11,30 @@ lowest, and equal stretches pick the same place. Four steps follow.
    compares only what lies behind. Suffixes that share enough, before and behind the anchor, are repeats.
 4. Runs cut what an earlier document has.
 
-Equal suffixes of one run travel once, for the smallest document number. An anchor that very many runs have goes out
+Equal suffixes of one run travel once, for the smallest document number. An anchor that very many documents have goes out
 as one suffix for each stretch, so that its different surroundings spread over many tasks.
 """
 
 from __future__ import annotations
 
 import hashlib
-import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm.bytetext import mixed, text_buffer
+from riskloom.llm.bytetext import mixed
 from riskloom.llm.stages import written
-from riskloom.sinks.lake import shared_root
+from riskloom.llm.text_runs import (
+    PART_BYTES, RUN_BYTES, Batches, bucketed, commonness, equal_cuts, level_of, levels, run_text, text_runs,
+)
 from riskloom.sources.tables import read_table
 
-Batches = Iterator[pa.RecordBatch]
 BLOCK = 1 << 16  # hash tables of a block stay in the processor's cache
 PLACE_BITS = 20
-LAST_ID = np.iinfo(np.int64).max
 
 
 @dataclass(frozen=True)
@@ -44,14 +42,14 @@ class SuffixSettings:
     """``match``: bytes from which a passage counts. ``anchor``: bytes that place an anchor, a multiple of 8.
 
     The others set the size of the work and not the result: bytes of text in a run and behind one merge task, and the
-    number of runs from which an anchor is split up.
+    number of documents from which an anchor is split up.
     """
 
     match: int = 50
     anchor: int = 24
-    run_bytes: int = 1 << 23
+    run_bytes: int = RUN_BYTES
     merge_bytes: int = 1 << 24
-    hot_runs: int = 2000
+    hot_documents: int = 20_000
 
     @property
     def reach(self) -> int:
@@ -108,120 +106,6 @@ def find_anchors(data: np.ndarray, borders: np.ndarray, s: SuffixSettings) -> An
     return Anchors(*(np.concatenate(x) for x in zip(*parts)))
 
 
-def text_runs(docs: DataFrame, doc_id: str, text: str, s: SuffixSettings) -> DataFrame:
-    """Documents packed into rows of about ``run_bytes``; ``rows`` has their other columns, ``ids`` their numbers."""
-    packed = docs.select(
-        F.struct(*[F.col(c) for c in docs.columns if c != text]).alias("row"),
-        F.coalesce(F.col(doc_id).cast("long"), F.lit(int(LAST_ID))).alias("id"), F.col(text).alias("text"))
-
-    def pack(batches: Batches) -> Batches:
-        number = TaskContext.get().partitionId() << 32
-        held: list[pa.RecordBatch] = []
-        size = 0
-
-        def run() -> pa.RecordBatch:
-            nonlocal number
-            table = pa.Table.from_batches(held).combine_chunks()
-            data, borders = text_buffer(table.column("text"))
-            one = lambda column: pa.ListArray.from_arrays(pa.array([0, len(column)], pa.int32()), column)
-            whole = lambda name: table.column(name).combine_chunks() if isinstance(table.column(name), pa.ChunkedArray) else table.column(name)
-            rows, ids = whole("row"), whole("id")
-            flat = lambda x: x.chunk(0) if isinstance(x, pa.ChunkedArray) else x
-            number += 1
-            return pa.RecordBatch.from_arrays(
-                [pa.array([number]), one(flat(rows)), one(flat(ids)), one(pa.array(borders)),
-                 one(flat(table.column("text").is_null())), pa.array([data.tobytes()], pa.binary()), pa.array([len(data)])],
-                names=["run", "rows", "ids", "borders", "missing", "text", "n_bytes"])
-
-        for batch in batches:
-            _, borders = text_buffer(batch.column("text"))
-            start = 0
-            while start < batch.num_rows:
-                end = int(np.searchsorted(borders, borders[start] + s.run_bytes - size, side="right")) - 1
-                end = min(max(end, start + 1), batch.num_rows)
-                held.append(batch.slice(start, end - start))
-                size += int(borders[end] - borders[start])
-                start = end
-                if size >= s.run_bytes or start < batch.num_rows:
-                    yield run()
-                    held, size = [], 0
-        if held:
-            yield run()
-
-    row = packed.schema["row"].dataType.simpleString()
-    return packed.mapInArrow(pack, f"run long, rows array<{row}>, ids array<long>, borders array<long>, missing array<boolean>, text binary, n_bytes long")
-
-
-def bucketed(runs: DataFrame) -> tuple[DataFrame, str]:
-    """``runs`` as a table bucketed by run, and its name in the catalogue."""
-    spark = runs.sparkSession
-    name = f"text_runs_{uuid.uuid4().hex}"
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    path = f"{shared_root(spark)}/riskloom-llm/{name}"
-    runs.write.bucketBy(parts, "run").option("compression", "zstd").option("path", path).saveAsTable(name)
-    return spark.table(name), name
-
-
-def _text(batch: pa.RecordBatch, i: int) -> tuple[np.ndarray, np.ndarray]:
-    return np.frombuffer(batch.column("text")[i].as_buffer(), np.uint8), batch.column("borders")[i].values.to_numpy()
-
-
-def _cuts(sorted_parts: np.ndarray) -> list[int]:
-    """Borders of the equal values of a sorted array."""
-    return [0, *(np.flatnonzero(sorted_parts[1:] != sorted_parts[:-1]) + 1).tolist(), len(sorted_parts)]
-
-
-def _asked(anchors: Anchors, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct anchors of a run by part of the exchange: index of one of each, number of each anchor, part."""
-    codes, where, number = np.unique(anchors.code, return_index=True, return_inverse=True)
-    part = (codes % np.uint64(parts)).astype(np.int64)
-    order = np.argsort(part, kind="stable")
-    place = np.empty(len(order), np.int64)
-    place[order] = np.arange(len(order))
-    return where[order], place[number], part[order]
-
-
-def repeated_anchors(runs: DataFrame, parts: int, s: SuffixSettings) -> DataFrame:
-    """For each ``run`` the answers of all ``parts``: 0 for anchors of one document, 1 for repeated, 2 for very frequent ones."""
-    def ask(batches: Batches) -> Batches:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                data, borders = _text(batch, i)
-                anchors = find_anchors(data, borders, s)
-                if not len(anchors.at):
-                    continue
-                where, number, part = _asked(anchors, parts)
-                doc = np.searchsorted(borders, anchors.at, side="right")
-                several = np.zeros(len(where), np.uint8)
-                several[number[doc != doc[where][number]]] = 1
-                short = (anchors.code[where] >> np.uint64(24)).view(np.uint8).reshape(-1, 8)[:, :5]
-                cuts = _cuts(part)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(part[cuts[:-1]].astype(np.int32)), pa.array(np.full(len(cuts) - 1, batch.column("run")[i].as_py())),
-                     pa.array([short[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()),
-                     pa.array([np.packbits(several[a:b]).tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())],
-                    names=["part", "run", "codes", "several"])
-
-    def answer(table: pa.Table) -> pa.Table:
-        codes, several = [], []
-        for code, bits in zip(table.column("codes").to_pylist(), table.column("several").to_pylist()):
-            wide = np.zeros((len(code) // 5, 8), np.uint8)
-            wide[:, :5] = np.frombuffer(code, np.uint8).reshape(-1, 5)
-            codes.append(wide.view(np.uint64).ravel())
-            several.append(np.unpackbits(np.frombuffer(bits, np.uint8), count=len(wide)))
-        _, number, count = np.unique(np.concatenate(codes), return_inverse=True, return_counts=True)
-        repeated = count > 1
-        repeated[number[np.concatenate(several) == 1]] = True
-        kind = (repeated.astype(np.uint8) + (count > s.hot_runs))[number]
-        ends = np.cumsum([len(c) for c in codes])
-        found = [k.tobytes() for k in np.split(kind, ends[:-1])]
-        return pa.table({"run": table.column("run"), "part": table.column("part"), "kinds": pa.array(found, pa.binary())})
-
-    asked = runs.select("run", "borders", "text").mapInArrow(ask, "part int, run long, codes binary, several binary")
-    kinds = asked.groupBy("part").applyInArrow(answer, "run long, part int, kinds binary")
-    return kinds.groupBy("run").agg(F.collect_list(F.struct("part", "kinds")).alias("answers"))
-
-
 def front_coded(keys: np.ndarray) -> tuple[np.ndarray, bytes]:
     """For sorted rows of bytes: how many first bytes each shares with the row before, and the rest of all."""
     shared = np.zeros(len(keys), np.uint8)
@@ -310,7 +194,7 @@ def held_earlier(keys: np.ndarray, shared: np.ndarray, ids: np.ndarray, s: Suffi
     if not len(keys):
         return nearest, furthest
     # Anchors whose suffixes are all alike need no look at single distances.
-    cuts = _cuts(np.cumsum(shared < s.anchor))
+    cuts = equal_cuts(np.cumsum(shared < s.anchor))
     size = np.diff(cuts)
     unlike = shared < keys.shape[1]
     unlike[cuts[:-1]] = False
@@ -338,7 +222,7 @@ def _by_distance(keys: np.ndarray, shared: np.ndarray, ids: np.ndarray, s: Suffi
         behind = np.cumsum(shared < s.match - distance)
         group = behind[at] * len(keys) + before[at]
         order = np.argsort(group, kind="stable")
-        cuts = _cuts(group[order])
+        cuts = equal_cuts(group[order])
         least = np.repeat(np.minimum.reduceat(ids[at][order], cuts[:-1]), np.diff(cuts))
         found = at[order][least < ids[at][order]]
         nearest[found] = np.minimum(nearest[found], distance)
@@ -359,12 +243,12 @@ def suffix_records(data: np.ndarray, a: Anchors, s: SuffixSettings) -> np.ndarra
     return keys
 
 
-def sorted_suffixes(s: SuffixSettings, parts: int) -> Callable[[Batches], Batches]:
+def sorted_suffixes(s: SuffixSettings, asked: int, parts: int) -> Callable[[Batches], Batches]:
     """Rows of ``part``, ``run`` and front-coded suffixes; part -1 holds cuts that are already certain within the run."""
     def chosen(a: Anchors, answers: list[dict]) -> Anchors:
-        _, number, part = _asked(a, parts)
-        kinds = np.frombuffer(b"".join(x["kinds"] for x in sorted(answers, key=lambda x: x["part"])), np.uint8)[number]
-        once, hot = kinds == 1, kinds == 2
+        level = levels(a.code, answers, asked)
+        hot = level >= level_of(s.hot_documents)
+        once = (level > 0) & ~hot
         size = a.last[hot] - a.first[hot] + 1
         each = np.repeat(a.first[hot], size) + np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
         return Anchors(*(np.concatenate(x) for x in (
@@ -373,7 +257,7 @@ def sorted_suffixes(s: SuffixSettings, parts: int) -> Callable[[Batches], Batche
     def send(batches: Batches) -> Batches:
         for batch in batches:
             for i in range(batch.num_rows):
-                data, borders = _text(batch, i)
+                data, borders = run_text(batch, i)
                 a = chosen(find_anchors(data, borders, s), batch.column("answers")[i].as_py())
                 if not len(a.at):
                     continue
@@ -392,7 +276,7 @@ def sorted_suffixes(s: SuffixSettings, parts: int) -> Callable[[Batches], Batche
                 own = ids == least
                 rows = [(-1, b"", b"", b"", first[~own].astype(np.uint32).tobytes(), (last - first)[~own].astype(np.uint8).tobytes())]
                 keys, part, ids, first = keys[own], part[own], ids[own], first[own]
-                cuts = _cuts(part)
+                cuts = equal_cuts(part)
                 for x, y in zip(cuts, cuts[1:]):
                     shared, rest = front_coded(keys[x:y])
                     rows.append((int(part[x]), shared.tobytes(), rest, ids[x:y].tobytes(), first[x:y].astype(np.uint32).tobytes(), b""))
@@ -443,13 +327,18 @@ def without_repeats(
     they are. Rows with one number don't remove anything from each other; rows without a number come last.
     """
     s = settings
-    runs, name = bucketed(text_runs(docs, doc_id, text, s))
+    runs = bucketed(text_runs(docs, doc_id, text, s.run_bytes))
     total = runs.agg(F.sum("n_bytes")).first()[0] or 0
-    parts = max(1, total // s.merge_bytes)
-    known = repeated_anchors(runs, parts, s)
+    asked, parts = max(1, total // PART_BYTES), max(1, total // s.merge_bytes)
+
+    def anchors(data: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        found = find_anchors(data, borders, s)
+        return found.code, np.searchsorted(borders, found.at, side="right")
+
+    known = commonness(runs, anchors, asked)
     sent = written(
         runs.join(known.hint("shuffle_hash"), "run").select("run", "ids", "borders", "text", "answers")
-        .mapInArrow(sorted_suffixes(s, parts), "part int, run long, shared binary, rest binary, ids binary, first binary, extra binary"),
+        .mapInArrow(sorted_suffixes(s, asked, parts), "part int, run long, shared binary, rest binary, ids binary, first binary, extra binary"),
         "suffix-runs")
     merged = sent.where("part >= 0").groupBy("part").applyInArrow(merged_repeats(s), "run long, first binary, extra binary")
     cuts = sent.where("part < 0").select("run", "first", "extra").union(merged)
@@ -458,7 +347,7 @@ def without_repeats(
     def cut(batches: Batches) -> Batches:
         for batch in batches:
             for i in range(batch.num_rows):
-                data, borders = _text(batch, i)
+                data, borders = run_text(batch, i)
                 found = batch.column("cuts")[i].as_py() or []
                 first = np.frombuffer(b"".join(x["first"] for x in found), np.uint32).astype(np.int64)
                 extra = np.frombuffer(b"".join(x["extra"] for x in found), np.uint8)
