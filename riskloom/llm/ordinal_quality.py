@@ -151,9 +151,15 @@ def rated_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").join(grades, "doc_id").withColumn("order", F.xxhash64("doc_id"))
 
 
-def keep_good(docs: DataFrame, labels: DataFrame, least_chance: float = 0.3) -> DataFrame:
-    """``docs`` without those whose chance of the best grade is under ``least_chance``; columns stay as they are."""
-    rated = rate_quality(docs, learn_quality(rated_documents(docs, labels))).where(F.col("top_chance") >= least_chance)
+def keep_good(docs: DataFrame, labelled: DataFrame, labels: DataFrame, least_chance: float = 0.3) -> DataFrame:
+    """``docs`` without those whose chance of the best grade is under ``least_chance``; columns stay as they are.
+
+    The model learns from the texts of ``labelled`` and their grades in ``labels``. Without any grade nothing is rejected.
+    """
+    model = learn_quality(rated_documents(labelled, labels))
+    if not len(model.thresholds):
+        return docs
+    rated = rate_quality(docs, model).where(F.col("top_chance") >= least_chance)
     return rated.select([F.col("text") if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns])
 
 

@@ -246,6 +246,17 @@ def join_large(large: DataFrame, s: JaccardSettings) -> DataFrame:
     return links.union(join_groups(both.withColumn("task", F.struct("family", "block", "group")), s))
 
 
+def keep_one_of_each(docs: DataFrame, settings: JaccardSettings = JaccardSettings()) -> DataFrame:
+    """``docs`` with one document of each group of near duplicates, the one with the smallest ``doc_id``.
+
+    Of rows with one ``doc_id`` one stays. Rows without a ``doc_id`` are in no group; of those with equal texts one stays.
+    """
+    groups = near_duplicates(docs, settings=settings).where("component_id < id").select(F.col("id").alias("later_id")).distinct()
+    unnamed = F.when(F.col("doc_id").isNull(), F.xxhash64("text"))
+    first = docs.join(groups, docs.doc_id == groups.later_id, "left_anti").withColumn("text of unnamed", unnamed)
+    return first.dropDuplicates(["doc_id", "text of unnamed"]).drop("text of unnamed")
+
+
 def duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """The near-duplicate group of every document."""
     return near_duplicates(read_table(spark, source_dir, "documents")).withColumnRenamed("id", "doc_id")

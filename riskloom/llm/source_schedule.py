@@ -8,11 +8,14 @@ starts over.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from riskloom.llm.bytetext import NOT_SPACE, blocks, word_spans
 from riskloom.llm.stages import written
 from riskloom.sources.tables import read_table
 
@@ -163,3 +166,39 @@ def mix_plan(
 def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many words of every document the mix takes."""
     return mix_plan(read_table(spark, source_dir, "documents")).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def mixed_texts(docs: DataFrame, **settings: object) -> DataFrame:
+    """The mix itself: ``slot``, ``doc_id``, ``source``, ``first_word``, ``words`` and the ``text`` of every piece taken.
+
+    Ordered by ``slot`` and then ``doc_id`` the pieces are the training order. ``settings`` are those of ``mix_plan``.
+    Text between two pieces stays with the earlier one, so the pieces of one pass add up to the whole text. Rows that
+    repeat a ``doc_id`` are each cut like one of them.
+    """
+    pieces = mix_plan(docs, **settings).where(F.size("pieces") > 0).groupBy("doc_id").agg(F.first("pieces").alias("pieces"))
+    chosen = docs.select("doc_id", "source", "text").join(pieces.withColumnRenamed("doc_id", "taken_id"), F.col("doc_id").eqNullSafe(F.col("taken_id")))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, data, borders in blocks([batch]):
+                starts, _ = word_spans(data, borders, NOT_SPACE)
+                first = np.searchsorted(starts, borders)
+                taken = rows.column("pieces")
+                slots = taken.flatten()
+                owner = np.repeat(np.arange(rows.num_rows), np.diff(taken.offsets.to_numpy()))
+                word, words = slots.field("first_word").to_numpy(), slots.field("words").to_numpy()
+                # The first piece also has what stands before the first word.
+                begin = np.where(word == 0, borders[owner], starts[first[owner] + word])
+                last = first[owner] + word + words
+                end = np.where(last >= first[owner + 1], borders[owner + 1], starts[np.minimum(last, len(starts) - 1)])
+                raw = data.tobytes()
+                texts = [raw[a:b].decode() for a, b in zip(begin.tolist(), end.tolist())]
+                at = pa.array(owner)
+                yield pa.RecordBatch.from_arrays(
+                    [slots.field("slot"), rows.column("doc_id").take(at), rows.column("source").take(at), slots.field("first_word"),
+                     slots.field("words"), pa.array(texts, pa.string())],
+                    names=["slot", "doc_id", "source", "first_word", "words", "text"])
+
+    kind = {f.name: f.dataType.simpleString() for f in docs.schema}
+    return chosen.select("doc_id", "source", "text", "pieces").mapInArrow(
+        cut, f"slot long, doc_id {kind['doc_id']}, source {kind['source']}, first_word long, words long, text string")

@@ -375,6 +375,18 @@ def without_repeats(
     return found.mapInArrow(cut, f"row {row}, text string, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
 
+def keep_first_passages(docs: DataFrame, settings: SuffixSettings = SuffixSettings()) -> DataFrame:
+    """``docs`` with repeated passages cut out of ``text``; a document that consists of them is left out.
+
+    All columns stay, and ``n_chars``, where there is one, is the length of the text returned.
+    """
+    found = without_repeats(docs, settings=settings).where("n_removed = 0 or n_removed < n_bytes")
+    columns = {c: F.col("text") if c == "text" else F.col("row").getField(c) for c in docs.columns}
+    if "n_chars" in columns:
+        columns["n_chars"] = F.when(F.col("n_removed") > 0, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(columns["n_chars"])
+    return found.select([column.alias(c) for c, column in columns.items()])
+
+
 def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """How much of every document repeats earlier documents, and a digest of what is left."""
     found = without_repeats(read_table(spark, source_dir, "documents").select("doc_id", "text"))
