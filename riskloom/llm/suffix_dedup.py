@@ -27,9 +27,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm.bytetext import mixed
-from riskloom.llm.stages import written
 from riskloom.llm.text_runs import (
-    PART_BYTES, RUN_BYTES, Batches, bucketed, commonness, equal_cuts, level_of, levels, run_text, text_runs,
+    PART_BYTES, RUN_BYTES, Batches, bucketed, by_part, commonness, equal_cuts, level_of, levels, run_text, text_runs,
 )
 from riskloom.sources.tables import read_table
 
@@ -244,7 +243,7 @@ def suffix_records(data: np.ndarray, a: Anchors, s: SuffixSettings) -> np.ndarra
 
 
 def sorted_suffixes(s: SuffixSettings, asked: int, parts: int) -> Callable[[Batches], Batches]:
-    """Rows of ``part``, ``run`` and front-coded suffixes; part -1 holds cuts that are already certain within the run."""
+    """Rows of ``part``, ``run`` and front-coded suffixes, and what the run itself can tell of its repeats: ``first``, ``extra``."""
     def chosen(a: Anchors, answers: list[dict]) -> Anchors:
         level = levels(a.code, answers, asked)
         hot = level >= level_of(s.hot_documents)
@@ -274,17 +273,17 @@ def sorted_suffixes(s: SuffixSettings, asked: int, parts: int) -> Callable[[Batc
                 new = np.concatenate([[True], (keys[1:] != keys[:-1]).any(axis=1) | (part[1:] != part[:-1])])
                 least = ids[np.flatnonzero(new)][np.cumsum(new) - 1]
                 own = ids == least
-                rows = [(-1, b"", b"", b"", first[~own].astype(np.uint32).tobytes(), (last - first)[~own].astype(np.uint8).tobytes())]
+                rows = [(int(part[0]), b"", b"", b"", b"", first[~own].astype(np.uint32).tobytes(), (last - first)[~own].astype(np.uint8).tobytes())]
                 keys, part, ids, first = keys[own], part[own], ids[own], first[own]
                 cuts = equal_cuts(part)
                 for x, y in zip(cuts, cuts[1:]):
                     shared, rest = front_coded(keys[x:y])
-                    rows.append((int(part[x]), shared.tobytes(), rest, ids[x:y].tobytes(), first[x:y].astype(np.uint32).tobytes(), b""))
+                    rows.append((int(part[x]), shared.tobytes(), rest, ids[x:y].tobytes(), first[x:y].astype(np.uint32).tobytes(), b"", b""))
                 columns = list(zip(*rows))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(columns[0], pa.int32()), pa.array([batch.column("run")[i].as_py()] * len(rows)),
                      *(pa.array(c, pa.binary()) for c in columns[1:])],
-                    names=["part", "run", "shared", "rest", "ids", "first", "extra"])
+                    names=["part", "run", "shared", "rest", "ids", "begin", "first", "extra"])
 
     return send
 
@@ -306,12 +305,16 @@ def merged_repeats(s: SuffixSettings) -> Callable[[pa.Table], pa.Table]:
         order[to_row] = np.arange(len(to_row))
         ids = np.frombuffer(b"".join(table.column("ids").to_pylist()), np.int64)[order]
         nearest, furthest = (x[to_row].astype(np.int64) for x in held_earlier(given[order], np.array(shared), ids, s))
-        first = np.frombuffer(b"".join(table.column("first").to_pylist()), np.uint32)
+        first = np.frombuffer(b"".join(table.column("begin").to_pylist()), np.uint32)
         high = given[:, -1].astype(np.int64)
         start, extra, found = first + high - furthest, furthest - nearest, nearest < 255
         ends = np.cumsum([len(r[0]) for r in runs])
-        cut = lambda x, kind: pa.array([v[f].astype(kind).tobytes() for v, f in zip(np.split(x, ends[:-1]), np.split(found, ends[:-1]))], pa.binary())
-        return pa.table({"run": table.column("run"), "first": cut(start, np.uint32), "extra": cut(extra, np.uint8)})
+
+        def with_known(name: str, values: np.ndarray, kind: type) -> pa.Array:
+            own = zip(table.column(name).to_pylist(), np.split(values, ends[:-1]), np.split(found, ends[:-1]))
+            return pa.array([known + v[f].astype(kind).tobytes() for known, v, f in own], pa.binary())
+
+        return pa.table({"run": table.column("run"), "first": with_known("first", start, np.uint32), "extra": with_known("extra", extra, np.uint8)})
 
     return merge
 
@@ -336,12 +339,10 @@ def without_repeats(
         return found.code, np.searchsorted(borders, found.at, side="right")
 
     known = commonness(runs, anchors, asked)
-    sent = written(
-        runs.join(known.hint("shuffle_hash"), "run").select("run", "ids", "borders", "text", "answers")
-        .mapInArrow(sorted_suffixes(s, asked, parts), "part int, run long, shared binary, rest binary, ids binary, first binary, extra binary"),
-        "suffix-runs")
-    merged = sent.where("part >= 0").groupBy("part").applyInArrow(merged_repeats(s), "run long, first binary, extra binary")
-    cuts = sent.where("part < 0").select("run", "first", "extra").union(merged)
+    sent = runs.join(known.hint("shuffle_hash"), "run").select("run", "ids", "borders", "text", "answers").mapInArrow(
+        sorted_suffixes(s, asked, parts),
+        "part int, run long, shared binary, rest binary, ids binary, begin binary, first binary, extra binary")
+    cuts = by_part(sent, parts, merged_repeats(s), "run long, first binary, extra binary")
     cuts = cuts.groupBy("run").agg(F.collect_list(F.struct("first", "extra")).alias("cuts"))
 
     def cut(batches: Batches) -> Batches:

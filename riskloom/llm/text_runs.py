@@ -98,6 +98,16 @@ def _by_part(codes: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray, np.
     return codes[order], part[order], place[number]
 
 
+def by_part(rows: DataFrame, parts: int, change: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """``change`` applied to all rows of each ``part``, numbered from 0, in a task of its own."""
+    def whole(batches: Batches) -> Batches:
+        held = list(batches)
+        if held:
+            yield from change(pa.Table.from_batches(held)).combine_chunks().to_batches()
+
+    return rows.repartitionById(parts, F.col("part")).mapInArrow(whole, schema)
+
+
 def level_of(documents: int) -> int:
     """The level of a piece that so many documents have: 0 for one document, then rising with the logarithm."""
     return 0 if documents < 2 else min(255, 1 + int(LEVELS_PER_DOUBLING * np.log2(documents)))
@@ -136,7 +146,7 @@ def commonness(runs: DataFrame, pieces: Pieces, parts: int) -> DataFrame:
         return pa.table({"run": table.column("run"), "part": table.column("part"), "levels": pa.array(found, pa.binary())})
 
     asked = runs.select("run", "borders", "text").mapInArrow(ask, "part int, run long, codes binary, counts binary")
-    answers = asked.groupBy("part").applyInArrow(answer, "run long, part int, levels binary")
+    answers = by_part(asked, parts, answer, "run long, part int, levels binary")
     return answers.groupBy("run").agg(F.collect_list(F.struct("part", "levels")).alias("answers"))
 
 
