@@ -7,6 +7,7 @@ Everything here is a narrow projection except the patient attach, which is one s
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -102,18 +103,23 @@ def stack_claims(inpatient: DataFrame, outpatient: DataFrame) -> DataFrame:
 
 
 def build_clean_claims(
-    inpatient: DataFrame, outpatient: DataFrame, beneficiaries: DataFrame, as_of: dt.date
+    inpatient: DataFrame, outpatient: DataFrame, beneficiaries: DataFrame, as_of: dt.date,
+    materialize: Callable[[DataFrame], DataFrame] = lambda patients: patients,
 ) -> DataFrame:
-    """One row per delivered claim row with its patient attached (patient columns null when unknown)."""
+    """One row per delivered claim row with its patient attached (patient columns null when unknown).
+
+    ``materialize`` may write the patients first. Spark splits a patient with very many claims over several tasks only
+    where the patients are read from a table, not where they come straight from an aggregate.
+    """
     claims = stack_claims(inpatient, outpatient)
-    patients = clean_patients(beneficiaries, as_of)
+    patients = materialize(clean_patients(beneficiaries, as_of))
     joined = claims.join(patients, "beneficiary_id", "left")
     weekend = F.dayofweek("claim_start_date").isin(1, 7)
     return joined.select(*CLAIM_COLUMNS, *PATIENT_COLUMNS, weekend.alias("is_weekend_claim"))
 
 
-def code_arrays(df: DataFrame, claim_type: str) -> DataFrame:
-    """Diagnosis and procedure codes of each claim row as lists, skipping null, empty and ``NA``."""
+def code_arrays(df: DataFrame, claim_type: str, keep: Sequence[str] = ()) -> DataFrame:
+    """Diagnosis and procedure codes of each claim row as lists, skipping null, empty and ``NA``; ``keep`` names columns to carry."""
 
     def codes(cols: list[str]) -> Column:
         arr = F.array(*[F.col(c) for c in cols])
@@ -125,6 +131,7 @@ def code_arrays(df: DataFrame, claim_type: str) -> DataFrame:
         F.lit(claim_type).alias("claim_type"),
         codes(DIAGNOSIS_COLUMNS).alias("diagnosis_codes"),
         codes(PROCEDURE_COLUMNS).alias("procedure_codes"),
+        *keep,
     )
 
 

@@ -39,6 +39,7 @@ def directory_documents(directory: DataFrame) -> DataFrame:
         F.first("company_name").alias("company_name"),
         F.first("ticker").alias("ticker"),
         F.min_by("primary_document", "pos").alias("primary_document"),
+        F.min("pos").alias("first_position"),
         F.count(F.lit(1)).cast("int").alias("listed_count"),
     )
 
@@ -66,9 +67,9 @@ def hits_to_events(hits: DataFrame, directory: DataFrame, run_ts: Column) -> Dat
     )
     docs = (
         directory_documents(directory)
-        .select("cik", F.replace(F.col("accession_number"), F.lit("-"), F.lit("")).alias("_acc"), "primary_document", "accession_number")
+        .select("cik", F.replace(F.col("accession_number"), F.lit("-"), F.lit("")).alias("_acc"), "primary_document", "first_position")
         .groupBy("cik", "_acc")
-        .agg(F.min_by("primary_document", "accession_number").alias("_doc"))
+        .agg(F.min_by("primary_document", "first_position").alias("_doc"))
     )
     joined = base.join(companies, "cik", "left").join(docs, ["cik", "_acc"], "left")
     doc = F.coalesce(F.col("_doc"), F.lit(""))
@@ -110,7 +111,9 @@ def event_messages(events: DataFrame, partitions: int = 3) -> DataFrame:
 def decode_value(value: Column) -> tuple[Column, Column]:
     """(parse_ok, struct of the ten fields) from message bytes holding one UTF-8 JSON object."""
     text = value.cast("string")
-    ok = text.isNotNull() & F.json_object_keys(text).isNotNull()
+    # As the only element of a list, an object with anything behind it is no longer valid.
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    ok = F.coalesce(F.json_object_keys(text).isNotNull() & alone, F.lit(False))
     parsed = F.from_json(text, EVENT_SCHEMA, {"mode": "PERMISSIVE"})
     return ok, F.when(ok, parsed)
 
@@ -144,7 +147,9 @@ def raw_filings(messages: DataFrame, documents: DataFrame, batch_id: Column, wri
         F.col("partition").cast("int").alias("kafka_partition"),
         F.col("offset").cast("bigint").alias("kafka_offset"),
     )
-    attached = decoded.join(latest_documents(documents), "filing_url", "left")
+    # Payloads are large: only those that these events point at are compared and joined.
+    wanted = documents.join(decoded.select("filing_url").distinct(), "filing_url", "left_semi")
+    attached = decoded.join(latest_documents(wanted), "filing_url", "left")
     return attached.select(
         *EVENT_FIELDS, "kafka_partition", "kafka_offset", "raw_payload",
         batch_id.cast("string").alias("batch_id"),

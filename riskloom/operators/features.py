@@ -85,14 +85,15 @@ def provider_features(clean_claims: DataFrame, labels: DataFrame, rules: ClaimsR
     )
 
 
-def approx_distinct_counts(clean_claims: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct counts per provider (HyperLogLog++), exact claim count; no expand, one pass."""
+def approx_distinct_counts(clean_claims: DataFrame, log_buckets: int = 12) -> DataFrame:
+    """Approximate distinct counts per provider (HyperLogLog sketches), exact claim count; no expand, one pass."""
+    distinct = lambda c: F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(c, log_buckets)), F.lit(0))
     return clean_claims.groupBy("provider_id").agg(
         F.count(F.lit(1)).alias("total_claims"),
-        F.approx_count_distinct("beneficiary_id", rsd).alias("unique_patients"),
-        F.approx_count_distinct("attending_physician", rsd).alias("unique_physicians"),
-        F.approx_count_distinct("primary_diagnosis_code", rsd).alias("distinct_diagnosis_codes"),
-        F.approx_count_distinct("primary_procedure_code", rsd).alias("distinct_procedure_codes"),
+        distinct("beneficiary_id").alias("unique_patients"),
+        distinct("attending_physician").alias("unique_physicians"),
+        distinct("primary_diagnosis_code").alias("distinct_diagnosis_codes"),
+        distinct("primary_procedure_code").alias("distinct_procedure_codes"),
     )
 
 

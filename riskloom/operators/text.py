@@ -43,6 +43,11 @@ def clean_text(payload: Column) -> Column:
     return F.regexp_replace(collapsed, NOT_KEPT, " ")
 
 
+def published_text() -> Column:
+    """The part of ``raw_text`` that reports show and search; stored tables keep the whole text."""
+    return F.substring("raw_text", 1, MAX_TEXT_CHARS)
+
+
 def word_count(text: Column) -> Column:
     return F.size(F.filter(F.split(text, WHITESPACE_RUN), lambda w: w != "")).cast("int")
 
@@ -55,7 +60,7 @@ def document_features(df: DataFrame, payload_col: str = "raw_payload") -> DataFr
     lower = F.lower(F.col("_clean"))
     return staged.select(
         "*",
-        F.when(~empty, F.substring(F.col("_clean"), 1, MAX_TEXT_CHARS)).alias("raw_text"),
+        F.when(~empty, F.col("_clean")).alias("raw_text"),
         F.when(empty, F.lit(0)).otherwise(word_count(F.col("_clean"))).alias("word_count"),
         F.coalesce(~empty & lower.rlike(RISK_SECTION), F.lit(False)).alias("has_risk_section"),
         F.coalesce(~empty & lower.rlike(FORWARD_LOOKING), F.lit(False)).alias("has_forward_looking"),
@@ -64,16 +69,16 @@ def document_features(df: DataFrame, payload_col: str = "raw_payload") -> DataFr
 
 
 def document_profiles(documents: DataFrame, scorer=None) -> DataFrame:
-    """One row per document address: text features, keyword flags and sentiment, computed once.
+    """One row per document (address and ``payload_id``): text features, keyword flags and sentiment, computed once.
 
     Several events usually point at one document, so events join this table instead of re-parsing the
     payload once per event.
     """
-    feats = document_features(documents).withColumn("_lower", F.lower(F.coalesce(F.col("raw_text"), F.lit(""))))
+    feats = document_features(documents).withColumn("_lower", F.lower(F.coalesce(published_text(), F.lit(""))))
     flagged = feats.withColumn("anomaly_flags", keyword_flags(F.col("_lower"), lowered=True))
     scored = score_sentiment(flagged, "raw_text", scorer)
     return scored.select(
-        "filing_url", "raw_text", "word_count", "has_risk_section", "has_forward_looking", "parse_error",
+        "filing_url", "payload_id", "raw_text", "word_count", "has_risk_section", "has_forward_looking", "parse_error",
         "anomaly_flags", "sentiment_label", "sentiment_score",
     )
 

@@ -54,7 +54,7 @@ class ClaimsJob:
     ):
         self.spark = spark
         self.source_dir = source_dir
-        self.lake = lake or Lake.for_input(spark, source_dir, "claims")
+        self.lake = lake or Lake.for_run(spark, "claims")
         self.ctx = ctx or RunContext()
         self.rules = rules
         self.forest_params = forest
@@ -103,6 +103,7 @@ class ClaimsJob:
             self.source("outpatient_claims"),
             self.source("beneficiaries"),
             self.ctx.claims_as_of,
+            materialize=lambda patients: self.lake.checkpoint(patients, "patients"),
         )
 
     @cached_property
@@ -324,7 +325,7 @@ def claims_union_by_name(spark: SparkSession, source_dir: str) -> DataFrame:
     The outpatient rows are written first; the inpatient rows are appended with their extra columns and
     the table is read back with schema merging, so the older rows show the new columns as null.
     """
-    lake = Lake.for_input(spark, source_dir, "claims")
+    lake = Lake.for_run(spark, "claims")
     table = "raw/claims_union"
     outp = read_table(spark, source_dir, "outpatient_claims").select(F.lit("outpatient").alias("source"), *OUTPATIENT_COLUMNS)
     inp = read_table(spark, source_dir, "inpatient_claims").select(F.lit("inpatient").alias("source"), *INPATIENT_COLUMNS)

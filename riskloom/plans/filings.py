@@ -17,7 +17,7 @@ from riskloom.config import FilingsRules, RunContext
 from riskloom.functions.columns import stable_id
 from riskloom.operators import events as E, quality as Q, text as T
 from riskloom.sinks.lake import Lake
-from riskloom.sources.tables import read_table
+from riskloom.sources.tables import read_table, table_path
 from riskloom.streaming import raw_filings as S
 
 log = logging.getLogger(__name__)
@@ -43,7 +43,8 @@ def parse_valid(raw: DataFrame, profiles: DataFrame, run_ts) -> DataFrame:
     ``filing_id`` derives from the topic position, so a rerun gives the same id. A row without a fetched
     document gets the empty-payload profile: no text, 0 words, no flags, neutral sentiment.
     """
-    valid = raw.where(Q.is_valid()).join(profiles, "filing_url", "left")
+    valid = raw.where(Q.is_valid()).withColumn("payload_id", F.md5("raw_payload")).drop("raw_payload")
+    valid = valid.join(profiles, ["filing_url", "payload_id"], "left")
     return valid.select(
         stable_id(F.lit("filing"), "kafka_partition", "kafka_offset").alias("filing_id"),
         "ingestion_id", "company_name", "ticker", "cik", "filing_type", "filed_date", "period_of_report",
@@ -82,7 +83,7 @@ class FilingsJob:
                  ctx: RunContext | None = None, rules: FilingsRules = FilingsRules(), scorer=None):
         self.spark = spark
         self.source_dir = source_dir
-        self.lake = lake or Lake.for_input(spark, source_dir, "filings")
+        self.lake = lake or Lake.for_run(spark, "filings")
         self.ctx = ctx or RunContext()
         self.rules = rules
         self.scorer = scorer
@@ -95,33 +96,37 @@ class FilingsJob:
         return F.lit(self.ctx.run_ts).cast("timestamp")
 
     # ---- events ---------------------------------------------------------------------------------
-    POLL_MARK = "events/last_poll"
+    PUBLISHED = "events/published_hits"
     EVENTS = "events/filing_events"
     TOPIC = "events/topic_messages"
 
     def publish_new_hits(self) -> int:
-        """One poll cycle: hits seen after the last poll time become events and topic messages.
+        """One poll cycle: hits that no earlier poll has published become events and topic messages.
 
-        Messages are written (flushed) before the poll time advances; the new poll time is the latest
-        poll_timestamp actually read, so a poll that returns nothing leaves it where it was.
+        A hit found late counts as new, whatever its poll time. What was published is noted last, so a poll that
+        fails before is done again and replaces its own messages.
         """
+        seen = ["_id", "poll_timestamp"]
         hits = self.source("search_hits")
-        if self.lake.exists(self.POLL_MARK):
-            mark = self.lake.read(self.POLL_MARK).select(F.max("last_poll")).scalar()
-            hits = hits.where(F.col("poll_timestamp") > mark)
+        run = self.lake.next_run(self.PUBLISHED)
+        if run:
+            known = self.lake.read(self.PUBLISHED).select(*[F.col(c).alias(f"known{c}") for c in seen])
+            same = F.lit(True)
+            for c in seen:
+                same = same & F.col(c).eqNullSafe(F.col(f"known{c}"))
+            hits = hits.join(known, same, "left_anti")
         fresh = self.lake.checkpoint(hits, "polled_hits")
-        newest = fresh.agg(F.max("poll_timestamp").alias("last_poll"), F.count(F.lit(1)).alias("n")).first()
-        if not newest["n"]:
+        n = fresh.count()
+        if not n:
             return 0
         built = self.lake.checkpoint(
             E.hits_to_events(fresh, self.source("company_directory"), self.run_ts), "polled_events"
         )
-        self.lake.append(E.event_messages(built), self.TOPIC)
-        self.lake.append(built, self.EVENTS)
-        mark_row = self.spark.createDataFrame([(newest["last_poll"],)], "last_poll timestamp")
-        self.lake.append(mark_row, self.POLL_MARK)
-        log.info("published %s filing events up to poll time %s", newest["n"], newest["last_poll"])
-        return newest["n"]
+        self.lake.put(E.event_messages(built), self.TOPIC, run)
+        self.lake.put(built, self.EVENTS, run)
+        self.lake.put(fresh.select(*seen), self.PUBLISHED, run)
+        log.info("published %s filing events", n)
+        return n
 
     @cached_property
     def events(self) -> DataFrame:
@@ -137,33 +142,44 @@ class FilingsJob:
         return self.lake.overwrite(rows, "raw/filings_batch")
 
     def land_raw_stream(self) -> DataFrame:
-        topic = S.topic_stream(self.spark, self.source_dir, file_glob="filing_events.parquet")
+        topic = S.topic_stream(self.spark, table_path(self.source_dir, "filing_events"))
         return S.land_topic(
             self.spark, topic, self.source("filing_documents"), self.lake,
             self.lake.path("_checkpoints/raw_filings"),
         ).select(*RAW_COLUMNS)
 
     # ---- documents / parsed / quarantine ---------------------------------------------------------
+    def profiles_of(self, raw: DataFrame) -> DataFrame:
+        """Text profile of each distinct document that landed with ``raw``, built once."""
+        landed = raw.where("raw_payload is not null and filing_url is not null").select(
+            "filing_url", "raw_payload", F.md5("raw_payload").alias("payload_id"))
+        return self.lake.checkpoint(T.document_profiles(landed.dropDuplicates(["filing_url", "payload_id"]), self.scorer), "document_profiles")
+
     @cached_property
     def profiles(self) -> DataFrame:
-        """Text profile per fetched document address (latest fetch), built once per run."""
-        latest = E.latest_documents(self.source("filing_documents"))
-        return self.lake.overwrite(T.document_profiles(latest, self.scorer), "silver/document_profiles")
+        return self.profiles_of(self.raw)
 
     @cached_property
     def parsed(self) -> DataFrame:
-        return self.lake.overwrite(parse_valid(self.raw, self.profiles, self.run_ts), "silver/parsed_filings")
+        """Valid rows, parsed; invalid ones go to the quarantine in the same step."""
+        table = self.lake.append(parse_valid(self.raw, self.profiles, self.run_ts), "silver/parsed_filings")
+        log.info("validation: %s valid, %s quarantined", table.count(), self.quarantine.count())
+        return table
 
     @cached_property
     def quarantine(self) -> DataFrame:
         invalid = self.raw.where(~Q.is_valid())
-        return self.lake.overwrite(Q.quarantine_records(invalid, self.run_ts), "silver/quarantine")
+        return self.lake.append(Q.quarantine_records(invalid, self.run_ts), "silver/quarantine")
 
     # ---- enriched / summary ---------------------------------------------------------------------
     @cached_property
     def enriched(self) -> DataFrame:
-        out = enrich(self.parsed, self.run_ts)
-        table = self.lake.overwrite(out, "gold/enriched_filings")
+        table = self.lake.append(enrich(self.parsed, self.run_ts), "gold/enriched_filings")
+        tally = table.agg(
+            F.count_if(F.col("alert_triggered")).alias("alerts"),
+            F.count_if(F.col("alert_severity") == "critical").alias("critical"),
+        ).first()
+        log.info("enrichment: %s alerts, %s critical", tally["alerts"], tally["critical"])
         return table
 
     @cached_property
@@ -182,12 +198,6 @@ class FilingsJob:
         raw = self.land_raw_stream()
         self.__dict__["raw"] = raw
         parsed, quarantined = self.parsed.count(), self.quarantine.count()
-        log.info("validation: %s valid, %s quarantined", parsed, quarantined)
-        tally = self.enriched.agg(
-            F.count_if(F.col("alert_triggered")).alias("alerts"),
-            F.count_if(F.col("alert_severity") == "critical").alias("critical"),
-        ).first()
-        log.info("enrichment: %s alerts, %s critical", tally["alerts"], tally["critical"])
         counts = [
             ("events", published), ("raw", raw.count()), ("parsed", parsed), ("quarantine", quarantined),
             ("enriched", self.enriched.count()), ("company_summary", self.company_summary.count()),
@@ -214,7 +224,7 @@ def raw_filings_stream(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def parsed_filings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Valid raw filings with clean text features."""
-    return FilingsJob(spark, source_dir).parsed.select(*PARSED_COLUMNS)
+    return FilingsJob(spark, source_dir).parsed.withColumn("raw_text", T.published_text()).select(*PARSED_COLUMNS)
 
 
 def filing_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -254,7 +264,7 @@ def quarantine_rate_check(spark: SparkSession, source_dir: str, threshold: float
 def document_text_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """Plain text, word count and section flags of every fetched document."""
     docs = read_table(spark, source_dir, "filing_documents")
-    return T.document_features(docs).select(
+    return T.document_features(docs).withColumn("raw_text", T.published_text()).select(
         "filing_url", "fetched_at", "raw_text", "word_count", "has_risk_section", "has_forward_looking", "parse_error"
     )
 

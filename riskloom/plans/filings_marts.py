@@ -240,3 +240,13 @@ def long_document_sentiment(spark: SparkSession, source_dir: str) -> DataFrame:
     out = chunked_sentiment(FilingsJob(spark, source_dir).parsed, "raw_text", "filing_id", ["ingestion_id"])
     return out.select("ingestion_id", "chunks", "sentiment_label", "sentiment_score")
 
+
+
+def filing_feed_24h(spark: SparkSession, source_dir: str, as_of: dt.datetime = dt.datetime(2024, 6, 30)) -> DataFrame:
+    """Every filing filed since 24 hours before ``as_of``, newest first."""
+    day = iso_date("filed_date")
+    feed = FilingsJob(spark, source_dir).enriched.withColumn("filed_date", day)
+    return feed.where(F.col("filed_date").cast("timestamp") >= F.lit(as_of - dt.timedelta(hours=24))).select(
+        "company_name", "ticker", "filing_type", "filed_date", "sentiment_label", "sentiment_score", "anomaly_count",
+        "alert_severity", "alert_triggered",
+    ).orderBy(F.desc("filed_date"))

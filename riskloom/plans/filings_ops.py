@@ -11,6 +11,7 @@ from pyspark.sql.types import DateType, StringType, StructField
 
 from riskloom.functions.columns import iso_date
 from riskloom.operators import events as E, quality as Q
+from riskloom.operators.text import published_text
 from riskloom.plans.filings import ENRICHED_COLUMNS, PARSED_COLUMNS, FilingsJob, enrich, parse_valid
 from riskloom.sinks.lake import Lake
 from riskloom.sources.tables import read_table
@@ -130,6 +131,19 @@ def filings_per_accession(spark: SparkSession, source_dir: str) -> DataFrame:
                       F.coalesce(late, F.lit(False)).alias("late"))
 
 
+def filing_duplicate_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Filings that several events report, by the accession in the document address."""
+    messages = E.parse_messages(read_table(spark, source_dir, "filing_events").dropDuplicates(["partition", "offset"]))
+    folder = F.regexp_extract("filing_url", "/Archives/data/[^/]*/([^/]+)/", 1)
+    return (
+        messages.withColumn("accession", F.replace(folder, F.lit("-"), F.lit(""))).where("accession <> ''")
+        .groupBy("accession").agg(
+            F.count_distinct("ingestion_id").alias("ingestion_ids"), F.count("*").alias("events"),
+            F.min("message_time").alias("first_event"), F.max("message_time").alias("last_event"))
+        .where("ingestion_ids > 1")
+    )
+
+
 def ticker_event_order(spark: SparkSession, source_dir: str, block: int = 65536) -> DataFrame:
     """Position of each distinct message within its key, in topic order, and its delay after ingestion.
 
@@ -226,21 +240,25 @@ class IncrementalFilings:
     KEYS = "silver/processed_positions"
 
     def __init__(self, spark: SparkSession, source_dir: str, lake: Lake | None = None):
-        self.job = FilingsJob(spark, source_dir, lake=lake or Lake.for_input(spark, source_dir, "incremental"))
+        self.job = FilingsJob(spark, source_dir, lake=lake or Lake.for_run(spark, "incremental"))
         self.lake = self.job.lake
 
     def run_once(self, raw: DataFrame) -> int:
-        """Process raw rows not seen before; returns how many were new."""
-        if self.lake.exists(self.KEYS):
-            raw = raw.join(self.lake.read(self.KEYS), ["kafka_partition", "kafka_offset"], "left_anti")
+        """Process raw rows not seen before; returns how many were new.
+
+        Their positions are written last. A run that fails before is repeated as a whole and replaces its own rows.
+        """
+        run = self.lake.next_run(self.KEYS)
+        if run:
+            raw = raw.join(self.lake.read(self.KEYS), ["kafka_partition", "kafka_offset"], "left_anti").select(*raw.columns)
         new = self.lake.checkpoint(raw, "incremental_new")
         if not new.take(1):
             return 0
-        parsed = self.lake.checkpoint(parse_valid(new, self.job.profiles, self.job.run_ts), "incremental_parsed")
-        self.lake.append(parsed, "silver/parsed_filings")
-        self.lake.append(Q.quarantine_records(new.where(~Q.is_valid()), self.job.run_ts), "silver/quarantine")
-        self.lake.append(enrich(parsed, self.job.run_ts).select(*ENRICHED_COLUMNS), "gold/enriched_filings")
-        self.lake.append(new.select("kafka_partition", "kafka_offset"), self.KEYS)
+        parsed = self.lake.checkpoint(parse_valid(new, self.job.profiles_of(new), self.job.run_ts), "incremental_parsed")
+        self.lake.put(parsed, "silver/parsed_filings", run)
+        self.lake.put(Q.quarantine_records(new.where(~Q.is_valid()), self.job.run_ts), "silver/quarantine", run)
+        self.lake.put(enrich(parsed, self.job.run_ts).select(*ENRICHED_COLUMNS), "gold/enriched_filings", run)
+        self.lake.put(new.select("kafka_partition", "kafka_offset"), self.KEYS, run)
         return new.count()
 
 
@@ -254,5 +272,5 @@ def parsed_filings_incremental(spark: SparkSession, source_dir: str) -> DataFram
     ).scalar()
     for arrived in (topic.where(F.col("timestamp") <= mid), topic):
         inc.run_once(E.raw_filings(arrived, docs, F.lit("0"), inc.job.run_ts))
-    return inc.lake.read("silver/parsed_filings").select(*PARSED_COLUMNS)
+    return inc.lake.read("silver/parsed_filings").withColumn("raw_text", published_text()).select(*PARSED_COLUMNS)
 

@@ -8,11 +8,12 @@ plans, which is how the jobs reuse a stage in several outputs without recomputin
 
 from __future__ import annotations
 
-import hashlib
-import os
+import re
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -21,7 +22,7 @@ def shared_root(spark: SparkSession) -> str:
     if not base:
         base = spark.sparkContext.getCheckpointDir()
     if not base:
-        if not spark.sparkContext.master.startswith("local"):
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
         # A single-machine session has no shared storage to name; it gets its own folder once.
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
@@ -37,10 +38,12 @@ class Lake:
         self.root = root.rstrip("/")
 
     @classmethod
-    def for_input(cls, spark: SparkSession, source_dir: str, name: str = "lake") -> Lake:
-        """The lake that holds the tables derived from one input folder; reruns overwrite it."""
-        tag = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
-        return cls(spark, f"{shared_root(spark)}/riskloom/{name}-{tag}")
+    def for_run(cls, spark: SparkSession, name: str) -> Lake:
+        """A lake of its own for one run, so that no run replaces files that an earlier result still reads.
+
+        Jobs that carry on where the last run stopped are given a ``Lake`` at a lasting address instead.
+        """
+        return cls(spark, f"{shared_root(spark)}/riskloom/{name}-{uuid.uuid4().hex}")
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -72,6 +75,14 @@ class Lake:
         df.write.mode("append").parquet(self.path(table))
         return self.read(table, merge_schema=True)
 
+    def next_run(self, table: str) -> int:
+        """Number of the first run that ``put`` hasn't finished yet in ``table``, the last table that a run writes."""
+        return self.read(table).agg(F.max("run")).first()[0] + 1 if self.exists(table) else 0
+
+    def put(self, df: DataFrame, table: str, run: int) -> None:
+        """Add what run number ``run`` found. A run repeated after a failure replaces its own rows."""
+        df.write.mode("overwrite").parquet(f"{self.path(table)}/run={run}")
+
     def checkpoint(self, df: DataFrame, name: str) -> DataFrame:
         """Materialise an intermediate result once and continue from the written copy."""
         return self.overwrite(df, f"_stage/{name}")

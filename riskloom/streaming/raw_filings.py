@@ -1,7 +1,7 @@
 """Land the filings event topic in the raw table with Structured Streaming.
 
 Each micro-batch is decoded, joined to the fetched documents and written to its own folder
-``batch=<id>`` with overwrite, so a batch replayed after a failure replaces its own output instead of
+``query=<id>/batch=<n>`` with overwrite, so a batch replayed after a failure replaces its own output instead of
 adding a copy. Rows whose (partition, offset) an earlier batch already landed are dropped with an
 anti-join against the earlier folders (only the two key columns are read). The checkpoint makes a
 restart resume after the last committed batch.
@@ -10,6 +10,7 @@ restart resume after the last committed batch.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import logging
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -33,34 +34,41 @@ RAW_TABLE = "raw/filings"
 AUDIT_TABLE = "raw/filings_batch_outcome"
 
 
-def topic_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet", files_per_batch: int = 1) -> DataFrame:
-    """The topic as a stream of landed Parquet message files (a Kafka source has the same columns)."""
-    return (
-        spark.readStream.schema(TOPIC_SCHEMA)
-        .option("pathGlobFilter", file_glob)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+def topic_stream(spark: SparkSession, path: str, files_per_batch: int = 200) -> DataFrame:
+    """The topic as a stream of landed Parquet message files (a Kafka source has the same columns).
+
+    ``path`` is one file or a folder of part files.
+    """
+    # As a pattern, the path may name a file; a plain stream path must be a folder.
+    return spark.readStream.schema(TOPIC_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def read_raw(lake: Lake) -> DataFrame:
-    """The raw table over all batch folders, one row per (partition, offset)."""
-    df = lake.read(RAW_TABLE)
-    return df.drop("batch").dropDuplicates(["kafka_partition", "kafka_offset"])
+    """The raw table over all batch folders, one row per (partition, offset); empty before the first message."""
+    if not lake.exists(RAW_TABLE):
+        nothing = lake.spark.createDataFrame([], TOPIC_SCHEMA)
+        documents = lake.spark.createDataFrame([], "filing_url string, raw_payload string, content_type string, fetched_at timestamp")
+        return raw_filings(nothing, documents, F.lit(""), F.lit(None))
+    return lake.read(RAW_TABLE).drop("query", "batch").dropDuplicates(["kafka_partition", "kafka_offset"])
 
 
-def batch_writer(lake: Lake, documents: DataFrame):
+def batch_writer(lake: Lake, documents: DataFrame, checkpoint: str):
     """foreachBatch function: decode, attach documents, drop already landed keys, write the batch folder."""
 
     def write(batch_df: DataFrame, batch_id: int) -> None:
         if batch_df.isEmpty():
             return
+        spark = batch_df.sparkSession
+        # Batch numbers start anew with each checkpoint; the id that Spark keeps there tells them apart.
+        query = json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         rows = raw_filings(batch_df, documents, F.lit(str(batch_id)), F.lit(now))
         if lake.exists(RAW_TABLE):
+            span = batch_df.agg(F.min("offset").alias("low"), F.max("offset").alias("high")).first()
             earlier = (
                 lake.read(RAW_TABLE)
-                .where(F.col("batch") != batch_id)
+                .where((F.col("query") != query) | (F.col("batch") != batch_id))
+                .where(F.col("kafka_offset").between(span["low"], span["high"]))
                 .select("kafka_partition", "kafka_offset")
             )
             rows = rows.join(earlier, ["kafka_partition", "kafka_offset"], "left_anti")
@@ -71,13 +79,14 @@ def batch_writer(lake: Lake, documents: DataFrame):
             F.count_if(F.col("fetch_success")).alias("fetched"),
             F.count_if(~F.col("fetch_success")).alias("not_fetched"),
         )
-        observed.write.mode("overwrite").parquet(lake.path(f"{RAW_TABLE}/batch={batch_id}"))
+        folder = f"query={query}/batch={batch_id}"
+        observed.write.mode("overwrite").parquet(lake.path(f"{RAW_TABLE}/{folder}"))
         counts = outcome.get
-        audit = batch_df.sparkSession.createDataFrame(
+        audit = spark.createDataFrame(
             [(batch_id, counts["rows"], counts["fetched"], counts["not_fetched"], now)],
             "batch_id long, rows long, fetched long, not_fetched long, written_at timestamp",
         )
-        audit.write.mode("overwrite").parquet(lake.path(f"{AUDIT_TABLE}/batch={batch_id}"))
+        audit.write.mode("overwrite").parquet(lake.path(f"{AUDIT_TABLE}/{folder}"))
         log.info("raw filings batch %s: %s rows, %s fetched, %s not fetched",
                  batch_id, counts["rows"], counts["fetched"], counts["not_fetched"])
 
@@ -94,7 +103,7 @@ def land_topic(
     interval: str = "30 seconds",
 ) -> DataFrame:
     """Run the landing stream (to completion when ``available_now``) and return the raw table."""
-    writer = topic.writeStream.foreachBatch(batch_writer(lake, documents)).option("checkpointLocation", checkpoint)
+    writer = topic.writeStream.foreachBatch(batch_writer(lake, documents, checkpoint)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     query = writer.start()
     if not available_now:

@@ -119,3 +119,18 @@ def test_raw_rows_deduplicate_and_take_latest_fetch(spark):
     )
     rows = E.raw_filings(msgs, docs, F.lit("0"), F.lit(TS)).collect()
     assert len(rows) == 1 and rows[0]["raw_payload"] == "new" and rows[0]["fetch_success"]
+
+
+def test_text_behind_the_object_breaks_a_message(spark):
+    good = '{"ingestion_id": "i1"}'
+    values = [good, f"{good} trailing", good + good, f"{good},{good}", f" {good} ", f"[{good}]"]
+    rows = [(b"K", v.encode(), "t", 0, i, TS) for i, v in enumerate(values)]
+    msgs = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset long, timestamp timestamp")
+    assert {r["kafka_offset"] for r in E.parse_messages(msgs).where("parse_ok").collect()} == {0, 4}
+
+
+def test_first_listing_wins_with_and_without_dashes(spark):
+    listed = {"recent": {"accessionNumber": ["000100000924000119", "0001000009-24-000119"], "primaryDocument": ["first.htm", "second.htm"]}}
+    directory = spark.createDataFrame([("1000009", "Alpha", ["ALP"], listed)], DIR_SCHEMA)
+    hits = _hits(spark, [("0001000009-24-000119:x.htm", ([], "8-K", "2024-01-01", None))])
+    assert E.hits_to_events(hits, directory, F.lit(TS).cast("timestamp")).first()["filing_url"].endswith("/first.htm")

@@ -49,11 +49,12 @@ def test_forward_looking(spark, text, expected):
     assert r["has_forward_looking"] is expected
 
 
-def test_word_count_uses_uncapped_text(spark):
+def test_long_texts_are_kept_whole_and_shown_in_part(spark):
     long_text = "word " * 120_000
-    r = T.document_features(_docs(spark, [long_text])).collect()[0]
+    r = T.document_features(_docs(spark, [long_text])).withColumn("shown", T.published_text()).collect()[0]
     assert r["word_count"] == 120_000
-    assert len(r["raw_text"]) == T.MAX_TEXT_CHARS
+    assert r["raw_text"] == long_text.strip()
+    assert r["shown"] == r["raw_text"][:T.MAX_TEXT_CHARS]
 
 
 def test_keyword_flags_order_case_and_empty(spark):

@@ -53,7 +53,7 @@ def test_parsed_plus_quarantine_equals_raw(spark, sf001):
 def test_stream_replay_and_restart_write_no_row_twice(spark, sf001, scratch_dir):
     lake = Lake(spark, scratch_dir + "/lake")
     docs = FilingsJob(spark, sf001).source("filing_documents")
-    topic = S.topic_stream(spark, sf001, file_glob="filing_events.parquet")
+    topic = S.topic_stream(spark, f"{sf001}/filing_events.parquet")
     first = S.land_topic(spark, topic, docs, lake, scratch_dir + "/ck1").count()
     again = S.land_topic(spark, topic, docs, lake, scratch_dir + "/ck1").count()
     restarted = S.land_topic(spark, topic, docs, lake, scratch_dir + "/ck2")
@@ -130,3 +130,57 @@ def test_polling_resumes_after_last_poll_time(spark, sf001, scratch_dir):
     assert first + second == hits.count()
     assert lake.read(FilingsJob.EVENTS).count() == hits.count()
     assert lake.read(FilingsJob.TOPIC).count() == hits.count()
+
+
+def test_late_hits_are_published(spark, sf001, scratch_dir):
+    hits = spark.read.parquet(f"{sf001}/search_hits.parquet")
+    newest = hits.selectExpr("max(poll_timestamp)").first()[0]
+    folder, lake = scratch_dir + "/delivery", Lake(spark, scratch_dir + "/lake")
+    spark.read.parquet(f"{sf001}/company_directory.parquet").write.parquet(f"{folder}/company_directory.parquet")
+    hits.where(F.col("poll_timestamp") == newest).write.parquet(f"{folder}/search_hits.parquet")
+    FilingsJob(spark, folder, lake=lake).publish_new_hits()
+    hits.write.mode("overwrite").parquet(f"{folder}/search_hits.parquet")
+    FilingsJob(spark, folder, lake=lake).publish_new_hits()
+    assert lake.read(FilingsJob.EVENTS).count() == hits.count()
+
+
+def test_a_new_checkpoint_keeps_earlier_messages(spark, sf001, scratch_dir):
+    events = spark.read.parquet(f"{sf001}/filing_events.parquet")
+    docs, lake = FilingsJob(spark, sf001).source("filing_documents"), Lake(spark, scratch_dir + "/lake")
+    middle = events.selectExpr("percentile_approx(offset, 0.5)").first()[0]
+    for name, part in (("a", events.where(F.col("offset") <= middle)), ("b", events.where(F.col("offset") > middle))):
+        part.repartition(3).write.parquet(f"{scratch_dir}/{name}.parquet")
+        landed = S.land_topic(spark, S.topic_stream(spark, f"{scratch_dir}/{name}.parquet"), docs, lake, f"{scratch_dir}/ck-{name}")
+    assert landed.count() == events.select("partition", "offset").distinct().count()
+
+
+def test_a_run_that_stopped_before_its_last_write_is_repeated(spark, sf001, scratch_dir, monkeypatch):
+    lake, raw = Lake(spark, scratch_dir + "/inc"), FilingsJob(spark, sf001).raw
+    inc, put = filings_ops.IncrementalFilings(spark, sf001, lake=lake), Lake.put
+
+    def failing(self, df, table, run):
+        if table == inc.KEYS:
+            raise OSError("stopped for this test")
+        put(self, df, table, run)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(Lake, "put", failing)
+        try:
+            inc.run_once(raw)
+        except OSError:
+            pass
+    assert inc.run_once(raw) == raw.count()
+    ids = lake.read("silver/parsed_filings").select("filing_id")
+    assert ids.count() == ids.distinct().count() == FilingsJob(spark, sf001).parsed.count()
+
+
+def test_results_of_two_runs_can_be_joined(spark, sf001):
+    features, flags = claims.provider_features(spark, sf001), claims.provider_rule_flags(spark, sf001)
+    assert features.join(flags.select("provider_id"), "provider_id").count() == flags.count()
+
+
+def test_parsed_filings_fill_the_quarantine_too(spark, sf001, scratch_dir):
+    lake = Lake(spark, scratch_dir + "/lake")
+    parsed = FilingsJob(spark, sf001, lake=lake).parsed
+    assert parsed.count() == lake.read("silver/parsed_filings").count()
+    assert lake.read("silver/quarantine").count() > 0
