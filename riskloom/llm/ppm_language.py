@@ -12,16 +12,15 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm.bytetext import blocks, text_buffer
 from riskloom.sources.tables import read_table
 
-SAMPLE_DOCUMENTS = 500
-SAMPLE_BYTES = 1 << 22
+COUNTED_BYTES = 1 << 24
 UNKNOWN = "und"
 # Lower-cases A-Z; digits, signs and white space are all one blank.
 FOLDED = np.array([c + 32 if 65 <= c <= 90 else c if c >= 128 or 97 <= c <= 122 else 32 for c in range(256)], np.uint8)
@@ -58,24 +57,38 @@ def context_bits(counts: np.ndarray) -> np.ndarray:
     return cost.astype(np.float32)
 
 
-def learn_contexts(known: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> ContextModel:
-    """A model from ``text`` and ``lang``, with at most ``sample_documents`` documents a language, first by ``order``.
+def learn_contexts(known: DataFrame) -> ContextModel:
+    """A model from all rows of ``text`` and ``lang``; null texts and languages are left out.
 
-    Null texts and languages are left out. Each language is counted in a task of its own, over at most
-    ``SAMPLE_BYTES`` bytes of text.
+    Tasks count byte triples for each language and only the counts travel. Their number depends on alphabets and
+    languages, not on the amount of text.
     """
-    def count(key: tuple[str], rows: pd.DataFrame) -> pd.DataFrame:
-        text = b" ".join(t.encode() for t in rows.sort_values("order")["text"])[:SAMPLE_BYTES]
-        data = folded(np.frombuffer(text, np.uint8)).astype(np.int64)
-        grams, n = np.unique(data[:-2] << 16 | data[1:-1] << 8 | data[2:], return_counts=True)
-        return pd.DataFrame({"lang": key[0], "gram": grams, "n": n})
-
-    first = Window.partitionBy("lang").orderBy("order")
-    sample = (
-        known.select("lang", "text", "order").where("lang is not null and text is not null")
-        .withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= sample_documents).drop("rank")
-    )
-    grams = sample.groupBy("lang").applyInPandas(count, "lang string, gram long, n long").toPandas()
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[str, list[np.ndarray]] = {}
+        size = 0
+
+        def counts() -> Iterator[pa.RecordBatch]:
+            for language, texts in held.items():
+                data = np.concatenate(texts).astype(np.int32)
+                n = np.bincount(data[:-2] << 16 | data[1:-1] << 8 | data[2:]) if len(data) > 2 else np.empty(0, np.int64)
+                grams = np.flatnonzero(n)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([language] * len(grams), pa.string()), pa.array(grams), pa.array(n[grams])], names=["lang", "gram", "n"])
+            held.clear()
+
+        for batch in batches:
+            for language in batch.column("lang").unique().to_pylist():
+                data, _ = text_buffer(batch.filter(pc.equal(batch.column("lang"), language)).column("text"))
+                for start in range(0, len(data), COUNTED_BYTES):
+                    held.setdefault(language, []).append(folded(data[start:start + COUNTED_BYTES]))
+                    size += len(held[language][-1])
+                    if size >= COUNTED_BYTES:
+                        yield from counts()
+                        size = 0
+        yield from counts()
+
+    spoken = known.select("lang", "text").where("lang is not null and text is not null")
+    grams = spoken.mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas()
     languages = sorted(grams["lang"].unique())
     gram, n = grams["gram"].to_numpy(np.int64), grams["n"].to_numpy(np.int64)
     triples = np.stack([gram >> 16, gram >> 8 & 255, gram & 255])
@@ -86,7 +99,7 @@ def learn_contexts(known: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -
     bits = np.empty((size**3, len(languages)), np.float32)
     for i, language in enumerate(languages):
         own = (grams["lang"] == language).to_numpy()
-        counts = np.zeros((size, size, size), np.int32)
+        counts = np.zeros((size, size, size), np.int64)
         counts[tuple(codes[triples[:, own]])] = n[own]
         bits[:, i] = context_bits(counts).ravel()
     return ContextModel(languages, codes, bits)
@@ -132,5 +145,5 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     """The language of every document, learned from two thirds of them."""
     docs = read_table(spark, source_dir, "documents").select("doc_id", "text", "lang")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
-    model = learn_contexts(docs.where(~held_out).withColumn("order", F.xxhash64("doc_id")))
+    model = learn_contexts(docs.where(~held_out))
     return identify(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")

@@ -60,8 +60,8 @@ def test_quality_follows_the_labels(spark, large):
 
 def test_texts_without_words_and_models_without_labels(spark):
     docs = spark.createDataFrame([(1, None, "en"), (2, "", None), (3, "12 !", "en"), (4, "hello there", "en")], "doc_id long, text string, lang string")
-    assert {r.lang_pred for r in identify(docs, learn_contexts(docs.where("doc_id < 0").withColumn("order", F.lit(1)))).collect()} == {"und"}
-    spoken = {r.doc_id: r.lang_pred for r in identify(docs, learn_contexts(docs.withColumn("order", F.lit(1)))).collect()}
+    assert {r.lang_pred for r in identify(docs, learn_contexts(docs.where("doc_id < 0"))).collect()} == {"und"}
+    spoken = {r.doc_id: r.lang_pred for r in identify(docs, learn_contexts(docs)).collect()}
     assert spoken == {1: "und", 2: "und", 3: "und", 4: "en"}
     nothing = docs.where("doc_id < 0").select(F.lit(1).cast("long").alias("order"), "text", F.lit(1).alias("toxic"), F.lit(1).alias("grade"))
     assert toxicity(docs, learn_toxicity(nothing)).where("score between 0 and 1").count() == 4
