@@ -139,8 +139,10 @@ def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Toxicity score of every document, learned from the labels of four fifths of them."""
     docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, source_dir, "labels").select("doc_id", "toxic").where("toxic is not null")
-    known = docs.where(_fold(5) != 0).join(labels.dropDuplicates(["doc_id"]), "doc_id")
-    weights = learn_toxicity(known.withColumn("order", F.xxhash64("doc_id")))
+    # The bounded sample is drawn from the labels, so no text is moved for it.
+    sample = labels.where(_fold(5) != 0).dropDuplicates(["doc_id"]).withColumn("order", F.xxhash64("doc_id"))
+    sample = sample.orderBy("order").limit(FtrlSettings().sample_rows)
+    weights = learn_toxicity(docs.join(F.broadcast(sample), "doc_id"))
     return toxicity(docs, weights).select(
         "doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )

@@ -145,10 +145,14 @@ def rate_quality(docs: DataFrame, model: OrdinalModel, settings: OrdinalSettings
     return packed.mapInArrow(rate, packed.select("*").schema.add("expected_grade", "double").add("top_chance", "double"))
 
 
-def rated_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Texts with their grade from ``labels``, in the random order that training samples follow."""
+def rated_documents(docs: DataFrame, labels: DataFrame, sample_rows: int = OrdinalSettings.sample_rows) -> DataFrame:
+    """Texts with their grade, for at most ``sample_rows`` rows of ``labels``, the first in a random ``order``.
+
+    The sample is drawn from the labels, so no text is moved for it.
+    """
     grades = labels.select("doc_id", F.col("quality").alias("grade")).where("grade is not null").dropDuplicates(["doc_id"])
-    return docs.select("doc_id", "text").join(grades, "doc_id").withColumn("order", F.xxhash64("doc_id"))
+    sample = grades.withColumn("order", F.xxhash64("doc_id")).orderBy("order").limit(sample_rows)
+    return docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
 
 
 def keep_good(docs: DataFrame, labelled: DataFrame, labels: DataFrame, least_chance: float = 0.3) -> DataFrame:
