@@ -1,6 +1,6 @@
 """Documents packed into runs of text, and how common the pieces of a run are in the whole corpus.
 
-A run is one row with a few megabytes of text, so one numpy call covers many documents. Runs are written once,
+A run is one row with about two megabytes of text, so one numpy call covers many documents. Runs are written once,
 bucketed by number: what is learned about a run joins it again without moving its text.
 """
 
@@ -21,7 +21,7 @@ from riskloom.sinks.lake import shared_root
 Batches = Iterator[pa.RecordBatch]
 Pieces = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 LAST_ID = np.iinfo(np.int64).max
-RUN_BYTES = 1 << 23
+RUN_BYTES = 1 << 21
 PART_BYTES = 1 << 25
 LEVELS_PER_DOUBLING = 4
 
