@@ -50,11 +50,14 @@ class SignatureTree:
     FAN = 8
 
     def __init__(self, sets: list[np.ndarray], sizes: np.ndarray, bits: int):
-        leaves = np.zeros((len(sets), bits), bool)
+        maps, used = np.empty((len(sets), bits // 64), np.uint64), np.empty(len(sets), np.int64)
+        leaf = np.zeros(bits, bool)
         for i, own in enumerate(sets):
-            leaves[i, (own % np.uint64(bits)).astype(np.int64)] = True
-        surplus = np.array([len(s) for s in sets]) - leaves.sum(axis=1)
-        self.levels = [(np.packbits(leaves, axis=1).view(np.uint64), surplus, sizes, sizes)]
+            at = (own % np.uint64(bits)).astype(np.int64)
+            leaf[at] = True
+            maps[i], used[i] = np.packbits(leaf).view(np.uint64), leaf.sum()
+            leaf[at] = False
+        self.levels = [(maps, np.array([len(s) for s in sets]) - used, sizes, sizes)]
         while len(self.levels[-1][0]) > 1:
             maps, surplus, low, high = self.levels[-1]
             at = np.arange(0, len(maps), self.FAN)
