@@ -119,7 +119,9 @@ class ItemAutomaton:
                         found.append([first, last])
 
 
-def _scanner(items: list[tuple[str | None, str]], window: int, columns_out: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _scanner(
+    items: list[tuple[str | None, str]], window: int, columns_out: list[str], change: Callable[[pa.RecordBatch], pa.RecordBatch] | None = None
+) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = ItemAutomaton(((i, t.encode()) for i, t in items), window)
         for batch in batches:
@@ -138,7 +140,8 @@ def _scanner(items: list[tuple[str | None, str]], window: int, columns_out: list
                 "spans": pa.array(spans, batch.schema.field("spans").type),
                 "items": pa.array(owners, batch.schema.field("items").type),
             }
-            yield pa.RecordBatch.from_arrays([columns[n] for n in columns_out], names=columns_out)
+            found_here = pa.RecordBatch.from_arrays([columns[n] for n in columns_out], names=columns_out)
+            yield change(found_here) if change else found_here
 
     return scan
 
@@ -151,7 +154,7 @@ def item_matches(
     item_text: str = "text",
     window: int = WINDOW,
     part_bytes: int = PART_BYTES,
-    with_text: bool = False,
+    change: Callable[[pa.RecordBatch], pa.RecordBatch] | None = None,
 ) -> DataFrame:
     """The benchmark windows found in each text; ``row`` holds the other columns of ``docs``.
 
@@ -161,7 +164,8 @@ def item_matches(
     named; an item without words has no window; without items nothing is found.
 
     The items travel to the tasks in parts of about ``part_bytes``, one pass after another in the same task, so
-    a large benchmark costs time and not memory.
+    a large benchmark costs time and not memory. ``change`` turns what was found, together with ``text``, into batches of
+    ``row`` and ``text``; that happens in the same Python worker.
     """
     chosen = items.select(F.col(item_id).cast("string").alias("item"), F.col(item_text).alias("body")).where("body is not null")
     total = chosen.agg(F.sum(F.octet_length("body"))).first()[0] or 0
@@ -172,8 +176,10 @@ def item_matches(
     )
     for part in range(parts):
         rows = chosen.where(F.pmod(F.xxhash64("body"), F.lit(parts)) == part).collect() if total else []
-        kept = found if with_text or part < parts - 1 else found.drop("text")
-        found = found.mapInArrow(_scanner([(r.item, r.body) for r in rows], window, kept.columns), kept.schema)
+        last = part == parts - 1
+        kept = found.drop("text") if last and not change else found
+        out = found.select("row", "text") if last and change else kept
+        found = found.mapInArrow(_scanner([(r.item, r.body) for r in rows], window, kept.columns, change if last else None), out.schema)
     return found
 
 
@@ -204,31 +210,27 @@ def without_matches(docs: DataFrame, items: DataFrame, max_share: float = 0.5, m
     A document whose cut runs hold more than ``max_share`` of its words is left out. All columns of ``docs`` are
     kept, and ``n_chars``, where there is one, is the length of the text returned. Other texts stay as they are.
     """
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts, spans = batch.column("text").to_pylist(), batch.column("spans").to_pylist()
-            keep = []
-            for i, runs in enumerate(spans):
-                inside = sorted({w for s in runs or [] if s["last"] - s["first"] + 1 >= min(min_words, s["last"] + 1)
-                                 for w in range(s["first"], s["last"] + 1)})
-                if inside:
-                    body = texts[i].encode()
-                    borders = [m.span() for m in WORD.finditer(body)]
-                    keep.append(len(inside) <= max_share * len(borders))
-                    out, at = [], 0
-                    for j, w in enumerate(inside):
-                        if not j or inside[j - 1] != w - 1:
-                            out.append(body[at:borders[w][0]])
-                        at = borders[w][1]
-                    texts[i] = b"".join([*out, body[at:]]).decode()
-                else:
-                    keep.append(True)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("row"), pa.array(texts, pa.string())], names=["row", "text"]
-            ).filter(pa.array(keep))
-
-    found = item_matches(docs, items, with_text=True).select("row", "text", "spans")
-    clean = found.mapInArrow(cut, found.select("row", "text").schema)
+    def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
+        texts, spans = batch.column("text").to_pylist(), batch.column("spans").to_pylist()
+        keep = []
+        for i, runs in enumerate(spans):
+            inside = sorted({w for s in runs or [] if s["last"] - s["first"] + 1 >= min(min_words, s["last"] + 1)
+                             for w in range(s["first"], s["last"] + 1)})
+            if inside:
+                body = texts[i].encode()
+                borders = [m.span() for m in WORD.finditer(body)]
+                keep.append(len(inside) <= max_share * len(borders))
+                out, at = [], 0
+                for j, w in enumerate(inside):
+                    if not j or inside[j - 1] != w - 1:
+                        out.append(body[at:borders[w][0]])
+                    at = borders[w][1]
+                texts[i] = b"".join([*out, body[at:]]).decode()
+            else:
+                keep.append(True)
+        return pa.RecordBatch.from_arrays([batch.column("row"), pa.array(texts, pa.string())], names=["row", "text"]).filter(pa.array(keep))
+
+    clean = item_matches(docs, items, change=cut)
     columns = {c: F.col("text") if c == "text" else F.col("row").getField(c) for c in docs.columns}
     if "n_chars" in columns:
         columns["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)

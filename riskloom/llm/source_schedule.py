@@ -91,7 +91,8 @@ def schedule(targets: DataFrame, block_words: int) -> DataFrame:
     for r in chosen:
         edges.append((r.n, int(r.target), high, high := high + r.target / total))
     edges[-1] = (*edges[-1][:3], 2.0)
-    shares = F.broadcast(spark.createDataFrame(edges, "n int, words long, low double, high double"))
+    kinds = [("n", pa.int32()), ("words", pa.int64()), ("low", pa.float64()), ("high", pa.float64())]
+    shares = F.broadcast(spark.createDataFrame(pa.table([pa.array(x, kind) for x, (_, kind) in zip(zip(*edges), kinds)], names=[n for n, _ in kinds])))
     slots = max(1, -(-int(total) // block_words))
     point = (F.floor(F.col("id") / STRETCH) * PHI_STRETCH + F.col("id") % STRETCH * PHI) % 1.0
     drawn = (
