@@ -113,7 +113,7 @@ def chunked_sentiment(df: DataFrame, text_col: str, key_col: str, keep_cols: lis
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     n = F.ceil(F.length(text) / F.lit(chunk)).cast("int")
-    pieces = F.when(n > 0, F.transform(F.sequence(F.lit(0), n - 1), lambda i: F.substring(text, i * chunk + 1, chunk)))
+    pieces = F.when(n > 0, F.regexp_extract_all(text, F.lit(f"(?s).{{1,{chunk}}}"), F.lit(0)))
     parts = df.select(key_col, *keep_cols, n.alias("chunks"), F.explode_outer(pieces).alias("_piece"))
     label, score = word_list_sentiment(F.col("_piece"))
     scored = parts.select(key_col, *keep_cols, "chunks", F.when(F.col("_piece").isNotNull(), label).alias("l"),

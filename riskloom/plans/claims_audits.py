@@ -1,10 +1,11 @@
-"""Audits of billing behaviour: resubmitted claims, crowded days and one-procedure billing."""
+"""Audits of billing behaviour (resubmitted claims, crowded days, one-procedure billing, visits during a stay) and export files."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from riskloom.functions.columns import iso_date
 from riskloom.operators.claims import code_arrays
 from riskloom.plans.claims import ClaimsJob
 from riskloom.sources.tables import read_table
@@ -72,3 +73,31 @@ def provider_main_procedure(spark: SparkSession, source_dir: str) -> DataFrame:
         "provider_id", "procedure_code", "procedure_patients", "patients",
         (F.col("procedure_patients") / F.col("patients")).alias("patient_share"), F.coalesce("diagnoses", F.lit(0)).alias("diagnoses"),
     )
+
+
+def claims_during_other_stay(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Claims for patients who were in hospital at another provider on that day.
+
+    Days of admission and discharge don't count, since patients are transferred then. Stays are spread over their days, so
+    that claims meet them by equal patient and day and a patient with very many of both stays cheap.
+    """
+    job = ClaimsJob(spark, source_dir)
+    stays = job.source("inpatient_claims").select(
+        F.col("BeneID").alias("beneficiary_id"), F.col("Provider").alias("provider_id"),
+        F.date_add(iso_date("AdmissionDt"), 1).alias("first"), F.date_sub(iso_date("DischargeDt"), 1).alias("last"),
+    ).where("first <= last")
+    days = job.lake.checkpoint(stays.select(
+        "beneficiary_id", "provider_id", F.explode(F.sequence("first", "last")).alias("claim_start_date")).distinct(), "hospital_days")
+    providers = days.groupBy("beneficiary_id", "claim_start_date").agg(F.count("*").alias("providers"))
+    met = job.clean_claims.join(providers, ["beneficiary_id", "claim_start_date"]).join(
+        days.withColumn("own", F.lit(1)), ["beneficiary_id", "claim_start_date", "provider_id"], "left")
+    return met.withColumn("other_providers", F.col("providers") - F.coalesce("own", F.lit(0))).where("other_providers > 0").select(
+        "claim_type", "claim_id", "provider_id", "beneficiary_id", "claim_start_date", "reimbursement_amount", "other_providers")
+
+
+def claims_file_layout(spark: SparkSession, source_dir: str, files: int = 8) -> DataFrame:
+    """The clean claims written as ``files`` evenly filled files, with the rows of each."""
+    job = ClaimsJob(spark, source_dir)
+    table = job.lake.overwrite(job.clean_claims.repartition(files), "silver/claims_for_export")
+    rows = table.groupBy(F.input_file_name().alias("file")).agg(F.count("*").alias("row_count"))
+    return rows.select(F.row_number().over(Window.orderBy("file")).alias("file_number"), "row_count")

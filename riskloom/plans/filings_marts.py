@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from riskloom.config import FilingsRules, RunContext
 from riskloom.functions.columns import iso_date, severity_rank
+from riskloom.operators.sentiment import chunked_sentiment
 from riskloom.plans.filings import FilingsJob
 
 SEVERITY_5 = ("critical", "high", "medium", "low")
@@ -50,24 +51,26 @@ def filing_alert_panel(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def rolling_mean_of_last_rows(df: DataFrame, key: str, day: str, tie: str, value: str, rows: int = 7) -> DataFrame:
+def rolling_mean_of_last_rows(
+    df: DataFrame, key: str, day: str, tie: str, value: str, rows: int = 7, block: int = 1 << 16
+) -> DataFrame:
     """Adds ``_rolling``: mean of ``value`` over this row and up to ``rows - 1`` preceding rows of its key.
 
     Rows are ordered by (day, tie). Instead of one window partition per key (a key with a large share of
     rows would sort in one task), rows get a position from per-(key, day) counts and a numbering inside
-    their day only; each row then contributes to the next ``rows`` positions of its key and the sums are
-    grouped by (key, position) — spread evenly however hot a key is.
+    their day only. Positions are cut into blocks of ``block`` rows, each a window partition of its own; the last
+    ``rows - 1`` rows of a block are copied into the next one, which needs them for its first means.
     """
     per_day = df.groupBy(key, day).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(key).orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
     starts = per_day.select(key, day, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
     inside = Window.partitionBy(key, day).orderBy(tie)
-    numbered = df.join(starts, [key, day], "left").withColumn("_pos", F.col("_start") + F.row_number().over(inside))
-    spread = numbered.select(
-        key, F.explode(F.sequence(F.col("_pos"), F.col("_pos") + rows - 1)).alias("_pos"), F.col(value).alias("_v")
-    )
-    sums = spread.groupBy(key, "_pos").agg(F.avg("_v").alias("_rolling"))
-    return numbered.join(sums, [key, "_pos"], "left").drop("_start", "_pos")
+    numbered = df.join(starts, [key, day], "left").withColumn("_pos", F.col("_start") + F.row_number().over(inside) - 1)
+    own = F.floor(F.col("_pos") / block)
+    copied = F.col("_pos") % block >= block - (rows - 1)
+    blocks = numbered.withColumn("_block", F.explode(F.when(copied, F.array(own, own + 1)).otherwise(F.array(own))))
+    last = Window.partitionBy(key, "_block").orderBy("_pos").rowsBetween(1 - rows, 0)
+    return blocks.withColumn("_rolling", F.avg(value).over(last)).where(F.col("_block") == own).drop("_start", "_pos", "_block")
 
 
 def sentiment_trend(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
@@ -235,11 +238,16 @@ def company_risk_rollup(spark: SparkSession, source_dir: str, as_of: dt.date | N
 
 def long_document_sentiment(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sentiment of whole documents from every 1,000-character chunk, confidence weighted."""
-    from riskloom.operators.sentiment import chunked_sentiment
-
-    out = chunked_sentiment(FilingsJob(spark, source_dir).parsed, "raw_text", "filing_id", ["ingestion_id"])
-    return out.select("ingestion_id", "chunks", "sentiment_label", "sentiment_score")
-
+    job = FilingsJob(spark, source_dir)
+    text_id = F.md5(F.coalesce("raw_text", F.lit(""))).alias("text_id")
+    # A document is scored once, whatever number of filings point at it.
+    texts = job.profiles.select("payload_id", "filing_url", text_id, "raw_text")
+    scored = chunked_sentiment(texts, "raw_text", "payload_id", ["filing_url", "text_id"]).dropDuplicates(["text_id"])
+    return job.parsed.select("ingestion_id", text_id).join(scored, "text_id", "left").select(
+        "ingestion_id", F.coalesce("chunks", F.lit(0)).alias("chunks"),
+        F.coalesce("sentiment_label", F.lit("neutral")).alias("sentiment_label"),
+        F.coalesce("sentiment_score", F.lit(0.5)).alias("sentiment_score"),
+    )
 
 
 def filing_feed_24h(spark: SparkSession, source_dir: str, as_of: dt.datetime = dt.datetime(2024, 6, 30)) -> DataFrame:

@@ -74,7 +74,8 @@ def partitioned_filing_layout(spark: SparkSession, source_dir: str, table_name:
     job = FilingsJob(spark, source_dir)
     parsed = job.parsed.select(*PARSED_COLUMNS).withColumn("filed_day", iso_date("filed_date"))
     path = job.lake.path("silver/parsed_filings_by_day")
-    parsed.write.mode("overwrite").partitionBy("filing_type", "filed_day").parquet(path)
+    # Each folder is filled by one task, or by several where it is large, so there are few small files.
+    parsed.hint("rebalance", "filing_type", "filed_day").write.mode("overwrite").partitionBy("filing_type", "filed_day").parquet(path)
     schema = parsed.schema
     fields = [f for f in schema.fields if f.name not in ("filing_type", "filed_day")]
     read_schema = schema.__class__(fields + [StructField("filing_type", StringType()), StructField("filed_day", DateType())])
@@ -144,6 +145,23 @@ def filing_duplicate_events(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def filing_accountability(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far every filing came that search found or the topic reported, and where it was lost.
+
+    Filings are matched by accession without dashes. Page addresses name no filing.
+    """
+    plain = lambda c: F.replace(c, F.lit("-"), F.lit("")).alias("accession")
+    hits = read_table(spark, source_dir, "search_hits").groupBy(plain(F.substring_index("_id", ":", 1))).agg(F.count("*").alias("hits"))
+    events = FilingsJob(spark, source_dir).raw.groupBy(plain(F.regexp_extract("filing_url", "/Archives/data/[^/]*/([^/]+)/", 1))).agg(
+        F.count("*").alias("events"), F.count_if(Q.is_valid()).alias("valid_events"), F.count_if("fetch_success").alias("fetched_events"))
+    known = hits.join(events, "accession", "full").where("accession <> ''").na.fill(0)
+    outcome = (
+        F.when(F.col("events") == 0, "unlinked").when(F.col("valid_events") == 0, "quarantined")
+        .when(F.col("fetched_events") == 0, "no_document").otherwise("complete")
+    )
+    return known.select("accession", "hits", "events", "valid_events", "fetched_events", outcome.alias("outcome"))
+
+
 def ticker_event_order(spark: SparkSession, source_dir: str, block: int = 65536) -> DataFrame:
     """Position of each distinct message within its key, in topic order, and its delay after ingestion.
 
