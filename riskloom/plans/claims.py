@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,7 +41,7 @@ QUEUE_COLUMNS = [
 
 
 class ClaimsJob:
-    """One run of the claims job over a folder of delivered tables."""
+    """One run of the claims job over a folder of delivered tables; ``reader`` may be ``read_csv_table``."""
 
     def __init__(
         self,
@@ -51,6 +52,7 @@ class ClaimsJob:
         rules: ClaimsRules = ClaimsRules(),
         forest: ForestParams = ForestParams(),
         strict_dates: bool = False,
+        reader: Callable[[SparkSession, str, str], DataFrame] = read_table,
     ):
         self.spark = spark
         self.source_dir = source_dir
@@ -59,10 +61,11 @@ class ClaimsJob:
         self.rules = rules
         self.forest_params = forest
         self.strict_dates = strict_dates
+        self.reader = reader
 
     # ---- sources -------------------------------------------------------------------------------
     def source(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.source_dir, name)
+        return self.reader(self.spark, self.source_dir, name)
 
     @property
     def run_ts(self):

@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 # Expected columns of the four claims deliveries (presence is checked; extra columns pass).
 DIAGNOSIS_COLUMNS = [f"ClmDiagnosisCode_{i}" for i in range(1, 11)]
@@ -51,31 +49,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def read_raw_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """A CSV delivery with a header, every column read as text (no type inference)."""
-    schema = StructType([StructField(c, StringType(), True) for c in columns])
-    return (
-        spark.read.option("header", "true")
-        .option("inferSchema", "false")
-        .option("quote", '"')
-        .option("escape", '"')
-        .schema(schema)
-        .csv(path)
-    )
-
-
-def as_text(df: DataFrame) -> DataFrame:
-    """Every column cast to text, values otherwise unchanged."""
-    return df.select([F.col(f"`{c}`").cast("string").alias(c) for c in df.columns])
+def read_csv_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table delivered as CSV, ``<name>.csv`` (a file or a folder of files), by its header and with every column as text."""
+    return spark.read.csv(f"{folder.rstrip('/')}/{name}.csv", header=True, inferSchema=False, quote='"', escape='"')
 
 
 def missing_columns(df: DataFrame, expected: list[str]) -> list[str]:
     """Sorted expected column names absent from ``df`` (extra columns are fine)."""
     return sorted(set(expected) - set(df.columns))
-
-
-def require_columns(df: DataFrame, expected: list[str], table_name: str) -> None:
-    """Stop before any job runs when a source lacks an expected column."""
-    missing = missing_columns(df, expected)
-    if missing:
-        raise ValueError(f"{table_name} is missing expected columns: {', '.join(missing)}")

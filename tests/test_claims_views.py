@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from riskloom.plans import claims, claims_marts
 from riskloom.plans.claims import ClaimsJob
 from riskloom.sinks.lake import Lake
-from riskloom.sources.tables import CLAIMS_SOURCES
+from riskloom.sources.tables import CLAIMS_SOURCES, read_csv_table
 
 
 def test_landing_stops_before_writing_when_a_column_is_missing(spark, sf001, scratch_dir):
@@ -26,6 +26,24 @@ def test_landing_stops_before_writing_when_a_column_is_missing(spark, sf001, scr
     assert not os.path.exists(scratch_dir + "/lake")
 
 
+def test_csv_delivery_lands_like_the_table(spark, sf001, scratch_dir):
+    for name in CLAIMS_SOURCES:
+        spark.read.parquet(f"{sf001}/{name}.parquet").write.csv(f"{scratch_dir}/{name}.csv", header=True, quote='"', escape='"')
+    job = ClaimsJob(spark, scratch_dir, reader=read_csv_table)
+    counts = {r.table_name: r.row_count for r in job.landing.collect()}
+    assert counts == {name: spark.read.parquet(f"{sf001}/{name}.parquet").count() for name in CLAIMS_SOURCES}
+    figures = lambda j: j.clean_claims.agg(F.sum("reimbursement_amount"), F.sum("chronic_condition_count"), F.count("claim_start_date")).first()
+    assert figures(job) == figures(ClaimsJob(spark, sf001))
+
+
+def test_csv_header_names_the_columns(spark, scratch_dir):
+    for name, columns in CLAIMS_SOURCES.items():
+        wanted = columns[1:] if name == "beneficiaries" else columns
+        spark.createDataFrame([["1"] * len(wanted)], wanted).write.csv(f"{scratch_dir}/{name}.csv", header=True)
+    with pytest.raises(ValueError, match="BeneID"):
+        ClaimsJob(spark, scratch_dir, reader=read_csv_table).landing
+
+
 def test_landing_counts_and_stamp(spark, sf001):
     rows = {r["table_name"]: r for r in claims.claims_raw_landing(spark, sf001).collect()}
     assert set(rows) == set(CLAIMS_SOURCES)
