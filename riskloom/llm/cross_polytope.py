@@ -3,6 +3,9 @@
 A pseudo-random rotation (three rounds of sign flips and fast Hadamard transforms) turns each unit vector; its
 bucket is the signed axis it then lies closest to. Several rotations give several tables. A query looks into the
 buckets of its closest axes in every table, and what it finds there is ranked by the exact inner product.
+
+Buckets go by direction only. A vector much longer than most can have a large inner product at a wide angle, where
+no bucket leads to it, so the longest eighth of a table with uneven norms is compared with every query.
 """
 
 from __future__ import annotations
@@ -19,12 +22,19 @@ from riskloom.llm.stages import written
 from riskloom.sources.tables import read_table
 
 
+EVERY = -1
+
+
 @dataclass(frozen=True)
 class HashTables:
-    """``tables`` rotations; a query opens ``probes`` of the 2 x dimension buckets in each."""
+    """``tables`` rotations; a query opens ``probes`` of the 2 x dimension buckets in each.
+
+    Vectors longer than the share ``hashed`` of all are compared with every query.
+    """
 
     tables: int = 8
     probes: int = 16
+    hashed: float = 0.875
     block_rows: int = 4096
     seed: int = 11
 
@@ -51,34 +61,31 @@ def closest_axes(vectors: np.ndarray, table: int, count: int, seed: int) -> np.n
     return np.argsort(-both, axis=1, kind="stable")[:, :count]
 
 
-def hashed(vectors: DataFrame, longest: float, probes: int, settings: HashTables) -> DataFrame:
-    """Rows of ``id`` and ``vector`` once for each bucket: ``tab``, ``bucket``.
-
-    ``longest`` is the greatest norm where norms differ, else 0. Stored vectors (one probe) then get an extra
-    coordinate that puts them on one sphere, which makes the largest inner product the smallest angle.
-    """
+def hashed(vectors: DataFrame, probes: int, settings: HashTables) -> DataFrame:
+    """Rows of ``id`` and ``vector`` once for each bucket: ``tab``, ``bucket``."""
     def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for start in range(0, len(batch), settings.block_rows):
                 part = batch.iloc[start:start + settings.block_rows]
                 x = np.stack(part["vector"].to_numpy()).astype(np.float64)
                 norm = np.sqrt((x * x).sum(axis=1, keepdims=True))
-                if longest:
-                    rest = np.sqrt(np.maximum(longest**2 - norm**2, 0)) if probes == 1 else np.zeros_like(norm)
-                    x = np.hstack([x, rest])
-                    norm = np.full_like(norm, longest) if probes == 1 else norm
                 axes = [closest_axes(x / norm, t, probes, settings.seed) for t in range(settings.tables)]
                 yield part.assign(axes=list(np.stack(axes, axis=1).reshape(len(part), -1)))
 
-    coded = vectors.mapInPandas(assign, "id long, vector array<double>, axes array<int>")
+    coded = vectors.select("id", "vector").mapInPandas(assign, "id long, vector array<double>, axes array<int>")
     width = F.size("axes") / settings.tables
     return coded.select("id", "vector", F.posexplode("axes").alias("at", "bucket"), width.alias("width")).select(
         "id", "vector", F.floor(F.col("at") / F.col("width")).cast("int").alias("tab"), "bucket")
 
 
+def unhashed(vectors: DataFrame) -> DataFrame:
+    """Rows of ``id`` and ``vector`` in the one bucket that every query opens."""
+    return vectors.select("id", "vector", F.lit(EVERY).alias("tab"), F.lit(0).alias("bucket"))
+
+
 def best_in_block(k: int, rows: int):
     """The ``k`` best stored vectors of one bucket block for each query that looks into it."""
-    def rank(queries: pd.DataFrame, stored: pd.DataFrame) -> pd.DataFrame:
+    def rank(key: tuple, queries: pd.DataFrame, stored: pd.DataFrame) -> pd.DataFrame:
         found: list[pd.DataFrame] = []
         if len(queries) and len(stored):
             ids, matrix = stored["id"].to_numpy(), np.stack(stored["vector"].to_numpy())
@@ -96,28 +103,33 @@ def best_in_block(k: int, rows: int):
                 place = np.arange(len(q)) - np.searchsorted(q, q)
                 top = place < k
                 found.append(pd.DataFrame({"query_id": own["id"].to_numpy()[q[top]], "vec_id": ids[s[top]], "score": score[top]}))
-        return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+        best = pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+        return best.assign(near=key[0] != EVERY)
 
     return rank
 
 
-def search(stored: DataFrame, queries: DataFrame, longest: float, k: int, probes: int, settings: HashTables) -> DataFrame:
-    """The ``k`` nearest of what each query finds, with ``rank``. Full buckets are searched in blocks by many tasks."""
-    base = hashed(stored, longest, 1, settings)
+def search(stored: DataFrame, queries: DataFrame, k: int, probes: int, settings: HashTables) -> DataFrame:
+    """The ``k`` nearest of what each query finds, with ``rank``. Full buckets are searched in blocks by many tasks.
+
+    ``near`` counts what the query's own buckets gave, up to ``k`` or more.
+    """
+    base = hashed(stored.where("not long"), 1, settings).unionByName(unhashed(stored.where("long")))
     blocks = written(
         base.groupBy("tab", "bucket").agg(F.ceil(F.count("*") / settings.block_rows).cast("int").alias("blocks")), "ann-buckets")
     filed = base.join(F.broadcast(blocks), ["tab", "bucket"])  # tables x 2 x dimension rows at most
     filed = filed.select("id", "vector", "tab", "bucket", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int").alias("block"))
-    asked = hashed(queries, longest, probes, settings).join(F.broadcast(blocks), ["tab", "bucket"])
+    asked = hashed(queries, probes, settings).unionByName(unhashed(queries)).join(F.broadcast(blocks), ["tab", "bucket"])
     asked = asked.select("id", "vector", "tab", "bucket", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
     key = ["tab", "bucket", "block"]
     found = asked.groupBy(*key).cogroup(filed.groupBy(*key)).applyInPandas(
-        best_in_block(k, settings.block_rows), "query_id long, vec_id long, score double")
+        best_in_block(k, settings.block_rows), "query_id long, vec_id long, score double, near boolean")
     nearest = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
-        found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+        found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"), F.max("near").alias("near"))
+        .withColumn("near", F.count_if("near").over(Window.partitionBy("query_id")))
         .withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k)
-        .select("query_id", "rank", "vec_id", "score")
+        .select("query_id", "rank", "vec_id", "score", "near")
     )
 
 
@@ -129,27 +141,26 @@ def nearest_neighbours(
 
     ``is_query`` is a condition on ``id``. Every usable row is indexed; a query isn't its own neighbour, and equal
     scores go to the smaller id. Rows without an id, and vectors that are null, zero, of another length than the
-    longest, or hold null or non-finite numbers take no part. Queries that find fewer than ``k`` rows look into
-    all buckets, so small tables are searched whole.
+    longest, or hold null or non-finite numbers take no part. Queries that find fewer than ``k`` rows in their
+    buckets look into all, so small tables are searched whole.
     """
     usable = vectors.select(F.col(vec_id).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector")).where(
         F.col("id").isNotNull() & F.forall("vector", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
         & F.exists("vector", lambda v: v != 0))
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, v: total + v * v))
-    shape = usable.agg(F.max(F.size("vector")).alias("width"), F.min(norm).alias("short"), F.max(norm).alias("long")).first()
+    shape = usable.agg(F.max(F.size("vector")).alias("width"), F.percentile_approx(norm, settings.hashed).alias("norm")).first()
     if shape.width is None:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    usable = usable.where(F.size("vector") == shape.width)
-    longest = shape.long if shape.long > shape.short * 1.001 else 0.0
+    usable = usable.where(F.size("vector") == shape.width).withColumn("long", norm > shape.norm * 1.001)
     queries = usable.where(is_query)
-    found = written(search(usable, queries, longest, k, settings.probes, settings), "ann-found")
-    complete = found.where(F.col("rank") == k).select(F.col("query_id").alias("id"))
+    found = written(search(usable, queries, k, settings.probes, settings), "ann-found")
+    complete = found.where((F.col("rank") == k) & (F.col("near") >= k)).select(F.col("query_id").alias("id"))
     short = written(queries.join(complete, "id", "left_anti"), "ann-short")
     if short.isEmpty():
-        return found
+        return found.drop("near")
     every = 4 * (shape.width + 1)
-    rest = search(usable, short, longest, k, every, settings)
-    return found.join(short.select(F.col("id").alias("query_id")), "query_id", "left_anti").unionByName(rest)
+    rest = search(usable, short, k, every, settings)
+    return found.join(short.select(F.col("id").alias("query_id")), "query_id", "left_anti").unionByName(rest).drop("near")
 
 
 def embedding_neighbours(spark: SparkSession, source_dir: str) -> DataFrame:

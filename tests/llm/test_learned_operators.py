@@ -30,6 +30,26 @@ def test_neighbours_found_against_all_pairs(spark, large):
     assert hits / (20 * len(queries)) >= 0.9
 
 
+@pytest.mark.parametrize("uneven", ["one long vector", "log-normal norms"])
+def test_neighbours_found_where_norms_differ(spark, large, uneven):
+    rows = spark.read.parquet(f"{large}/embeddings.parquet").toPandas()
+    rows = rows[[v is not None and None not in list(v) and np.isfinite(np.asarray(v, float)).all() and np.any(v) for v in rows["embedding"]]]
+    x, ids = np.stack(rows["embedding"]).astype(float), rows["vec_id"].to_numpy()
+    # The lengths are made up for this test.
+    lengths = np.where(np.arange(len(x)) == 7, 3.0, 1.0) if uneven == "one long vector" else np.exp(np.random.default_rng(0).normal(0, 0.3, len(x)))
+    x *= lengths[:, None]
+    table = spark.createDataFrame(list(zip(ids.tolist(), x.tolist())), "vec_id long, embedding array<double>")
+    found = nearest_neighbours(table, "id % 20 = 0").toPandas().groupby("query_id")["vec_id"].apply(set)
+    queries = np.flatnonzero(ids % 20 == 0)
+    hits = 0
+    for q in queries:
+        score = x @ x[q]
+        score[q] = -np.inf
+        hits += len(found[ids[q]] & set(ids[np.lexsort((ids, -score))[:20]]))
+    share = hits / (20 * len(queries))
+    assert share >= 0.9, share
+
+
 def test_small_tables_are_searched_whole(spark):
     rows = [(0, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [1.0, 0.0]), (3, [0.0, 2.0]), (4, [0.0, 0.0]), (5, None), (6, [float("nan"), 1.0]), (7, [None, 1.0]), (None, [1.0, 1.0])]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
