@@ -61,26 +61,26 @@ def closest_axes(vectors: np.ndarray, table: int, count: int, seed: int) -> np.n
     return np.argsort(-both, axis=1, kind="stable")[:, :count]
 
 
-def hashed(vectors: DataFrame, probes: int, settings: HashTables) -> DataFrame:
-    """Rows of ``id`` and ``vector`` once for each bucket: ``tab``, ``bucket``."""
+def hashed(vectors: DataFrame, probes: int | None, settings: HashTables) -> DataFrame:
+    """Rows of ``id``, ``vector`` and its ``size`` once for each bucket: ``tab``, ``bucket``. Without ``probes``, all buckets."""
     def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for start in range(0, len(batch), settings.block_rows):
-                part = batch.iloc[start:start + settings.block_rows]
+            alike = [rows for _, rows in batch.groupby("size")]
+            for part in (rows.iloc[i:i + settings.block_rows] for rows in alike for i in range(0, len(rows), settings.block_rows)):
                 x = np.stack(part["vector"].to_numpy()).astype(np.float64)
                 norm = np.sqrt((x * x).sum(axis=1, keepdims=True))
                 axes = [closest_axes(x / norm, t, probes, settings.seed) for t in range(settings.tables)]
                 yield part.assign(axes=list(np.stack(axes, axis=1).reshape(len(part), -1)))
 
-    coded = vectors.select("id", "vector").mapInPandas(assign, "id long, vector array<double>, axes array<int>")
+    coded = vectors.select("id", "vector", "size").mapInPandas(assign, "id long, vector array<double>, size int, axes array<int>")
     width = F.size("axes") / settings.tables
-    return coded.select("id", "vector", F.posexplode("axes").alias("at", "bucket"), width.alias("width")).select(
-        "id", "vector", F.floor(F.col("at") / F.col("width")).cast("int").alias("tab"), "bucket")
+    return coded.select("id", "vector", "size", F.posexplode("axes").alias("at", "bucket"), width.alias("width")).select(
+        "id", "vector", "size", F.floor(F.col("at") / F.col("width")).cast("int").alias("tab"), "bucket")
 
 
 def unhashed(vectors: DataFrame) -> DataFrame:
-    """Rows of ``id`` and ``vector`` in the one bucket that every query opens."""
-    return vectors.select("id", "vector", F.lit(EVERY).alias("tab"), F.lit(0).alias("bucket"))
+    """Rows of ``id``, ``vector`` and ``size`` in the one bucket that every query opens."""
+    return vectors.select("id", "vector", "size", F.lit(EVERY).alias("tab"), F.lit(0).alias("bucket"))
 
 
 def best_in_block(k: int, rows: int):
@@ -109,19 +109,19 @@ def best_in_block(k: int, rows: int):
     return rank
 
 
-def search(stored: DataFrame, queries: DataFrame, k: int, probes: int, settings: HashTables) -> DataFrame:
+def search(stored: DataFrame, queries: DataFrame, k: int, probes: int | None, settings: HashTables) -> DataFrame:
     """The ``k`` nearest of what each query finds, with ``rank``. Full buckets are searched in blocks by many tasks.
 
     ``near`` counts what the query's own buckets gave, up to ``k`` or more.
     """
     base = hashed(stored.where("not long"), 1, settings).unionByName(unhashed(stored.where("long")))
     blocks = written(
-        base.groupBy("tab", "bucket").agg(F.ceil(F.count("*") / settings.block_rows).cast("int").alias("blocks")), "ann-buckets")
-    filed = base.join(F.broadcast(blocks), ["tab", "bucket"])  # tables x 2 x dimension rows at most
-    filed = filed.select("id", "vector", "tab", "bucket", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int").alias("block"))
-    asked = hashed(queries, probes, settings).unionByName(unhashed(queries)).join(F.broadcast(blocks), ["tab", "bucket"])
-    asked = asked.select("id", "vector", "tab", "bucket", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
-    key = ["tab", "bucket", "block"]
+        base.groupBy("tab", "bucket", "size").agg(F.ceil(F.count("*") / settings.block_rows).cast("int").alias("blocks")), "ann-buckets")
+    filed = base.join(F.broadcast(blocks), ["tab", "bucket", "size"])  # tables x 2 x dimension rows for each size at most
+    filed = filed.select("id", "vector", "tab", "bucket", "size", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int").alias("block"))
+    asked = hashed(queries, probes, settings).unionByName(unhashed(queries)).join(F.broadcast(blocks), ["tab", "bucket", "size"])
+    asked = asked.select("id", "vector", "tab", "bucket", "size", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+    key = ["tab", "bucket", "size", "block"]
     found = asked.groupBy(*key).cogroup(filed.groupBy(*key)).applyInPandas(
         best_in_block(k, settings.block_rows), "query_id long, vec_id long, score double, near boolean")
     nearest = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
@@ -140,26 +140,24 @@ def nearest_neighbours(
     """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` (inner product): up to ``k`` rows for each query.
 
     ``is_query`` is a condition on ``id``. Every usable row is indexed; a query isn't its own neighbour, and equal
-    scores go to the smaller id. Rows without an id, and vectors that are null, zero, of another length than the
-    longest, or hold null or non-finite numbers take no part. Queries that find fewer than ``k`` rows in their
+    scores go to the smaller id. Rows without an id, and vectors that are null, zero, or hold null or non-finite numbers
+    take no part. Vectors with different numbers of components aren't compared. Queries that find fewer than ``k`` rows in their
     buckets look into all, so small tables are searched whole.
     """
     usable = vectors.select(F.col(vec_id).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector")).where(
         F.col("id").isNotNull() & F.forall("vector", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
         & F.exists("vector", lambda v: v != 0))
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, v: total + v * v))
-    shape = usable.agg(F.max(F.size("vector")).alias("width"), F.percentile_approx(norm, settings.hashed).alias("norm")).first()
-    if shape.width is None:
-        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    usable = usable.where(F.size("vector") == shape.width).withColumn("long", norm > shape.norm * 1.001)
+    usable = usable.select("id", "vector", F.size("vector").alias("size"), norm.alias("norm"))
+    limits = written(usable.groupBy("size").agg(F.percentile_approx("norm", settings.hashed).alias("limit")), "ann-norms")
+    usable = usable.join(F.broadcast(limits), "size").withColumn("long", F.col("norm") > F.col("limit") * 1.001)
     queries = usable.where(is_query)
     found = written(search(usable, queries, k, settings.probes, settings), "ann-found")
     complete = found.where((F.col("rank") == k) & (F.col("near") >= k)).select(F.col("query_id").alias("id"))
     short = written(queries.join(complete, "id", "left_anti"), "ann-short")
     if short.isEmpty():
         return found.drop("near")
-    every = 4 * (shape.width + 1)
-    rest = search(usable, short, k, every, settings)
+    rest = search(usable, short, k, None, settings)
     return found.join(short.select(F.col("id").alias("query_id")), "query_id", "left_anti").unionByName(rest).drop("near")
 
 

@@ -58,6 +58,13 @@ def test_small_tables_are_searched_whole(spark):
     assert nearest_neighbours(table.limit(0), "id = 0").count() == 0
 
 
+def test_vectors_of_each_size_are_searched(spark):
+    # The overlong vectors are made up for this test.
+    rows = [(0, [1.0, 0.0]), (1, [1.0, 1.0]), (2, [0.0, 2.0]), (3, [1.0, 0.0, 5.0]), (4, [2.0, 0.0, 0.0])]
+    found = nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), "id in (0, 3)")
+    assert [(r.query_id, r.vec_id, r.score) for r in found.orderBy("query_id", "rank").collect()] == [(0, 1, 1.0), (0, 2, 0.0), (3, 4, 2.0)]
+
+
 def test_toxic_documents_held_out_of_training(spark, large):
     labels = spark.read.parquet(f"{large}/labels.parquet").select("doc_id", "toxic").where("toxic is not null")
     known = document_toxicity(spark, large).where("held_out").join(labels, "doc_id").groupBy("toxic").agg(F.avg("predicted").alias("p")).collect()
