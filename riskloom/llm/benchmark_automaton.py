@@ -204,8 +204,8 @@ def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
 WORD = re.compile(rb"[^\x00-\x2f\x3a-\x40\x5b-\x60\x7b-\x7f]+")
 
 
-def without_matches(docs: DataFrame, items: DataFrame, max_share: float = 0.5, min_words: int = WINDOW) -> DataFrame:
-    """Documents with runs of at least ``min_words`` benchmark words cut out of ``text``.
+def without_matches(docs: DataFrame, items: DataFrame, max_share: float = 0.5) -> DataFrame:
+    """Documents with every run of words that ``item_matches`` finds cut out of ``text``, short items included.
 
     A document whose cut runs hold more than ``max_share`` of its words is left out. All columns of ``docs`` are
     kept, and ``n_chars``, where there is one, is the length of the text returned. Other texts stay as they are.
@@ -214,8 +214,7 @@ def without_matches(docs: DataFrame, items: DataFrame, max_share: float = 0.5, m
         texts, spans = batch.column("text").to_pylist(), batch.column("spans").to_pylist()
         keep = []
         for i, runs in enumerate(spans):
-            inside = sorted({w for s in runs or [] if s["last"] - s["first"] + 1 >= min(min_words, s["last"] + 1)
-                             for w in range(s["first"], s["last"] + 1)})
+            inside = sorted({w for s in runs or [] for w in range(s["first"], s["last"] + 1)})
             if inside:
                 body = texts[i].encode()
                 borders = [m.span() for m in WORD.finditer(body)]

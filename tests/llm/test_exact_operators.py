@@ -155,6 +155,13 @@ def test_documents_without_benchmark_passages(spark):
     assert "q5" not in kept[1] and kept[1].startswith("before this") and "after it" in kept[1]
 
 
+def test_short_benchmark_items_are_cut_wherever_they_stand(spark):
+    rows = [(1, "the quiz asks Who wrote Hamlet? and then goes on with other things", "s", "x"), (2, "who wrote hamlet is asked here among many other words", "s", "x")]
+    out = without_matches(spark.createDataFrame(rows, DOCS), spark.createDataFrame([("i", "Who wrote Hamlet?")], "item_id string, text string"))
+    assert {r.doc_id: r.text for r in out.collect()} == {
+        1: "the quiz asks ? and then goes on with other things", 2: " is asked here among many other words"}
+
+
 def plain_verdict(url):
     if url is None or "://" not in url:
         return "", "", None, "allow"
