@@ -6,12 +6,13 @@ speaker says is marked for training. Everything runs on DataFrame functions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.sources.tables import read_table
 
 PART_TURNS = 256
+CONTEXT_TURNS = 16
 END = "<|end|>\n"
 
 
@@ -23,29 +24,60 @@ def _header(turn: Column, speaker: Column) -> Column:
     )
 
 
-def rotate_perspectives(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
+def _long_dialogues(said: DataFrame) -> DataFrame:
+    """``long_id`` and ``everyone``, the speakers, of each dialogue that has several parts."""
+    several = (F.min("part") < F.max("part")) | F.count("part").between(1, F.count("*") - 1)
+    return said.groupBy(F.col("conv_id").alias("long_id")).agg(
+        several.alias("several"), F.array_sort(F.array_remove(F.collect_set("said.role"), "system")).alias("everyone"),
+    ).where("several").drop("several")
+
+
+def _context(said: DataFrame, context_turns: int) -> DataFrame:
+    """What each part needs from earlier ones: all their system turns, and the last ``context_turns`` others."""
+    last = lambda turns: F.slice(turns, F.greatest(F.size(turns) - context_turns + 1, F.lit(1)), F.lit(context_turns))
+    parts = said.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list("said")).alias("turns")).select(
+        "conv_id", "part", F.filter("turns", lambda t: t["role"] == "system").alias("scene"),
+        last(F.filter("turns", lambda t: t["role"] != "system")).alias("ending"))
+    order = Window.partitionBy("conv_id").orderBy(F.col("part").asc_nulls_last())
+    scene = F.flatten(F.collect_list("scene").over(order.rowsBetween(Window.unboundedPreceding, -1)))
+    endings = F.flatten(F.collect_list("ending").over(order.rowsBetween(-context_turns, -1)))
+    return parts.select("conv_id", "part", scene.alias("scene"), endings.alias("endings")).select(
+        "conv_id", "part", F.explode(F.concat("scene", last(F.col("endings")))).alias("said"))
+
+
+def rotate_perspectives(turns: DataFrame, part_turns: int = PART_TURNS, context_turns: int = CONTEXT_TURNS) -> DataFrame:
     """One row per dialogue part and speaker: ``conv_id``, ``part``, ``speaker``, ``text``, ``mask``.
 
     Needs ``conv_id``, ``turn``, ``role`` and ``text``. ``mask`` lists the character spans (``start``, ``length``)
     of ``text`` to learn from: the speaker's words with the end mark. Turns stand by ``turn``, then role, then text;
     repeated rows are said twice. A null role is the speaker ``unknown``, a null text is empty, a null turn comes
-    in a part of its own at the end. ``system`` turns set the scene and are nobody's perspective. A dialogue longer
-    than ``part_turns`` turn numbers is rendered in parts, each for those who speak in it, so no dialogue has to
-    fit into one task.
+    in a part of its own at the end. ``system`` turns set the scene and are nobody's perspective.
+
+    A dialogue longer than ``part_turns`` turn numbers is rendered in parts, so no dialogue has to fit into one task.
+    Every speaker of the dialogue gets every part. Later parts begin with the system turns so far and the last
+    ``context_turns`` other turns, which are not in ``mask`` again.
     """
     said = turns.select(
         "conv_id",
         F.floor(F.col("turn") / part_turns).cast("long").alias("part"),
         F.struct("turn", F.coalesce("role", F.lit("unknown")).alias("role"), F.coalesce("text", F.lit("")).alias("text")).alias("said"),
     )
-    parts = said.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list("said")).alias("turns"))
+    long = F.broadcast(_long_dialogues(said))
+    same = F.col("conv_id").eqNullSafe(F.col("long_id"))
+    context = _context(said.join(long, same, "left_semi"), context_turns)
+    turn = lambda new: F.struct(F.lit(new).alias("new"), "said.turn", "said.role", "said.text").alias("said")
+    parts = (
+        said.select("conv_id", "part", turn(True)).unionByName(context.select("conv_id", "part", turn(False)))
+        .groupBy("conv_id", "part").agg(F.sort_array(F.collect_list("said")).alias("turns"))
+        .join(long, same, "left")
+    )
     speakers = F.array_sort(F.array_remove(F.array_distinct(F.transform("turns", lambda t: t["role"])), "system"))
-    seen = parts.withColumn("speaker", F.explode(speakers))
+    seen = parts.withColumn("speaker", F.explode(F.coalesce("everyone", speakers)))
     speaker = F.col("speaker")
     rendered = seen.select(
         "conv_id", "part", "speaker",
         F.transform("turns", lambda t: F.struct(
-            _header(t, speaker).alias("head"), F.concat(t["text"], F.lit(END)).alias("body"), (t["role"] == speaker).alias("own"))).alias("pieces"),
+            _header(t, speaker).alias("head"), F.concat(t["text"], F.lit(END)).alias("body"), (t["new"] & (t["role"] == speaker)).alias("own"))).alias("pieces"),
     )
     size = lambda p: F.length(p["head"]) + F.length(p["body"])
     start = lambda i: F.aggregate(F.slice("pieces", F.lit(1), i), F.lit(0), lambda total, p: total + size(p))

@@ -212,6 +212,21 @@ def test_every_speaker_gets_a_view_of_the_dialogue(spark):
     assert view.text.startswith("<|system|>\nbe kind")
 
 
+def test_every_part_of_a_long_dialogue_has_its_context(spark):
+    # The dialogue is made up for this test: ann leaves after turn 200, eve comes at turn 300.
+    who = lambda i: "system" if i == 0 else "bob" if i % 2 else "ann" if i <= 200 else "eve" if i >= 300 else "bob"
+    turns = [("c", i, who(i), f"words {i}.") for i in range(600)] + [("short", 0, "ann", "hi")]
+    views = rotate_perspectives(spark.createDataFrame(turns, "conv_id string, turn int, role string, text string")).collect()
+    long = sorted((r for r in views if r.conv_id == "c"), key=lambda r: r.part)
+    assert [(r.part, r.speaker) for r in views if r.conv_id == "short"] == [(0, "ann")]
+    assert sorted((r.part, r.speaker) for r in long) == [(p, s) for p in range(3) for s in ("ann", "bob", "eve")]
+    assert all(r.text.startswith(f"<|system|>\nwords 0.{END}") and r.text.count("<|system|>") == 1 for r in long)
+    assert all(f"words {256 * r.part - 1}.{END}" in r.text for r in long if r.part)
+    for speaker in ("ann", "bob", "eve"):
+        learned = [r.text[m.start:m.start + m.length] for r in long if r.speaker == speaker for m in r["mask"]]
+        assert learned == [f"words {i}.{END}" for i in range(600) if who(i) == speaker]
+
+
 def test_operators_take_empty_tables(spark):
     docs = spark.createDataFrame([], DOCS)
     assert without_repeats(docs).count() == near_duplicates(docs).count() == mix_plan(docs).count() == mixed_texts(docs).count() == 0
