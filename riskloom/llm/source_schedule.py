@@ -123,22 +123,23 @@ def mix_plan(
 ) -> DataFrame:
     """One row per document with the pieces of it that the mix takes.
 
-    Needs ``doc_id``, ``text`` and ``source``; other columns are ignored. Returns ``doc_id``, ``size`` (words),
+    Needs ``doc_id``, ``text`` and ``source``; other columns are ignored. Returns ``doc_id``, ``text_hash``, ``size`` (words),
     ``source_size``, ``target`` (words wanted from its source), ``taken`` (words taken, repeats counted) and
     ``pieces``: slot of the mix, first word and number of words, in the order of the mix. Documents without words,
     with a null text or from a null source are rows like any other; repeated rows are taken separately. The order
-    of a source depends on ``doc_id`` and ``seed`` only, so reruns agree.
+    of a source depends on ``seed`` and ``doc_id`` only, or the text where there is no id, so reruns agree.
     """
+    order = F.when(F.col("doc_id").isNull(), F.xxhash64(F.lit(seed), "text")).otherwise(F.xxhash64(F.lit(seed), "doc_id"))
     sized = written(
-        docs.select("doc_id", "source", word_count("text").alias("size"), F.xxhash64(F.lit(seed), "doc_id").alias("order")),
+        docs.select("doc_id", "source", F.xxhash64("text").alias("text_hash"), word_count("text").alias("size"), order.alias("order")),
         "mix-sizes",
     )
     targets = written(source_targets(sized, weights, share, most), "mix-targets")
     bins = max(1, sized.count() // BIN_DOCUMENTS)
     placed = running(
         sized.join(F.broadcast(targets) if targets.count() <= STRETCH else targets, sized.source.eqNullSafe(targets.source))
-        .select("doc_id", "n", "size", "order", "source_size", "target", F.pmod(F.shiftright("order", 20), F.lit(bins)).alias("bin")),
-        "n", "bin", ["order", "doc_id", "size"], F.col("size"),
+        .select("doc_id", "text_hash", "n", "size", "order", "source_size", "target", F.pmod(F.shiftright("order", 20), F.lit(bins)).alias("bin")),
+        "n", "bin", ["order", "doc_id", "size", "text_hash"], F.col("size"),
     )
     slots = schedule(targets, block_words).withColumnsRenamed({"n": "slot_n"})
     counts = slots.groupBy("slot_n").agg(F.max("turn").alias("last_turn"))
@@ -158,7 +159,7 @@ def mix_plan(
     piece = F.when((high > low) & F.col("slot").isNotNull(), F.struct("slot", (low - F.col("start")).alias("first_word"), (high - low).alias("words")))
     return (
         met.withColumn("piece", piece)
-        .groupBy("doc_id", "n", "before", "size", "source_size", "target")
+        .groupBy("doc_id", "text_hash", "n", "before", "size", "source_size", "target")
         .agg(F.coalesce(F.sum("piece.words"), F.lit(0)).cast("long").alias("taken"), F.sort_array(F.collect_list("piece")).alias("pieces"))
         .drop("n", "before")
     )
@@ -173,11 +174,13 @@ def mixed_texts(docs: DataFrame, **settings: object) -> DataFrame:
     """The mix itself: ``slot``, ``doc_id``, ``source``, ``first_word``, ``words`` and the ``text`` of every piece taken.
 
     Ordered by ``slot`` and then ``doc_id`` the pieces are the training order. ``settings`` are those of ``mix_plan``.
-    Text between two pieces stays with the earlier one, so the pieces of one pass add up to the whole text. Rows that
-    repeat a ``doc_id`` are each cut like one of them.
+    Text between two pieces stays with the earlier one, so the pieces of one pass add up to the whole text. Rows with
+    the same ``doc_id`` and text are each cut like one of them.
     """
-    pieces = mix_plan(docs, **settings).where(F.size("pieces") > 0).groupBy("doc_id").agg(F.first("pieces").alias("pieces"))
-    chosen = docs.select("doc_id", "source", "text").join(pieces.withColumnRenamed("doc_id", "taken_id"), F.col("doc_id").eqNullSafe(F.col("taken_id")))
+    pieces = mix_plan(docs, **settings).where(F.size("pieces") > 0).groupBy(
+        F.col("doc_id").alias("taken_id"), F.col("text_hash").alias("taken_hash")).agg(F.first("pieces").alias("pieces"))
+    chosen = docs.select("doc_id", "source", "text").join(
+        pieces, F.col("doc_id").eqNullSafe(F.col("taken_id")) & (F.xxhash64("text") == F.col("taken_hash")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -201,6 +201,16 @@ def test_mix_meets_its_targets_and_returns_whole_texts(spark, corpus):
     assert sum(count(p.text) for p in pieces) == sum(r.taken for r in plan) == sum(p.words for p in pieces)
 
 
+def test_mix_cuts_documents_that_share_an_id_by_their_own_words(spark):
+    count = lambda t: len(re.findall(r"[^\x20\x09-\x0D]+", t))
+    # The texts without an id, and those with the same id, are made up for this test.
+    rows = [(None if i % 2 else 4, " ".join(f"t{i}x{j}" for j in range(5 + 13 * i)), "s", "x") for i in range(12)]
+    docs = spark.createDataFrame(rows, DOCS)
+    pieces = mixed_texts(docs, share=1.0, block_words=50).collect()
+    assert all(count(p.text) == p.words for p in pieces)
+    assert sorted(w for p in pieces for w in p.text.split()) == sorted(w for _, t, *_ in rows for w in t.split())
+
+
 def test_every_speaker_gets_a_view_of_the_dialogue(spark):
     # The dialogue is made up for this test.
     turns = [("c", 1, "ann", "hi", 0), ("c", 2, "bob", None, 0), ("c", 0, "system", "be kind", 0), ("c", 3, None, "é?", 0), ("c", 4, "ann", "bye", 0)]
