@@ -36,7 +36,7 @@ class RunSettings:
 
 def gram_codes(words: np.ndarray, width: int) -> np.ndarray:
     """A code for the ``width`` words that begin at each place, made of codes for ever longer grams."""
-    join = lambda a, b: mixed(a) * np.uint64(0x9E3779B97F4A7C15) + b
+    join = lambda a, b: (a ^ (a >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + b
     codes, held = words, 1
     while 2 * held <= width:
         codes, held = join(codes[:-held], codes[held:]), 2 * held
@@ -143,8 +143,8 @@ def joined_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, borders
     last = np.searchsorted(borders, starts, side="right")
     more = np.append(last[1:] == last[:-1], False) if len(starts) else np.empty(0, bool)
     change = np.zeros(len(data) + 2, np.int8)
-    np.add.at(change, starts, 1)
-    np.add.at(change, ends + more, -1)
+    change[starts] += 1
+    change[ends + more] -= 1
     kept = np.cumsum(change[:len(data)], dtype=np.int8).astype(bool)
     text = data.copy()
     text[ends[more]] = 32
