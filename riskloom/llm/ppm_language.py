@@ -1,26 +1,29 @@
 """Language identification by prediction by partial matching.
 
-Each language has a tree of byte contexts with counts. A byte costs what its longest known context says; where the
-context has never been followed by that byte, an escape is paid and the next shorter context is asked. The counts
-are frozen after training, so the cost of a byte depends on the last bytes only and is looked up in one table. The
-language that gives a text the shortest code wins.
+Each language has a tree of byte contexts with counts, up to ``DEPTH`` bytes deep. A byte costs what its longest known
+context says; where the context has never been followed by that byte, an escape is paid and the next shorter context
+is asked. The counts are frozen after training, so the cost of a byte depends on its context only and is looked up. The
+language that gives a text the shortest code wins. Every text is read as if it came after blanks, whatever stands next
+to it in the table.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskloom.llm.bytetext import blocks, text_buffer
+from riskloom.llm.bytetext import blocks
+from riskloom.llm.stages import written
 from riskloom.sources.tables import read_table
 
-COUNTED_BYTES = 1 << 24
+DEPTH = 4
+ENTRIES = 1 << 19
+COUNTED_BYTES = 1 << 22
 UNKNOWN = "und"
 # Lower-cases A-Z; digits, signs and white space are all one blank.
 FOLDED = np.array([c + 32 if 65 <= c <= 90 else c if c >= 128 or 97 <= c <= 122 else 32 for c in range(256)], np.uint8)
@@ -36,95 +39,116 @@ def folded(data: np.ndarray) -> np.ndarray:
     return out
 
 
-@dataclass(frozen=True)
-class ContextModel:
-    """Bits that each language pays for a byte after two others; bytes never seen in training share code 0."""
+def byte_grams(data: np.ndarray, borders: np.ndarray) -> np.ndarray:
+    """Each byte with the ``DEPTH`` bytes before it as one number, the byte itself lowest; before a text stand blanks."""
+    sizes = np.diff(borders)
+    at = np.arange(len(data)) + np.repeat(DEPTH * np.arange(1, len(sizes) + 1), sizes)
+    padded = np.full(len(data) + DEPTH * len(sizes), 32, np.int64)
+    padded[at] = folded(data)
+    grams = padded.copy()
+    for back in range(1, DEPTH + 1):
+        grams[back:] |= padded[:-back] << 8 * back
+    return grams[at]
 
-    languages: list[str]
-    codes: np.ndarray
-    bits: np.ndarray
 
+def shortened(grams: np.ndarray, context: int) -> np.ndarray:
+    """The grams with only ``context`` bytes before the last one."""
+    return grams & ((1 << 8 * (context + 1)) - 1)
 
-def context_bits(counts: np.ndarray) -> np.ndarray:
-    """Code length of each byte code after each pair of codes, from counts of code triples."""
-    size = counts.shape[0]
-    cost = np.full(size, 8.0)
-    for table in (counts.sum(axis=(0, 1)), counts.sum(axis=0), counts):
-        total, distinct = table.sum(axis=-1, keepdims=True), (table > 0).sum(axis=-1, keepdims=True)
-        both = np.maximum(total + distinct, 1)
-        escape = np.where(total > 0, -np.log2(np.maximum(distinct, 1) / both), 0.0)
-        cost = np.where(table > 0, -np.log2(np.maximum(table, 1) / both), escape + cost)
-    return cost.astype(np.float32)
+
+def rows_of(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The place of each wanted number among sorted ``keys``, and whether it is there."""
+    if not len(keys):
+        return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return at, keys[at] == wanted
 
 
-def learn_contexts(known: DataFrame) -> ContextModel:
+class ContextModel:
+    """Bits that each language pays for a byte after its context, and for leaving a context that never had that byte."""
+
+    def __init__(self, languages: list[str]):
+        self.languages = languages
+        self.bits: list[tuple[np.ndarray, np.ndarray]] = []
+        self.escapes: list[tuple[np.ndarray, np.ndarray]] = []
+
+    def learn(self, grams: np.ndarray, language: np.ndarray, n: np.ndarray) -> None:
+        """Add the next longer contexts, from counts of grams by language."""
+        known, place = np.unique(grams, return_inverse=True)
+        counts = np.zeros((len(known), len(self.languages)))
+        np.add.at(counts, (place, language), n)
+        contexts, owner = np.unique(known >> 8, return_inverse=True)
+        total, distinct = np.zeros((2, len(contexts), len(self.languages)))
+        np.add.at(total, owner, counts)
+        np.add.at(distinct, owner, counts > 0)
+        both = np.maximum(total + distinct, 1)
+        escape = np.where(total > 0, -np.log2(np.maximum(distinct, 1) / both), 0.0)
+        shorter = self.price(shortened(known, len(self.bits) - 1), len(self.bits) - 1)
+        bits = np.where(counts > 0, -np.log2(np.maximum(counts, 1) / both[owner]), escape[owner] + shorter)
+        self.bits.append((known, bits.astype(np.float32)))
+        self.escapes.append((contexts, escape.astype(np.float32)))
+
+    def price(self, grams: np.ndarray, context: int | None = None) -> np.ndarray:
+        """Bits of each gram in each language, beginning with contexts of ``context`` bytes (the longest if None)."""
+        context = len(self.bits) - 1 if context is None else context
+        if context < 0:
+            return np.full((len(grams), len(self.languages)), 8, np.float32)
+        known, bits = self.bits[context]
+        at, found = rows_of(known, grams)
+        out = bits[at] if len(known) else np.empty((len(grams), len(self.languages)), np.float32)
+        rest = grams[~found]
+        if len(rest):
+            contexts, escapes = self.escapes[context]
+            above, met = rows_of(contexts, rest >> 8)
+            paid = self.price(shortened(rest, context - 1), context - 1)
+            paid[met] += escapes[above[met]]
+            out[~found] = paid
+        return out
+
+
+def learn_contexts(known: DataFrame, entries: int = ENTRIES) -> ContextModel:
     """A model from all rows of ``text`` and ``lang``; null texts and languages are left out.
 
-    Tasks count byte triples for each language and only the counts travel. Their number depends on alphabets and
-    languages, not on the amount of text.
+    Tasks count grams for each language and only the counts travel. ``entries`` bounds the model: of each depth, the
+    languages keep their most frequent grams, an equal number each.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[str, list[np.ndarray]] = {}
-        size = 0
-
-        def counts() -> Iterator[pa.RecordBatch]:
-            for language, texts in held.items():
-                data = np.concatenate(texts).astype(np.int32)
-                n = np.bincount(data[:-2] << 16 | data[1:-1] << 8 | data[2:]) if len(data) > 2 else np.empty(0, np.int64)
-                grams = np.flatnonzero(n)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([language] * len(grams), pa.string()), pa.array(grams), pa.array(n[grams])], names=["lang", "gram", "n"])
-            held.clear()
-
         for batch in batches:
             for language in batch.column("lang").unique().to_pylist():
-                data, _ = text_buffer(batch.filter(pc.equal(batch.column("lang"), language)).column("text"))
-                for start in range(0, len(data), COUNTED_BYTES):
-                    held.setdefault(language, []).append(folded(data[start:start + COUNTED_BYTES]))
-                    size += len(held[language][-1])
-                    if size >= COUNTED_BYTES:
-                        yield from counts()
-                        size = 0
-        yield from counts()
+                own = batch.filter(pc.equal(batch.column("lang"), language))
+                for _, data, borders in blocks([own], block_bytes=COUNTED_BYTES):
+                    grams, n = np.unique(byte_grams(data, borders), return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array([language] * len(grams), pa.string()), pa.array(grams), pa.array(n)], names=["lang", "gram", "n"])
 
     spoken = known.select("lang", "text").where("lang is not null and text is not null")
-    grams = spoken.mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas()
-    languages = sorted(grams["lang"].unique())
-    gram, n = grams["gram"].to_numpy(np.int64), grams["n"].to_numpy(np.int64)
-    triples = np.stack([gram >> 16, gram >> 8 & 255, gram & 255])
-    used = np.unique(triples)
-    codes = np.zeros(256, np.int64)
-    codes[used] = np.arange(1, len(used) + 1)
-    size = len(used) + 1
-    bits = np.empty((size**3, len(languages)), np.float32)
-    for i, language in enumerate(languages):
-        own = (grams["lang"] == language).to_numpy()
-        counts = np.zeros((size, size, size), np.int64)
-        counts[tuple(codes[triples[:, own]])] = n[own]
-        bits[:, i] = context_bits(counts).ravel()
-    return ContextModel(languages, codes, bits)
+    counted = spoken.mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    counted = written(counted, "language-grams")
+    languages = [r.lang for r in counted.select("lang").distinct().orderBy("lang").collect()]
+    short = F.expr("gram & (shiftleft(1L, 8 * (context + 1)) - 1)").alias("gram")
+    every = counted.withColumn("context", F.explode(F.sequence(F.lit(0), F.lit(DEPTH)))).groupBy("lang", "context", short).agg(F.sum("n").alias("n"))
+    frequent = Window.partitionBy("lang", "context").orderBy(F.desc("n"), "gram")
+    kept = every.withColumn("place", F.row_number().over(frequent)).where(F.col("place") <= max(1, entries // max(1, len(languages)))).toPandas()
+    model = ContextModel(languages)
+    for _, own in kept.groupby("context"):
+        model.learn(own["gram"].to_numpy(np.int64), np.searchsorted(languages, own["lang"]), own["n"].to_numpy())
+    return model
 
 
 def identify(docs: DataFrame, model: ContextModel) -> DataFrame:
     """``doc_id``, ``lang_pred`` and ``score`` (the language's share of the chances, 0 to 1) of every row.
 
     A null text and one without any letter are ``und`` with score 0, as is every text where no language was
-    learned. Only ``doc_id`` and ``text`` are read.
+    learned. Only ``doc_id`` and ``text`` are read, and each row is judged alone.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)  # its size depends on alphabet and languages only
+    shared = docs.sparkSession.sparkContext.broadcast(model)  # its size is bounded by the entries it was learned with
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
-        size = int(known.codes.max()) + 1
         for rows, data, borders in blocks(batches, block_bytes=1 << 18):
-            code = known.codes[folded(data)]
             lengths = np.zeros((rows.num_rows, max(1, len(known.languages))))
-            if known.languages and len(code) > 2:
-                at = (code[:-2] * size + code[1:-1]) * size + code[2:]
-                paid = known.bits[at]
-                inner = np.minimum(borders[:-1], len(at) - 1)
-                lengths = np.add.reduceat(paid, inner, axis=0, dtype=np.float64)
-                lengths[np.diff(borders) < 3] = 0
+            full = np.flatnonzero(np.diff(borders))
+            if known.languages and len(full):
+                lengths[full] = np.add.reduceat(known.price(byte_grams(data, borders)), borders[full], axis=0, dtype=np.float64)
             chance = np.exp2(np.maximum(lengths.min(axis=1, keepdims=True) - lengths, -1000))
             best, score = lengths.argmin(axis=1), chance.max(axis=1) / chance.sum(axis=1)
             letters = np.concatenate([[0], np.cumsum(ASCII_LETTER[data])])

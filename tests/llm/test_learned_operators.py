@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from riskloom.llm.cross_polytope import embedding_neighbours, nearest_neighbours
 from riskloom.llm.ftrl_toxicity import document_toxicity, learn_toxicity, toxicity
 from riskloom.llm.ordinal_quality import document_quality, keep_good, learn_quality, rate_quality
-from riskloom.llm.ppm_language import document_languages, identify, learn_contexts
+from riskloom.llm.ppm_language import byte_grams, document_languages, identify, learn_contexts
 
 
 @pytest.fixture(scope="module")
@@ -78,6 +78,51 @@ def test_languages_held_out_of_training(spark, large):
     assert right.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] >= 0.95
 
 
+def test_language_of_a_text_does_not_depend_on_its_neighbours(spark, large):
+    known = spark.read.parquet(f"{large}/documents.parquet").select("text", "lang")
+    model = learn_contexts(known)
+    texts = [r.text for r in known.where("text is not null").limit(40).collect()] + ["die", "a", "é", "the", "", "die", "la la", "x" * 300_000]
+    table = lambda rows: spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    judged = lambda rows: {r.doc_id: (r.lang_pred, round(r.score, 9)) for r in identify(table(rows), model).collect()}
+    rows = list(enumerate(texts))
+    together = judged(rows)
+    assert judged(rows[::-1]) == together
+    for row in rows[36:]:
+        assert judged([row]) == {row[0]: together[row[0]]}
+
+
+def plain_bits(model_texts, text, depth=4):
+    """Code length of ``text`` after counts of every context in ``model_texts``, byte by byte."""
+    counts = {}
+    fold = lambda t: b" " * depth + bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or 97 <= c <= 122 else 32 for c in t.encode())
+    for data in map(fold, model_texts):
+        for i in range(depth, len(data)):
+            for k in range(depth + 1):
+                after = counts.setdefault(data[i - k:i], {})
+                after[data[i]] = after.get(data[i], 0) + 1
+    data, bits = fold(text), 0.0
+    for i in range(depth, len(data)):
+        for k in range(depth, -2, -1):
+            after = counts.get(data[i - k:i], {}) if k >= 0 else {}
+            if k < 0:
+                bits += 8
+            elif data[i] in after:
+                bits -= np.log2(after[data[i]] / (sum(after.values()) + len(after)))
+                break
+            elif after:
+                bits -= np.log2(len(after) / (sum(after.values()) + len(after)))
+    return bits
+
+
+def test_code_lengths_match_a_plain_context_tree(spark):
+    texts = {"en": ["the cat sat on the mat", "a dog and the cat"], "de": ["die katze sass auf der matte", "der hund und die katze"]}
+    model = learn_contexts(spark.createDataFrame([(t, lang) for lang, own in texts.items() for t in own], "text string, lang string"))
+    for text in ["the katze", "zz", "d", "und the dog"]:
+        data = np.frombuffer(text.encode(), np.uint8)
+        found = model.price(byte_grams(data, np.array([0, len(data)]))).sum(axis=0)
+        assert np.allclose(found, [plain_bits(texts[lang], text) for lang in model.languages], atol=1e-3)
+
+
 def test_quality_follows_the_labels(spark, large):
     labels = spark.read.parquet(f"{large}/labels.parquet").select("doc_id", "quality").where("quality is not null")
     rated = document_quality(spark, large).join(labels, "doc_id").groupBy("quality").agg(F.avg((F.col("top_chance") >= 0.3).cast("int")).alias("kept"))
