@@ -1,6 +1,7 @@
 """The filings job: hits → events → raw (stream) → parsed / quarantine → enriched → company summary.
 
-``FilingsJob`` persists each layer in the lake once per run. The raw layer comes from the topic stream
+``FilingsJob`` persists each layer in the lake. In a lake at a lasting address every run adds only what is new, so a second
+run over the same input changes no row count. The raw layer comes from the topic stream
 (``land_raw_stream``) or, for batch reprocessing, from the same decode applied to the whole topic table.
 """
 
@@ -33,6 +34,7 @@ ENRICHED_COLUMNS = [
     "anomaly_flags", "anomaly_count", "alert_triggered", "alert_severity", "enrichment_timestamp",
 ]
 QUARANTINE_COLUMNS = ["ingestion_id", "error_timestamp", "error_type", "error_message", "raw_payload", "retry_count"]
+POSITION = ["kafka_partition", "kafka_offset"]
 RAW_COLUMNS = [*E.EVENT_FIELDS, "kafka_partition", "kafka_offset", "raw_payload", "batch_id",
                "bronze_write_timestamp", "fetch_success"]
 
@@ -99,6 +101,10 @@ class FilingsJob:
     PUBLISHED = "events/published_hits"
     EVENTS = "events/filing_events"
     TOPIC = "events/topic_messages"
+    PARSED = "silver/parsed_filings"
+    QUARANTINE = "silver/quarantine"
+    HANDLED = "silver/handled_positions"
+    ENRICHED = "gold/enriched_filings"
 
     def publish_new_hits(self) -> int:
         """One poll cycle: hits that no earlier poll has published become events and topic messages.
@@ -155,26 +161,47 @@ class FilingsJob:
             "filing_url", "raw_payload", F.md5("raw_payload").alias("payload_id"))
         return self.lake.checkpoint(T.document_profiles(landed.dropDuplicates(["filing_url", "payload_id"]), self.scorer), "document_profiles")
 
-    @cached_property
-    def profiles(self) -> DataFrame:
-        return self.profiles_of(self.raw)
+    def process(self, raw: DataFrame) -> int:
+        """Validate and parse the raw rows that no earlier run has handled; returns how many there were.
+
+        Valid rows are added to the parsed filings, the others to the quarantine. Their positions are written last. A run
+        that fails before is repeated as a whole and replaces its own rows.
+        """
+        run = self.lake.next_run(self.HANDLED)
+        if run:
+            raw = raw.join(self.lake.read(self.HANDLED), POSITION, "left_anti").select(*raw.columns)
+            if raw.isEmpty():
+                return 0
+            raw = self.lake.checkpoint(raw, "new_raw_filings")
+        self.lake.put(parse_valid(raw, self.profiles_of(raw), self.run_ts), self.PARSED, run)
+        self.lake.put(Q.quarantine_records(raw.where(~Q.is_valid()), self.run_ts), self.QUARANTINE, run)
+        self.lake.put(raw.select(*POSITION), self.HANDLED, run)
+        valid, invalid = (self.lake.read(t).where(F.col("run") == run).count() for t in (self.PARSED, self.QUARANTINE))
+        log.info("validation: %s valid, %s quarantined", valid, invalid)
+        return valid + invalid
 
     @cached_property
     def parsed(self) -> DataFrame:
-        """Valid rows, parsed; invalid ones go to the quarantine in the same step."""
-        table = self.lake.append(parse_valid(self.raw, self.profiles, self.run_ts), "silver/parsed_filings")
-        log.info("validation: %s valid, %s quarantined", table.count(), self.quarantine.count())
-        return table
+        """All valid filings parsed so far; invalid ones go to the quarantine in the same step."""
+        self.process(self.raw)
+        return self.lake.read(self.PARSED).drop("run")
 
     @cached_property
     def quarantine(self) -> DataFrame:
-        invalid = self.raw.where(~Q.is_valid())
-        return self.lake.append(Q.quarantine_records(invalid, self.run_ts), "silver/quarantine")
+        self.parsed
+        return self.lake.read(self.QUARANTINE).drop("run")
 
     # ---- enriched / summary ---------------------------------------------------------------------
     @cached_property
     def enriched(self) -> DataFrame:
-        table = self.lake.append(enrich(self.parsed, self.run_ts), "gold/enriched_filings")
+        """All filings enriched so far, after those parsed since the last enrichment."""
+        self.parsed
+        last = self.lake.next_run(self.PARSED) - 1
+        first = self.lake.next_run(self.ENRICHED)
+        if last >= first:
+            new = self.lake.read(self.PARSED).where(F.col("run") >= first)
+            self.lake.put(enrich(new, self.run_ts), self.ENRICHED, last)
+        table = self.lake.read(self.ENRICHED).drop("run") if last >= 0 else enrich(self.parsed, self.run_ts)
         tally = table.agg(
             F.count_if(F.col("alert_triggered")).alias("alerts"),
             F.count_if(F.col("alert_severity") == "critical").alias("critical"),

@@ -12,8 +12,7 @@ from pyspark.sql.types import DateType, StringType, StructField
 from riskloom.functions.columns import iso_date
 from riskloom.operators import events as E, quality as Q
 from riskloom.operators.text import published_text
-from riskloom.plans.filings import ENRICHED_COLUMNS, PARSED_COLUMNS, FilingsJob, enrich, parse_valid
-from riskloom.sinks.lake import Lake
+from riskloom.plans.filings import PARSED_COLUMNS, POSITION, FilingsJob, parse_valid
 from riskloom.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -48,23 +47,24 @@ def filings_layer_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def filing_retention_cut(spark: SparkSession, source_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
-    """Rewrite each layer without rows older than its retention; one row per layer with the counts."""
+    """Cut rows older than their layer's retention; one row per layer with the counts.
+
+    Only runs that hold expired rows are rewritten. The rows of a run are of one age, so most runs stay or go as a whole.
+    """
     job = FilingsJob(spark, source_dir)
     now = F.lit(as_of or job.ctx.run_ts).cast("timestamp")
-    plans = [
-        ("raw", "raw/filings_batch", job.raw, None),
-        ("parsed", "silver/parsed_filings", job.parsed, F.col("processed_timestamp") >= now - F.expr("INTERVAL 730 DAYS")),
-        ("enriched", "gold/enriched_filings", job.enriched, F.col("enrichment_timestamp") >= now - F.expr("INTERVAL 730 DAYS")),
-        ("quarantine", "silver/quarantine", job.quarantine, F.col("error_timestamp") >= now - F.expr("INTERVAL 90 DAYS")),
-    ]
-    rows = []
-    for layer, table, df, keep in plans:
-        before = df.count()
-        if keep is None:
-            after = before
-        else:
-            staged = job.lake.checkpoint(df.where(F.coalesce(keep, F.lit(False))), f"retention_{layer}")
-            after = job.lake.overwrite(staged, table).count()
+    raw_rows = job.raw.count()
+    job.enriched
+    rows = [("raw", raw_rows, raw_rows, 0)]
+    for layer, table, time, days in [
+        ("parsed", job.PARSED, "processed_timestamp", 730), ("enriched", job.ENRICHED, "enrichment_timestamp", 730),
+        ("quarantine", job.QUARANTINE, "error_timestamp", 90),
+    ]:
+        stored = job.lake.read(table)
+        before = stored.count()
+        keep = F.coalesce(F.col(time) >= now - F.make_dt_interval(F.lit(days)), F.lit(False))
+        job.lake.revise(stored.where(keep), table, ~keep)
+        after = job.lake.read(table).count()
         rows.append((layer, before, after, before - after))
     return spark.createDataFrame(rows, "layer string, rows_before bigint, rows_after bigint, rows_removed bigint")
 
@@ -217,26 +217,21 @@ def quarantine_retry_list(spark: SparkSession, source_dir: str, max_retries: int
     """Re-validate quarantined filings: passing rows join the parsed table, the rest count one more retry."""
     job = FilingsJob(spark, source_dir)
     limit = job.rules.max_retries if max_retries is None else max_retries
-    raw = job.raw
-    q = job.quarantine.where(F.col("retry_count") < limit).select(
-        "kafka_partition", "kafka_offset", "error_type", "error_message", F.col("retry_count").alias("_retries")
-    )
-    matched = q.join(raw, ["kafka_partition", "kafka_offset"])
-    passing = matched.where(Q.is_valid())
-    if passing.take(1):
-        job.lake.append(parse_valid(passing.drop("error_type", "error_message", "_retries"), job.profiles, job.run_ts), "silver/parsed_filings")
-    still = matched.where(~Q.is_valid()).select(
-        "ingestion_id", "error_type", "error_message", "raw_payload", (F.col("_retries") + 1).cast("int").alias("retry_count"),
-        "kafka_partition", "kafka_offset",
-    )
-    retried = job.lake.checkpoint(still, "quarantine_retry")
+    job.parsed
+    held = job.lake.checkpoint(job.lake.read(job.QUARANTINE), "quarantine_before_retry")
+    due = held.where(F.col("retry_count") < limit)
+    found = due.select(*POSITION).join(job.raw, POSITION)
+    passing = job.lake.checkpoint(found.where(Q.is_valid()), "quarantine_passing")
+    if not passing.isEmpty():
+        run = job.lake.next_run(job.HANDLED)
+        job.lake.put(parse_valid(passing, job.profiles_of(passing), job.run_ts), job.PARSED, run)
+        job.lake.put(passing.select(*POSITION), job.HANDLED, run)
     # The quarantine keeps rows that are still invalid (one more retry) and those out of retries; passing rows leave.
-    exhausted = job.quarantine.where(F.col("retry_count") >= limit)
-    kept = retried.join(job.quarantine.select("kafka_partition", "kafka_offset", "error_timestamp"),
-                        ["kafka_partition", "kafka_offset"])
-    staged = job.lake.checkpoint(kept.unionByName(exhausted), "quarantine_after_retry")
-    job.lake.overwrite(staged, "silver/quarantine")
-    return retried.select("ingestion_id", "error_type", "error_message", "raw_payload", "retry_count")
+    retries = F.when(F.col("retry_count") < limit, F.col("retry_count") + 1).otherwise(F.col("retry_count")).cast("int")
+    kept = held.join(passing.select(*POSITION), POSITION, "left_anti").withColumn("retry_count", retries)
+    job.lake.revise(kept, job.QUARANTINE, F.col("retry_count") < limit)
+    still = due.join(passing.select(*POSITION), POSITION, "left_anti")
+    return still.select("ingestion_id", "error_type", "error_message", "raw_payload", (F.col("retry_count") + 1).cast("int").alias("retry_count"))
 
 
 def wide_required_fields(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -248,47 +243,15 @@ def wide_required_fields(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-class IncrementalFilings:
-    """Validation and enrichment that only process raw rows no earlier run has handled.
-
-    The set of handled topic positions is a table of (partition, offset); each run anti-joins the raw rows
-    against it, appends the new parsed, quarantined and enriched rows, then appends their positions.
-    """
-
-    KEYS = "silver/processed_positions"
-
-    def __init__(self, spark: SparkSession, source_dir: str, lake: Lake | None = None):
-        self.job = FilingsJob(spark, source_dir, lake=lake or Lake.for_run(spark, "incremental"))
-        self.lake = self.job.lake
-
-    def run_once(self, raw: DataFrame) -> int:
-        """Process raw rows not seen before; returns how many were new.
-
-        Their positions are written last. A run that fails before is repeated as a whole and replaces its own rows.
-        """
-        run = self.lake.next_run(self.KEYS)
-        if run:
-            raw = raw.join(self.lake.read(self.KEYS), ["kafka_partition", "kafka_offset"], "left_anti").select(*raw.columns)
-        new = self.lake.checkpoint(raw, "incremental_new")
-        if not new.take(1):
-            return 0
-        parsed = self.lake.checkpoint(parse_valid(new, self.job.profiles_of(new), self.job.run_ts), "incremental_parsed")
-        self.lake.put(parsed, "silver/parsed_filings", run)
-        self.lake.put(Q.quarantine_records(new.where(~Q.is_valid()), self.job.run_ts), "silver/quarantine", run)
-        self.lake.put(enrich(parsed, self.job.run_ts).select(*ENRICHED_COLUMNS), "gold/enriched_filings", run)
-        self.lake.put(new.select("kafka_partition", "kafka_offset"), self.KEYS, run)
-        return new.count()
-
-
 def parsed_filings_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
     """Two arrivals of raw rows (before and after the midpoint of message time), each run processing only new rows."""
-    inc = IncrementalFilings(spark, source_dir)
+    job = FilingsJob(spark, source_dir)
     topic = read_table(spark, source_dir, "filing_events")
     docs = read_table(spark, source_dir, "filing_documents")
     mid = topic.select(
         F.timestamp_seconds((F.unix_seconds(F.min("timestamp")) + F.unix_seconds(F.max("timestamp"))) / 2)
     ).scalar()
     for arrived in (topic.where(F.col("timestamp") <= mid), topic):
-        inc.run_once(E.raw_filings(arrived, docs, F.lit("0"), inc.job.run_ts))
-    return inc.lake.read("silver/parsed_filings").withColumn("raw_text", published_text()).select(*PARSED_COLUMNS)
+        job.process(E.raw_filings(arrived, docs, F.lit("0"), job.run_ts))
+    return job.lake.read(job.PARSED).withColumn("raw_text", published_text()).select(*PARSED_COLUMNS)
 

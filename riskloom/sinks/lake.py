@@ -12,7 +12,7 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -76,13 +76,24 @@ class Lake:
         return self.read(table, merge_schema=True)
 
     def next_run(self, table: str) -> int:
-        """Number of the first run that ``put`` hasn't finished yet in ``table``, the last table that a run writes."""
-        return self.read(table).agg(F.max("run")).first()[0] + 1 if self.exists(table) else 0
+        """Number of the first run that has no rows in ``table`` yet; ask the table that a run writes last."""
+        last = self.read(table).agg(F.max("run")).first()[0] if self.exists(table) else None
+        return 0 if last is None else last + 1
 
     def put(self, df: DataFrame, table: str, run: int) -> None:
         """Add what run number ``run`` found. A run repeated after a failure replaces its own rows."""
         df.write.mode("overwrite").parquet(f"{self.path(table)}/run={run}")
 
+    def revise(self, df: DataFrame, table: str, changed: Column) -> None:
+        """Replace the runs of ``table`` that have a ``changed`` row by their rows in ``df``; files of other runs stay.
+
+        ``df`` derives from the table and has its ``run``.
+        """
+        runs = [r.run for r in self.read(table).where(changed).select("run").distinct().collect()]
+        new = self.checkpoint(df.where(F.col("run").isin(runs)), f"revised-{table.replace('/', '-')}")
+        for run in runs:
+            self.put(new.where(F.col("run") == run).drop("run"), table, run)
+
     def checkpoint(self, df: DataFrame, name: str) -> DataFrame:
         """Materialise an intermediate result once and continue from the written copy."""
         return self.overwrite(df, f"_stage/{name}")

@@ -12,6 +12,7 @@ from riskloom.config import RunContext
 from riskloom.plans import claims_audits, filings, filings_marts as M, filings_ops
 from riskloom.plans.claims import ClaimsJob
 from riskloom.plans.filings import FilingsJob
+from riskloom.sinks.lake import Lake
 
 RANK = {"critical": 1, "high": 2, "medium": 3, "low": 4}
 AS_OF = pd.Timestamp(RunContext().filings_as_of)
@@ -140,3 +141,14 @@ def test_retention_removes_only_old_rows(spark, sf001):
     early = after(100)
     assert early["quarantine"].rows_after == 0 and early["quarantine"].rows_before > 0
     assert all(early[layer].rows_removed == 0 for layer in ("raw", "parsed", "enriched"))
+
+
+def test_files_of_kept_runs_stay(spark, scratch_dir):
+    lake = Lake(spark, scratch_dir)
+    for run in range(3):
+        lake.put(spark.range(10 * run, 10 * run + 10), "layer", run)
+    files = lambda: set(lake.read("layer").inputFiles())
+    before = files()
+    lake.revise(lake.read("layer").where("id >= 15"), "layer", F.col("id") < 15)
+    assert sorted(r.id for r in lake.read("layer").collect()) == list(range(15, 30))
+    assert {f for f in before if "run=2" in f} < files() and not {f for f in before if "run=2" not in f} & files()

@@ -66,10 +66,10 @@ def test_stream_replay_and_restart_write_no_row_twice(spark, sf001, scratch_dir)
 
 def test_incremental_runs_add_nothing_on_unchanged_input(spark, sf001, scratch_dir):
     lake = Lake(spark, scratch_dir + "/inc")
-    inc = filings_ops.IncrementalFilings(spark, sf001, lake=lake)
+    inc = FilingsJob(spark, sf001, lake=lake)
     raw = FilingsJob(spark, sf001).raw
-    first = inc.run_once(raw)
-    second = inc.run_once(raw)
+    first = inc.process(raw)
+    second = inc.process(raw)
     assert first == raw.count() and second == 0
     parsed = lake.read("silver/parsed_filings")
     full = FilingsJob(spark, sf001).parsed
@@ -77,6 +77,22 @@ def test_incremental_runs_add_nothing_on_unchanged_input(spark, sf001, scratch_d
     assert parsed.select("filing_id").subtract(full.select("filing_id")).count() == 0
 
 
+def test_a_second_run_in_one_lake_adds_nothing(spark, sf001, scratch_dir):
+    counts = lambda: {r.layer: r.row_count for r in FilingsJob(spark, sf001, lake=Lake(spark, scratch_dir + "/lake")).run().collect()}
+    first = counts()
+    assert min(first.values()) > 0 and counts() == first
+
+
+def test_a_second_run_takes_in_what_came_since(spark, sf001, scratch_dir):
+    lake, whole = Lake(spark, scratch_dir + "/lake"), FilingsJob(spark, sf001)
+    job = FilingsJob(spark, sf001, lake=lake)
+    job.__dict__["raw"] = whole.raw.where("kafka_offset % 3 = 0")
+    early = job.enriched.count()
+    later = FilingsJob(spark, sf001, lake=lake)
+    assert 0 < early < later.enriched.count() == whole.enriched.count()
+    assert later.enriched.select("filing_id").exceptAll(whole.enriched.select("filing_id")).isEmpty()
+
+
 def test_partitioned_layout_reads_back(spark, sf001):
     counts = filings_ops.partitioned_filing_layout(spark, sf001)
     total = counts.agg(F.sum("row_count")).first()[0]
@@ -156,20 +172,20 @@ def test_a_new_checkpoint_keeps_earlier_messages(spark, sf001, scratch_dir):
 
 def test_a_run_that_stopped_before_its_last_write_is_repeated(spark, sf001, scratch_dir, monkeypatch):
     lake, raw = Lake(spark, scratch_dir + "/inc"), FilingsJob(spark, sf001).raw
-    inc, put = filings_ops.IncrementalFilings(spark, sf001, lake=lake), Lake.put
+    inc, put = FilingsJob(spark, sf001, lake=lake), Lake.put
 
     def failing(self, df, table, run):
-        if table == inc.KEYS:
+        if table == inc.HANDLED:
             raise OSError("stopped for this test")
         put(self, df, table, run)
 
     with monkeypatch.context() as patched:
         patched.setattr(Lake, "put", failing)
         try:
-            inc.run_once(raw)
+            inc.process(raw)
         except OSError:
             pass
-    assert inc.run_once(raw) == raw.count()
+    assert inc.process(raw) == raw.count()
     ids = lake.read("silver/parsed_filings").select("filing_id")
     assert ids.count() == ids.distinct().count() == FilingsJob(spark, sf001).parsed.count()
 
