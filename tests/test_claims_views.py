@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from riskloom.plans import claims, claims_marts
 from riskloom.plans.claims import ClaimsJob
+from riskloom.plans.claims_intake import column_profile
 from riskloom.sinks.lake import Lake
-from riskloom.sources.tables import CLAIMS_SOURCES, read_csv_table
+from riskloom.sources.tables import CLAIMS_SOURCES, LABEL_COLUMNS, missing_columns, read_csv_table
 
 
 def test_landing_stops_before_writing_when_a_column_is_missing(spark, sf001, scratch_dir):
@@ -117,3 +118,23 @@ def test_state_peer_means_match_a_brute_force(spark, sf001):
         assert (grp["state_providers"] == len(grp)).all()
         assert abs(grp["state_avg_total_claims"].iloc[0] - round(peers["total_claims"].mean(), 2)) < 0.011
         assert abs(grp["state_avg_claim_amount"].iloc[0] - round(peers["avg_claim_amount"].mean(), 2)) < 0.011
+
+
+def test_each_csv_file_is_read_by_its_own_header(spark, scratch_dir):
+    rows = [("P1", "Yes"), ("P2", 'No, "said" they'), ("P3", None), (" P4", "N")]
+    whole = spark.createDataFrame(rows, "Provider string, PotentialFraud string").coalesce(1)
+    text = {"quote": '"', "escape": '"', "header": True, "ignoreLeadingWhiteSpace": False}
+    whole.write.csv(f"{scratch_dir}/provider_labels.csv", **text)
+    whole.select("PotentialFraud", F.lit("x").alias("note"), "Provider").write.mode("append").csv(f"{scratch_dir}/provider_labels.csv", **text)
+    got = read_csv_table(spark, scratch_dir, "provider_labels")
+    assert sorted(got.columns) == ["PotentialFraud", "Provider", "note"]
+    assert sorted(map(str, got.select("Provider", "PotentialFraud").collect())) == sorted(map(str, whole.union(whole).collect()))
+    whole.select("Provider").write.mode("append").csv(f"{scratch_dir}/provider_labels.csv", **text)
+    assert missing_columns(read_csv_table(spark, scratch_dir, "provider_labels"), LABEL_COLUMNS) == ["PotentialFraud"]
+
+
+def test_column_profile(spark):
+    rows = [(" b", None), ("", "é"), ("0a", "z"), ("0a", "Z"), (None, None)]
+    got = column_profile(spark.createDataFrame(rows, "x string, y string"), "t", ["y", "x"]).collect()
+    assert [tuple(r) for r in got] == [("t", "y", 5, 3, "Z", "é"), ("t", "x", 5, 3, " b", "0a")]
+    assert [tuple(r) for r in column_profile(spark.createDataFrame([], "x string"), "t", ["x"]).collect()] == [("t", "x", 0, 0, None, None)]
