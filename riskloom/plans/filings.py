@@ -19,7 +19,7 @@ from riskloom.functions.columns import stable_id
 from riskloom.operators import events as E, quality as Q, text as T
 from riskloom.sinks.lake import Lake
 from riskloom.sources.tables import read_table, table_path
-from riskloom.streaming import raw_filings as S
+from riskloom.streaming import raw_filings as S, replay as P
 
 log = logging.getLogger(__name__)
 
@@ -154,6 +154,16 @@ class FilingsJob:
             self.lake.path("_checkpoints/raw_filings"),
         ).select(*RAW_COLUMNS)
 
+    def replay(self, start_time: dt.datetime, servers: str | None = None, topic: str = "filing_events") -> DataFrame:
+        """Messages of the topic from ``start_time`` on, from the broker at ``servers`` or else from the landed files.
+
+        The raw filings get the positions they lack. After a stop, the same call goes on where the replay was.
+        """
+        stream = (
+            P.broker_stream(self.spark, servers, topic, start_time) if servers
+            else P.landed_messages_from(self.spark, table_path(self.source_dir, "filing_events"), start_time))
+        return P.replay(stream, self.source("filing_documents"), self.lake, P.replay_table(start_time, topic if servers else "landed"))
+
     # ---- documents / parsed / quarantine ---------------------------------------------------------
     def profiles_of(self, raw: DataFrame) -> DataFrame:
         """Text profile of each distinct document that landed with ``raw``, built once."""
@@ -249,6 +259,14 @@ def raw_filings_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     return FilingsJob(spark, source_dir).land_raw_stream()
 
 
+def filing_topic_replay(
+    spark: SparkSession, source_dir: str, start_time: dt.datetime = dt.datetime(2024, 4, 1, tzinfo=dt.timezone.utc),
+    servers: str | None = None, topic: str = "filing_events",
+) -> DataFrame:
+    """Every message of the filings topic from the first one written at ``start_time`` on, for backfill."""
+    return FilingsJob(spark, source_dir).replay(start_time, servers, topic)
+
+
 def parsed_filings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Valid raw filings with clean text features."""
     return FilingsJob(spark, source_dir).parsed.withColumn("raw_text", T.published_text()).select(*PARSED_COLUMNS)
