@@ -156,3 +156,19 @@ def raw_filings(messages: DataFrame, documents: DataFrame, batch_id: Column, wri
         write_ts.cast("timestamp").alias("bronze_write_timestamp"),
         F.col("raw_payload").isNotNull().alias("fetch_success"),
     )
+
+
+def raw_filings_as_landed(messages: DataFrame, documents: DataFrame, batch_id: Column) -> DataFrame:
+    """Raw filings as they landed when each message was written, with the latest document fetched by then."""
+    ok, event = decode_value(F.col("value"))
+    decoded = messages.dropDuplicates(["partition", "offset"]).select(
+        *[event[f].alias(f) for f in EVENT_FIELDS], F.col("partition").cast("int").alias("kafka_partition"),
+        F.col("offset").cast("bigint").alias("kafka_offset"), batch_id.cast("string").alias("batch_id"),
+        F.col("timestamp").alias("bronze_write_timestamp"))
+    fetches = documents.where("raw_payload is not null")
+    position = ["kafka_partition", "kafka_offset"]
+    known = decoded.select(*position, "filing_url", "bronze_write_timestamp").join(fetches.select("filing_url", "fetched_at"), "filing_url").where(
+        "fetched_at <= bronze_write_timestamp").groupBy(*position).agg(F.max("fetched_at").alias("fetched_at"))
+    payloads = fetches.groupBy("filing_url", "fetched_at").agg(F.max("raw_payload").alias("raw_payload"))
+    return decoded.join(known, position, "left").join(payloads, ["filing_url", "fetched_at"], "left").select(
+        *EVENT_FIELDS, *position, "raw_payload", "batch_id", "bronze_write_timestamp", F.col("raw_payload").isNotNull().alias("fetch_success"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -101,3 +103,23 @@ def claims_file_layout(spark: SparkSession, source_dir: str, files: int = 8) ->
     table = job.lake.overwrite(job.clean_claims.repartition(files), "silver/claims_for_export")
     rows = table.groupBy(F.input_file_name().alias("file")).agg(F.count("*").alias("row_count"))
     return rows.select(F.row_number().over(Window.orderBy("file")).alias("file_number"), "row_count")
+
+
+def scored_tables_by_provider(spark: SparkSession, source_dir: str, files: int = 4) -> DataFrame:
+    """The four scored tables published in files that each hold a range of providers; one row per file.
+
+    A provider's rows never span two files, and files are sorted, so a lookup of one provider reads one of them.
+    """
+    job = ClaimsJob(spark, source_dir)
+    tables = {
+        "provider_risk_scores": job.risk_scores, "fraud_alerts": job.alerts,
+        "peer_benchmark": job.peer_benchmark, "investigator_work_queue": job.work_queue,
+    }
+    figures = []
+    for name, df in tables.items():
+        stored = job.lake.cluster(df, f"gold/by_provider/{name}", "provider_id", files)
+        figures.append(stored.groupBy(F.lit(name).alias("table_name"), F.input_file_name().alias("file")).agg(
+            F.min("provider_id").alias("first_provider"), F.max("provider_id").alias("last_provider"), F.count("*").alias("row_count")))
+    in_order = Window.partitionBy("table_name").orderBy("first_provider")
+    return reduce(DataFrame.unionByName, figures).select(
+        "table_name", F.row_number().over(in_order).alias("file_number"), "first_provider", "last_provider", "row_count")

@@ -164,6 +164,26 @@ class FilingsJob:
             else P.landed_messages_from(self.spark, table_path(self.source_dir, "filing_events"), start_time))
         return P.replay(stream, self.source("filing_documents"), self.lake, P.replay_table(start_time, topic if servers else "landed"))
 
+    def retry_fetches(self) -> DataFrame:
+        """Complete raw filings that landed without their document where it has been fetched since.
+
+        Gives one row per raw filing without a document, with the earliest fetch. The latest payload goes into the stored
+        row. Only batches with a completed row are rewritten, so a second retry on the same fetches changes nothing.
+        """
+        stored, batch = self.lake.read(S.RAW_TABLE), ("query", "batch")
+        missing = self.lake.checkpoint(
+            stored.where(~F.col("fetch_success")).select(*POSITION, *batch, "ingestion_id", "filing_url", "bronze_write_timestamp"), "without_document")
+        fetches = self.source("filing_documents").where("raw_payload is not null").join(missing.select("filing_url"), "filing_url", "left_semi")
+        found = self.lake.checkpoint(fetches.groupBy("filing_url").agg(
+            F.min("fetched_at").alias("fetched_at"), F.max(F.struct("fetched_at", "raw_payload"))["raw_payload"].alias("payload")), "late_documents")
+        completed = missing.join(found, "filing_url")
+        whole = stored.join(completed.select(*POSITION, "payload"), POSITION, "left")
+        whole = whole.withColumn("raw_payload", F.coalesce("raw_payload", "payload")).withColumn("fetch_success", F.col("raw_payload").isNotNull())
+        self.lake.revise(whole.select(*stored.columns), S.RAW_TABLE, completed, batch)
+        waited = F.floor((F.unix_micros("fetched_at") - F.unix_micros("bronze_write_timestamp")) / 1_000_000).cast("long")
+        return missing.join(found.drop("payload"), "filing_url", "left").select(
+            *POSITION, "ingestion_id", "filing_url", F.col("fetched_at").isNotNull().alias("recovered"), "fetched_at", waited.alias("wait_seconds"))
+
     # ---- documents / parsed / quarantine ---------------------------------------------------------
     def profiles_of(self, raw: DataFrame) -> DataFrame:
         """Text profile of each distinct document that landed with ``raw``, built once."""

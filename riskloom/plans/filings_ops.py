@@ -14,6 +14,7 @@ from riskloom.operators import events as E, quality as Q
 from riskloom.operators.text import published_text
 from riskloom.plans.filings import PARSED_COLUMNS, POSITION, FilingsJob, parse_valid
 from riskloom.sources.tables import read_table
+from riskloom.streaming.raw_filings import RAW_TABLE
 
 log = logging.getLogger(__name__)
 
@@ -63,7 +64,7 @@ def filing_retention_cut(spark: SparkSession, source_dir: str, as_of: dt.datetim
         stored = job.lake.read(table)
         before = stored.count()
         keep = F.coalesce(F.col(time) >= now - F.make_dt_interval(F.lit(days)), F.lit(False))
-        job.lake.revise(stored.where(keep), table, ~keep)
+        job.lake.revise(stored.where(keep), table, stored.where(~keep))
         after = job.lake.read(table).count()
         rows.append((layer, before, after, before - after))
     return spark.createDataFrame(rows, "layer string, rows_before bigint, rows_after bigint, rows_removed bigint")
@@ -200,6 +201,19 @@ def document_fetch_outcome(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def document_fetch_retry(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw filings that landed without their document, and whether a later fetch completed them.
+
+    Messages land in the month they were written, with what had been fetched by then; the retry sees all fetches.
+    """
+    job = FilingsJob(spark, source_dir)
+    month = F.date_format("timestamp", "yyyyMM")
+    landed = E.raw_filings_as_landed(job.source("filing_events"), job.source("filing_documents"), month)
+    landed = landed.withColumn("query", F.lit("by_month")).withColumn("batch", F.col("batch_id").cast("int"))
+    job.lake.overwrite(landed, RAW_TABLE, partition_by=["query", "batch"])
+    return job.retry_fetches()
+
+
 def filing_lineage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each enriched filing traced to its parsed row, topic position and document address."""
     job = FilingsJob(spark, source_dir)
@@ -229,7 +243,7 @@ def quarantine_retry_list(spark: SparkSession, source_dir: str, max_retries: int
     # The quarantine keeps rows that are still invalid (one more retry) and those out of retries; passing rows leave.
     retries = F.when(F.col("retry_count") < limit, F.col("retry_count") + 1).otherwise(F.col("retry_count")).cast("int")
     kept = held.join(passing.select(*POSITION), POSITION, "left_anti").withColumn("retry_count", retries)
-    job.lake.revise(kept, job.QUARANTINE, F.col("retry_count") < limit)
+    job.lake.revise(kept, job.QUARANTINE, due)
     still = due.join(passing.select(*POSITION), POSITION, "left_anti")
     return still.select("ingestion_id", "error_type", "error_message", "raw_payload", (F.col("retry_count") + 1).cast("int").alias("retry_count"))
 

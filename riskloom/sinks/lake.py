@@ -12,7 +12,7 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -84,15 +84,25 @@ class Lake:
         """Add what run number ``run`` found. A run repeated after a failure replaces its own rows."""
         df.write.mode("overwrite").parquet(f"{self.path(table)}/run={run}")
 
-    def revise(self, df: DataFrame, table: str, changed: Column) -> None:
-        """Replace the runs of ``table`` that have a ``changed`` row by their rows in ``df``; files of other runs stay.
+    def revise(self, df: DataFrame, table: str, changed: DataFrame, folders: tuple[str, ...] = ("run",)) -> None:
+        """Replace the folders of ``table`` that ``changed`` rows lie in by their rows in ``df``; files of others stay.
 
-        ``df`` derives from the table and has its ``run``.
+        Both derive from the table and have its folder columns.
         """
-        runs = [r.run for r in self.read(table).where(changed).select("run").distinct().collect()]
-        new = self.checkpoint(df.where(F.col("run").isin(runs)), f"revised-{table.replace('/', '-')}")
-        for run in runs:
-            self.put(new.where(F.col("run") == run).drop("run"), table, run)
+        touched = changed.select(*folders).distinct().collect()
+        if not touched:
+            return
+        wanted = F.broadcast(self.spark.createDataFrame(touched))  # one row for each folder
+        new = self.checkpoint(df.join(wanted, list(folders), "left_semi"), f"revised/{table}")
+        new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*folders).parquet(self.path(table))
+        for emptied in set(touched) - set(new.select(*folders).distinct().collect()):
+            path = "/".join([table, *(f"{c}={emptied[c]}" for c in folders)])
+            new.limit(0).drop(*folders).write.mode("overwrite").parquet(self.path(path))
+
+    def cluster(self, df: DataFrame, table: str, key: str, files: int) -> DataFrame:
+        """``df`` in up to ``files`` files cut by ranges of ``key``, so that a lookup of one key reads one file."""
+        df.repartitionByRange(files, key).sortWithinPartitions(key).write.mode("overwrite").parquet(self.path(table))
+        return self.read(table)
 
     def checkpoint(self, df: DataFrame, name: str) -> DataFrame:
         """Materialise an intermediate result once and continue from the written copy."""

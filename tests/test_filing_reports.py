@@ -149,6 +149,6 @@ def test_files_of_kept_runs_stay(spark, scratch_dir):
         lake.put(spark.range(10 * run, 10 * run + 10), "layer", run)
     files = lambda: set(lake.read("layer").inputFiles())
     before = files()
-    lake.revise(lake.read("layer").where("id >= 15"), "layer", F.col("id") < 15)
+    lake.revise(lake.read("layer").where("id >= 15"), "layer", lake.read("layer").where("id < 15"))
     assert sorted(r.id for r in lake.read("layer").collect()) == list(range(15, 30))
     assert {f for f in before if "run=2" in f} < files() and not {f for f in before if "run=2" not in f} & files()
