@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from riskloom.config import RunContext
 from riskloom.functions.columns import severity_rank
 from riskloom.operators import rules as R
+from riskloom.operators.fraud_model import cross_fitted_probability
 from riskloom.plans.claims import ClaimsJob
 
 
@@ -151,3 +152,12 @@ def alerts_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
         F.count_if(F.col("alert_severity") == "critical").alias("critical_providers"),
     )
 
+
+def provider_fraud_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fraud probability of every provider, learned from the labels of others."""
+    job = ClaimsJob(spark, source_dir)
+    labels = job.source("provider_labels").select(F.col("Provider").alias("provider_id"), (F.col("PotentialFraud") == "Yes").alias("is_fraud"))
+    measures = [c for c in job.features.columns if c not in ("provider_id", "is_fraud")]
+    profiles = job.features.drop("is_fraud").join(labels.groupBy("provider_id").agg(F.max("is_fraud").alias("is_fraud")), "provider_id", "left")
+    scored = cross_fitted_probability(job.lake.checkpoint(profiles, "labelled_profiles"), "provider_id", "is_fraud", measures)
+    return scored.select("provider_id", F.col("is_fraud").isNotNull().alias("is_labelled"), "is_fraud", "fraud_probability")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from riskloom.config import FilingsRules, RunContext
 from riskloom.functions.columns import iso_date, severity_rank
 from riskloom.operators.sentiment import chunked_sentiment
+from riskloom.operators.wording import signal_weeks, text_changes
 from riskloom.plans.filings import FilingsJob
 
 SEVERITY_5 = ("critical", "high", "medium", "low")
@@ -258,3 +259,14 @@ def filing_feed_24h(spark: SparkSession, source_dir: str, as_of: dt.datetime = d
         "company_name", "ticker", "filing_type", "filed_date", "sentiment_label", "sentiment_score", "anomaly_count",
         "alert_severity", "alert_triggered",
     ).orderBy(F.desc("filed_date"))
+
+
+def filing_text_change(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much the wording of each filing changed against the company's previous filing of the same type."""
+    job = FilingsJob(spark, source_dir)
+    return text_changes(job.parsed, materialize=lambda words: job.lake.checkpoint(words, "filing_words"))
+
+
+def risk_signal_weeks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weeks in which many companies raise the same red flag, against how common it was before."""
+    return signal_weeks(FilingsJob(spark, source_dir).parsed)
