@@ -138,19 +138,19 @@ def latest_documents(documents: DataFrame) -> DataFrame:
     ).select("filing_url", F.col("d.raw_payload").alias("raw_payload"))
 
 
-def raw_filings(messages: DataFrame, documents: DataFrame, batch_id: Column, write_ts: Column) -> DataFrame:
-    """Decoded events with their fetched document; one row per distinct (partition, offset)."""
+def decoded_events(messages: DataFrame) -> DataFrame:
+    """The event fields and topic position of each message; one row per distinct (partition, offset)."""
     ok, event = decode_value(F.col("value"))
-    distinct = messages.dropDuplicates(["partition", "offset"])
-    decoded = distinct.select(
+    return messages.dropDuplicates(["partition", "offset"]).select(
         *[event[f].alias(f) for f in EVENT_FIELDS],
         F.col("partition").cast("int").alias("kafka_partition"),
         F.col("offset").cast("bigint").alias("kafka_offset"),
     )
-    # Payloads are large: only those that these events point at are compared and joined.
-    wanted = documents.join(decoded.select("filing_url").distinct(), "filing_url", "left_semi")
-    attached = decoded.join(latest_documents(wanted), "filing_url", "left")
-    return attached.select(
+
+
+def with_payloads(decoded: DataFrame, latest: DataFrame, batch_id: Column, write_ts: Column) -> DataFrame:
+    """Decoded events as raw filings, with the payload that ``latest`` has for their address."""
+    return decoded.join(latest, "filing_url", "left").select(
         *EVENT_FIELDS, "kafka_partition", "kafka_offset", "raw_payload",
         batch_id.cast("string").alias("batch_id"),
         write_ts.cast("timestamp").alias("bronze_write_timestamp"),
@@ -158,15 +158,21 @@ def raw_filings(messages: DataFrame, documents: DataFrame, batch_id: Column, wri
     )
 
 
+def raw_filings(messages: DataFrame, documents: DataFrame, batch_id: Column, write_ts: Column) -> DataFrame:
+    """Decoded events with their fetched document; one row per distinct (partition, offset)."""
+    decoded = decoded_events(messages)
+    # Payloads are large: only those that these events point at are compared and joined.
+    wanted = documents.join(decoded.select("filing_url").distinct(), "filing_url", "left_semi")
+    return with_payloads(decoded, latest_documents(wanted), batch_id, write_ts)
+
+
 def raw_filings_as_landed(messages: DataFrame, documents: DataFrame, batch_id: Column) -> DataFrame:
     """Raw filings as they landed when each message was written, with the latest document fetched by then."""
-    ok, event = decode_value(F.col("value"))
-    decoded = messages.dropDuplicates(["partition", "offset"]).select(
-        *[event[f].alias(f) for f in EVENT_FIELDS], F.col("partition").cast("int").alias("kafka_partition"),
-        F.col("offset").cast("bigint").alias("kafka_offset"), batch_id.cast("string").alias("batch_id"),
-        F.col("timestamp").alias("bronze_write_timestamp"))
-    fetches = documents.where("raw_payload is not null")
     position = ["kafka_partition", "kafka_offset"]
+    times = messages.groupBy(F.col("partition").alias("kafka_partition"), F.col("offset").alias("kafka_offset")).agg(
+        F.min("timestamp").alias("bronze_write_timestamp"), F.min(batch_id.cast("string")).alias("batch_id"))
+    decoded = decoded_events(messages).join(times, position)
+    fetches = documents.where("raw_payload is not null")
     known = decoded.select(*position, "filing_url", "bronze_write_timestamp").join(fetches.select("filing_url", "fetched_at"), "filing_url").where(
         "fetched_at <= bronze_write_timestamp").groupBy(*position).agg(F.max("fetched_at").alias("fetched_at"))
     payloads = fetches.groupBy("filing_url", "fetched_at").agg(F.max("raw_payload").alias("raw_payload"))

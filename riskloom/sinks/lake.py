@@ -80,9 +80,9 @@ class Lake:
         last = self.read(table).agg(F.max("run")).first()[0] if self.exists(table) else None
         return 0 if last is None else last + 1
 
-    def put(self, df: DataFrame, table: str, run: int) -> None:
+    def put(self, df: DataFrame, table: str, run: int, partition_by: list[str] | None = None) -> None:
         """Add what run number ``run`` found. A run repeated after a failure replaces its own rows."""
-        df.write.mode("overwrite").parquet(f"{self.path(table)}/run={run}")
+        df.write.mode("overwrite").partitionBy(*partition_by or []).parquet(f"{self.path(table)}/run={run}")
 
     def revise(self, df: DataFrame, table: str, changed: DataFrame, folders: tuple[str, ...] = ("run",)) -> None:
         """Replace the folders of ``table`` that ``changed`` rows lie in by their rows in ``df``; files of others stay.

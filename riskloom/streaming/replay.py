@@ -13,6 +13,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.sinks.documents import DocumentStore
 from riskloom.sinks.lake import Lake
 from riskloom.streaming.raw_filings import TOPIC_SCHEMA, batch_writer, topic_stream
 
@@ -68,7 +69,8 @@ def replay(topic: DataFrame, documents: DataFrame, lake: Lake, name: str) -> Dat
     A batch repeated after a failure replaces its own messages. Redelivered copies count once.
     """
     checkpoint = lake.path(f"_checkpoints/{name}")
-    land = batch_writer(lake, documents, checkpoint)
+    DocumentStore(lake).add(documents)
+    land = batch_writer(lake, checkpoint)
 
     def write(batch: DataFrame, number: int) -> None:
         if not batch.isEmpty():

@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from riskloom.sinks.documents import DocumentStore
 from riskloom.sinks.lake import Lake
 from riskloom.streaming import raw_filings as S, replay as P
 
@@ -79,3 +80,24 @@ def test_the_broker_looks_up_the_start(spark):
     assert options["startingTimestamp"] == "1711929600000" and options["startingOffsetsByTimestampStrategy"] == "latest"
     assert options["subscribe"] == "filings" and P.broker_options("one:9092", "filings")["startingOffsets"] == "earliest"
     assert P.broker_options("x", "y", dt.datetime(2024, 4, 1, 2, tzinfo=dt.timezone(dt.timedelta(hours=2)))) == P.broker_options("x", "y", START)
+
+
+def test_landed_offsets_are_noted_as_ranges(spark):
+    rows = spark.createDataFrame([(0, o) for o in (3, 4, 5, 9, 11, 12)] + [(1, 4)], "kafka_partition int, kafka_offset long")
+    assert sorted(map(tuple, S.offset_ranges(rows).collect())) == [(0, 3, 5), (0, 9, 9), (0, 11, 12), (1, 4, 4)]
+
+
+def test_documents_are_looked_up_on_their_shelves(spark, scratch_dir):
+    at = lambda hour: dt.datetime(2024, 4, 1, hour)
+    store = DocumentStore(Lake(spark, scratch_dir), shelves=8)
+    addresses = lambda *urls: spark.createDataFrame([(u,) for u in urls], "filing_url string")
+    assert store.lookup(addresses("u/1")).isEmpty()
+    fetches = [(f"u/{i}", f"text {i}", "t", at(1)) for i in range(50)]
+    store.add(spark.createDataFrame(fetches, DOCUMENTS))
+    store.add(spark.createDataFrame(fetches + [("u/1", "newer", "t", at(2)), ("u/99", None, "t", at(2))], DOCUMENTS))
+    store.add(spark.createDataFrame(fetches, DOCUMENTS))
+    assert store.lake.read(store.TABLE).count() == 52
+    found = store.lookup(addresses("u/1", "u/7", "u/99", "elsewhere", None, "u/7"))
+    assert {r.filing_url: r.raw_payload for r in found.collect()} == {"u/1": "newer", "u/7": "text 7", "u/99": None}
+    one = store.lookup(addresses("u/7"))
+    assert "PartitionFilters: [" in one._jdf.queryExecution().toString() and one.count() == 1
