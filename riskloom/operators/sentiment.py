@@ -12,8 +12,8 @@ rounded to 4 places:
 
 from __future__ import annotations
 
+import logging
 import sys
-
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -22,6 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
+log = logging.getLogger(__name__)
+
 # Functions of this module run in Python workers; ship them by value so executors need no install.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -91,13 +93,19 @@ def score_sentiment(
             labels = pd.Series("neutral", index=pdf.index)
             scores = pd.Series(0.5, index=pdf.index)
             mask = pdf["_window"].fillna("") != ""
-            if mask.any():
+            # Where a batch fails, its texts are scored one by one, so that only those that fail themselves stay neutral.
+            waiting = [pdf.index[mask]] if mask.any() else []
+            while waiting:
+                rows = waiting.pop()
                 try:
-                    out = scorer(pdf.loc[mask, "_window"])
-                    labels.loc[mask] = out["label"].str.lower().to_numpy()
-                    scores.loc[mask] = out["score"].astype(float).round(4).to_numpy()
-                except Exception:  # a failed batch scores as neutral, the documented fallback
-                    pass
+                    out = scorer(pdf.loc[rows, "_window"])
+                    labels.loc[rows] = out["label"].str.lower().to_numpy()
+                    scores.loc[rows] = out["score"].astype(float).round(4).to_numpy()
+                except Exception as error:
+                    if len(rows) > 1:
+                        waiting += [rows[i:i + 1] for i in range(len(rows))]
+                    else:
+                        log.warning("a text counts as neutral, since scoring it failed: %s", error)
             pdf = pdf.assign(sentiment_label=labels, sentiment_score=scores)
             yield pdf
 

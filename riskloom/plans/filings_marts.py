@@ -240,22 +240,24 @@ def company_risk_rollup(spark: SparkSession, source_dir: str, as_of: dt.date | N
 def long_document_sentiment(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sentiment of whole documents from every 1,000-character chunk, confidence weighted."""
     job = FilingsJob(spark, source_dir)
-    text_id = F.md5(F.coalesce("raw_text", F.lit(""))).alias("text_id")
-    # A document is scored once, whatever number of filings point at it.
-    texts = job.profiles.select("payload_id", "filing_url", text_id, "raw_text")
-    scored = chunked_sentiment(texts, "raw_text", "payload_id", ["filing_url", "text_id"]).dropDuplicates(["text_id"])
-    return job.parsed.select("ingestion_id", text_id).join(scored, "text_id", "left").select(
+    filings = job.parsed.select("ingestion_id", F.md5("raw_text").alias("text_id"), "raw_text")
+    # A text is scored once, whatever number of filings have it.
+    texts = filings.where("text_id is not null").dropDuplicates(["text_id"])
+    scored = chunked_sentiment(texts, "raw_text", "text_id", [])
+    return filings.join(scored, "text_id", "left").select(
         "ingestion_id", F.coalesce("chunks", F.lit(0)).alias("chunks"),
         F.coalesce("sentiment_label", F.lit("neutral")).alias("sentiment_label"),
         F.coalesce("sentiment_score", F.lit(0.5)).alias("sentiment_score"),
     )
 
 
-def filing_feed_24h(spark: SparkSession, source_dir: str, as_of: dt.datetime = dt.datetime(2024, 6, 30)) -> DataFrame:
-    """Every filing filed since 24 hours before ``as_of``, newest first."""
-    day = iso_date("filed_date")
-    feed = FilingsJob(spark, source_dir).enriched.withColumn("filed_date", day)
-    return feed.where(F.col("filed_date").cast("timestamp") >= F.lit(as_of - dt.timedelta(hours=24))).select(
+def filing_feed_24h(
+    spark: SparkSession, source_dir: str, as_of: dt.datetime = dt.datetime(2024, 6, 30, tzinfo=dt.timezone.utc),
+) -> DataFrame:
+    """Every filing filed since 24 hours before ``as_of``, newest first. A filing counts from midnight UTC of its day."""
+    feed = FilingsJob(spark, source_dir).enriched.withColumn("filed_date", iso_date("filed_date"))
+    since = int((as_of - dt.timedelta(hours=24)).timestamp())
+    return feed.where(F.unix_date("filed_date").cast("long") * 86_400 >= since).select(
         "company_name", "ticker", "filing_type", "filed_date", "sentiment_label", "sentiment_score", "anomaly_count",
         "alert_severity", "alert_triggered",
     ).orderBy(F.desc("filed_date"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -70,8 +71,12 @@ def filing_retention_cut(spark: SparkSession, source_dir: str, as_of: dt.datetim
     return spark.createDataFrame(rows, "layer string, rows_before bigint, rows_after bigint, rows_removed bigint")
 
 
-def partitioned_filing_layout(spark: SparkSession, source_dir: str, table_name: str = "parsed_filings_by_day") -> DataFrame:
-    """Parsed filings written in folders by form type and filed day, registered as a table; rows per folder."""
+def partitioned_filing_layout(spark: SparkSession, source_dir: str, table_name: str | None = None) -> DataFrame:
+    """Parsed filings written in folders by form type and filed day, registered as a table; rows per folder.
+
+    Without a ``table_name`` each run registers a table of its own, ``parsed_filings_by_day_<id>``.
+    """
+    table_name = table_name or f"parsed_filings_by_day_{uuid.uuid4().hex}"
     job = FilingsJob(spark, source_dir)
     parsed = job.parsed.select(*PARSED_COLUMNS).withColumn("filed_day", iso_date("filed_date"))
     path = job.lake.path("silver/parsed_filings_by_day")
@@ -80,7 +85,6 @@ def partitioned_filing_layout(spark: SparkSession, source_dir: str, table_name:
     schema = parsed.schema
     fields = [f for f in schema.fields if f.name not in ("filing_type", "filed_day")]
     read_schema = schema.__class__(fields + [StructField("filing_type", StringType()), StructField("filed_day", DateType())])
-    spark.sql(f"DROP TABLE IF EXISTS {table_name}")
     spark.sql(f"CREATE TABLE {table_name} USING parquet LOCATION '{path}'")
     spark.catalog.recoverPartitions(table_name)
     layout = spark.read.schema(read_schema).parquet(path)
