@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm.bytetext import text_buffer
+from riskloom.llm.stages import written
 from riskloom.sources.tables import read_table
 
 WINDOW = 10
@@ -80,43 +81,52 @@ class ItemAutomaton:
         """Word spans (first, last) that lie in windows, and the items that own those windows.
 
         Every window holds one of the short grams that begin at multiples of ``stride``, so streaming starts at
-        those grams that an item has, and goes on as long as the match reaches back to the gram.
+        those grams that an item has, and goes on as long as the match reaches back to the gram. The next gram carries on
+        from there, so no word is streamed twice.
         """
         found: list[list[int]] = []
         items: set[str] = set()
         if not self.sizes:
             return [], items
         columns = [words[k::self.stride] for k in range(self.gram)]
+        at = state = matched = 0
         for i, gram in enumerate(zip(*columns)):
             if gram in self.grams:
-                self._stream(words, i * self.stride, found, items)
+                first = i * self.stride - self.stride + 1  # where a window with this gram may begin
+                if first > at:
+                    at, state, matched = first, 0, 0
+                at, state, matched = self._stream(words, i * self.stride, at, state, matched, found, items)
         return [(a, b) for a, b in found], items
 
-    def _stream(self, words: list[bytes], anchor: int, found: list[list[int]], items: set[str]) -> None:
-        """Track the longest item run ending at each word, from where a window with ``anchor`` may begin."""
+    def _stream(
+        self, words: list[bytes], anchor: int, at: int, state: int, matched: int, found: list[list[int]], items: set[str]
+    ) -> tuple[int, int, int]:
+        """Track the longest item run ending at each word from ``at`` on, until none reaches back to ``anchor``.
+
+        Gives the place, state and length to carry on with.
+        """
         moves, links, lengths, least = self.next, self.link, self.length, self.sizes[0]
-        state = matched = 0
-        for i in range(max(0, anchor - self.stride + 1), len(words)):
-            word = words[i]
+        while at < len(words) and (at <= anchor or at - matched <= anchor):
+            word = words[at]
             while state and word not in moves[state]:
                 state = links[state]
                 matched = lengths[state]
             state = moves[state].get(word, 0)
             matched = matched + 1 if state else 0
-            if i - matched >= anchor:
-                return
+            at += 1
             if matched >= least:
                 for n in self.sizes:
                     if n > matched:
                         break
-                    owners = self.owners.get(tuple(words[i - n + 1:i + 1]))
+                    owners = self.owners.get(tuple(words[at - n:at]))
                     if owners is not None:
                         items |= owners
-                        first, last = i - n + 1, i
+                        first, last = at - n, at - 1
                         while found and found[-1][1] >= first - 1:
                             a, b = found.pop()
                             first, last = min(first, a), max(last, b)
                         found.append([first, last])
+        return at, state, matched
 
 
 def _scanner(
@@ -163,8 +173,8 @@ def item_matches(
     no spans. Rows with one id are judged each by itself. An item without an id still marks words but is not
     named; an item without words has no window; without items nothing is found.
 
-    The items travel to the tasks in parts of about ``part_bytes``, one pass after another in the same task, so
-    a large benchmark costs time and not memory. ``change`` turns what was found, together with ``text``, into batches of
+    The items travel to the tasks in parts of about ``part_bytes``. A benchmark of several parts takes a pass for each, with
+    the texts written in between, so it costs time and not memory: neither a task nor the driver holds more than a part. ``change`` turns what was found, together with ``text``, into batches of
     ``row`` and ``text``; that happens in the same Python worker.
     """
     chosen = items.select(F.col(item_id).cast("string").alias("item"), F.col(item_text).alias("body")).where("body is not null")
@@ -180,6 +190,7 @@ def item_matches(
         kept = found.drop("text") if last and not change else found
         out = found.select("row", "text") if last and change else kept
         found = found.mapInArrow(_scanner([(r.item, r.body) for r in rows], window, kept.columns, change if last else None), out.schema)
+        found = found if last else written(found, "benchmark-pass")
     return found
 
 

@@ -141,7 +141,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES,
         return parsed.select("*", F.lit(None).cast("string").alias("rule"), F.lit(default).alias("verdict"))
     parsed = parsed.withColumn("keys", candidate_keys("host", "path", rules))
     universe = written(parsed.select(F.explode("keys").alias("key")).distinct(), "url-keys")
-    listed = pages.sparkSession.createDataFrame([(h + p, v) for h, p, v in rules], "key string, verdict string")
+    listed = pages.sparkSession.range(0, 1, 1, 1).select(F.inline(F.array(*[
+        F.struct(F.lit(h + p).alias("key"), F.lit(v).alias("verdict")) for h, p, v in rules])))
     known, blocked = cascade(listed, universe), cascade(listed.where("verdict = 'block'"), universe)
     rule = F.get(F.filter("keys", lambda k: member(known, k)), F.lit(0))
     return parsed.select("page_id", "host", "path", rule.alias("rule")).withColumn(

@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.llm.benchmark_automaton import item_matches, hit_words, without_matches
+from riskloom.llm.benchmark_automaton import ItemAutomaton, item_matches, hit_words, without_matches
 from riskloom.llm.chat_perspectives import END, rotate_perspectives
 from riskloom.llm.components import components
 from riskloom.llm.signature_trees import JaccardSettings, keep_one_of_each, near_duplicates
@@ -124,6 +124,21 @@ def test_components_of_a_long_chain(spark):
     assert sorted((r.low, r.n) for r in found) == [(0, 61), (100, 2)]
 
 
+def test_a_long_copied_item_is_streamed_once():
+    rng, moves = random.Random(3), []
+    words = [b"w%d" % rng.randrange(2000) for _ in range(8000)]
+    automaton = ItemAutomaton([("long", b" ".join(words)), ("short", b" ".join(words[100:112]))])
+
+    class Counted(list):
+        def __getitem__(self, key):
+            moves.append(key)
+            return super().__getitem__(key)
+
+    automaton.next = Counted(automaton.next)
+    assert automaton.hits([b"before", *words, b"between", *words[50:70], b"after"]) == ([(1, 8000), (8002, 8021)], {"long", "short"})
+    assert len(moves) < 4 * len(words)
+
+
 def test_benchmark_windows_match_a_plain_search(spark, corpus):
     clean = lambda t: [w for w in re.split(r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")) if w]
     long = clean(corpus[40][1] or corpus[41][1])
