@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import iso_date
+from riskloom.operators import billing as B
 from riskloom.operators.claims import code_arrays
+from riskloom.operators.rules import outlier_cut
 from riskloom.plans.claims import ClaimsJob
 from riskloom.sources.tables import read_table
 
@@ -123,3 +125,28 @@ def scored_tables_by_provider(spark: SparkSession, source_dir: str, files: int =
     in_order = Window.partitionBy("table_name").orderBy("first_provider")
     return reduce(DataFrame.unionByName, figures).select(
         "table_name", F.row_number().over(in_order).alias("file_number"), "first_provider", "last_provider", "row_count")
+
+
+def provider_case_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each provider is paid against what others are paid for the same diagnoses."""
+    return B.case_mix(ClaimsJob(spark, source_dir).clean_claims)
+
+
+def provider_billing_spikes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Months in which a provider bills far more than in all its months before."""
+    return B.billing_spikes(ClaimsJob(spark, source_dir).clean_claims)
+
+
+def rule_threshold_tuning(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each fraud rule the threshold that best separates labelled fraud, beside the one in use."""
+    job = ClaimsJob(spark, source_dir)
+    limits = {
+        "duplicate_claims": (F.col("duplicate_claim_ratio"), F.lit(job.rules.duplicate_ratio)),
+        "deceased_billing": (F.col("deceased_patient_claims"), F.lit(0)),
+        "high_volume": (F.col("total_claims") / F.col("unique_patients"), F.lit(job.rules.claims_per_patient)),
+        "upcoding": (F.col("high_cost_procedure_ratio"), F.lit(job.rules.high_cost_ratio)),
+        "weekend_billing": (F.col("weekend_claim_ratio"), F.lit(job.rules.weekend_ratio)),
+        "high_reimbursement": (F.col("reimbursement_per_patient"), outlier_cut(job.features, job.rules)),
+    }
+    labelled = job.features.join(job.source("provider_labels").select(F.col("Provider").alias("provider_id")), "provider_id", "left_semi")
+    return B.best_thresholds(B.rule_measures(labelled, limits), materialize=lambda df: job.lake.checkpoint(df, "thresholds"))

@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 
 from riskloom.config import FilingsRules, RunContext
 from riskloom.functions.columns import iso_date, severity_rank
+from riskloom.operators.passages import flag_evidence, sections, text_search
 from riskloom.operators.sentiment import chunked_sentiment
+from riskloom.operators.text import document_features
 from riskloom.operators.wording import signal_weeks, text_changes
 from riskloom.plans.filings import FilingsJob
+from riskloom.sources.tables import read_table
 
 SEVERITY_5 = ("critical", "high", "medium", "low")
 
@@ -272,3 +275,25 @@ def filing_text_change(spark: SparkSession, source_dir: str) -> DataFrame:
 def risk_signal_weeks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Weeks in which many companies raise the same red flag, against how common it was before."""
     return signal_weeks(FilingsJob(spark, source_dir).parsed)
+
+
+def _filing_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each fetched document of a valid filing once, with its whole text."""
+    return FilingsJob(spark, source_dir).parsed.where("filing_url is not null and raw_text is not null").select(
+        "filing_url", "raw_text").dropDuplicates(["filing_url"])
+
+
+def filing_flag_evidence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The passages behind every red flag of every filing."""
+    return flag_evidence(_filing_texts(spark, source_dir))
+
+
+def filing_text_search(spark: SparkSession, source_dir: str, query: str = "material weakness investigation") -> DataFrame:
+    """Filings that hold words of ``query``, best match first."""
+    return text_search(_filing_texts(spark, source_dir), query)
+
+
+def filing_sections(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every fetched document split into its numbered items."""
+    documents = document_features(read_table(spark, source_dir, "filing_documents"))
+    return sections(documents.select("filing_url", "fetched_at", "raw_text"))

@@ -14,8 +14,9 @@ from riskloom.functions.columns import iso_date
 from riskloom.operators import events as E, quality as Q
 from riskloom.operators.text import published_text
 from riskloom.plans.filings import PARSED_COLUMNS, POSITION, FilingsJob, parse_valid
-from riskloom.sources.tables import read_table
-from riskloom.streaming.raw_filings import RAW_TABLE
+from riskloom.sources.tables import read_table, table_path
+from riskloom.streaming.bursts import watch_bursts
+from riskloom.streaming.raw_filings import RAW_TABLE, topic_stream
 
 log = logging.getLogger(__name__)
 
@@ -150,6 +151,12 @@ def filing_duplicate_events(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def filing_bursts(spark: SparkSession, source_dir: str, gap: dt.timedelta = dt.timedelta(hours=24), min_filings: int = 3) -> DataFrame:
+    """Companies that file several reports within a short time, found by watching the topic."""
+    topic = topic_stream(spark, table_path(source_dir, "filing_events"))
+    return watch_bursts(topic, FilingsJob(spark, source_dir).lake, int(gap.total_seconds()), min_filings)
+
+
 def filing_accountability(spark: SparkSession, source_dir: str) -> DataFrame:
     """How far every filing came that search found or the topic reported, and where it was lost.
 
