@@ -127,10 +127,14 @@ def learn_contexts(known: DataFrame, entries: int = ENTRIES) -> ContextModel:
     short = F.expr("gram & (shiftleft(1L, 8 * (context + 1)) - 1)").alias("gram")
     every = counted.withColumn("context", F.explode(F.sequence(F.lit(0), F.lit(DEPTH)))).groupBy("lang", "context", short).agg(F.sum("n").alias("n"))
     frequent = Window.partitionBy("lang", "context").orderBy(F.desc("n"), "gram")
-    kept = every.withColumn("place", F.row_number().over(frequent)).where(F.col("place") <= max(1, entries // max(1, len(languages)))).toPandas()
+    kept = every.withColumn("place", F.row_number().over(frequent)).where(F.col("place") <= max(1, entries // max(1, len(languages))))
+    number = F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")) - 1
+    found = kept.select(F.col("context").cast("byte"), number.cast("short").alias("language"), "gram", "n").toArrow()
+    context, *columns = (c.to_numpy() for c in found.columns)
     model = ContextModel(languages)
-    for _, own in kept.groupby("context"):
-        model.learn(own["gram"].to_numpy(np.int64), np.searchsorted(languages, own["lang"]), own["n"].to_numpy())
+    for depth in range(DEPTH + 1 if languages else 0):
+        language, grams, n = (c[context == depth] for c in columns)
+        model.learn(grams, language, n)
     return model
 
 
