@@ -11,7 +11,7 @@ from riskloom.llm.benchmark_automaton import ItemAutomaton, item_matches, hit_wo
 from riskloom.llm.chat_perspectives import END, rotate_perspectives
 from riskloom.llm.components import components
 from riskloom.llm.signature_trees import JaccardSettings, keep_one_of_each, near_duplicates
-from riskloom.llm.source_schedule import mix_plan, mixed_texts
+from riskloom.llm.source_schedule import mix_plan, mixed_texts, source_targets
 from riskloom.llm.suffix_dedup import SuffixSettings, keep_first_passages, merge_runs, without_repeats
 from riskloom.llm.url_cascade import RULES, judge_urls
 
@@ -216,6 +216,28 @@ def test_mix_meets_its_targets_and_returns_whole_texts(spark, corpus):
     assert sum(count(p.text) for p in pieces) == sum(r.taken for r in plan) == sum(p.words for p in pieces)
 
 
+def plain_targets(sizes, weights=(3, 1, 2), share=1.5, most=2.0):
+    names = sorted(sizes, key=lambda s: (s is None, s or ""))
+    weight = {s: weights[i % len(weights)] for i, s in enumerate(names)}
+    target, free, left = {}, set(names), share * sum(sizes.values())
+    while free:
+        full = {s for s in free if left * weight[s] / sum(weight[x] for x in free) > most * sizes[s]}
+        if not full:
+            return target | {s: left * weight[s] / sum(weight[x] for x in free) for s in free}
+        target |= {s: most * sizes[s] for s in full}
+        left -= sum(target[s] for s in full)
+        free -= full
+    return target
+
+
+@pytest.mark.parametrize("sizes", [
+    {"a": 100, "b": 100, "c": 100}, {"a": 5, "b": 900, "c": 20, None: 70}, {"b": 0, "a": 3}, {None: 10}, {"Z": 40, "a": 1, "é": 60, "d": 7, "e": 300, None: 2}])
+def test_targets_of_the_mix_match_resharing_step_by_step(spark, sizes):
+    rows = spark.createDataFrame([(s, n) for s, n in sizes.items()], "source string, size long")
+    found = {r.source: r.target for r in source_targets(rows, (3, 1, 2), 1.5, 2.0).collect()}
+    assert found == {s: pytest.approx(t) for s, t in plain_targets(sizes).items()}
+
+
 def test_mix_cuts_documents_that_share_an_id_by_their_own_words(spark):
     count = lambda t: len(re.findall(r"[^\x20\x09-\x0D]+", t))
     # The texts without an id, and those with the same id, are made up for this test.
