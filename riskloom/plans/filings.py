@@ -168,7 +168,8 @@ class FilingsJob:
         """Complete raw filings that landed without their document where it has been fetched since.
 
         Gives one row per raw filing without a document, with the earliest fetch. The latest payload goes into the stored
-        row. Only batches with a completed row are rewritten, so a second retry on the same fetches changes nothing.
+        row, and filings that were parsed without it are parsed and enriched again. Only folders with a completed row are
+        rewritten, so a second retry on the same fetches changes nothing.
         """
         stored, batch = self.lake.read(S.RAW_TABLE), ("query", "batch")
         missing = self.lake.checkpoint(
@@ -180,10 +181,24 @@ class FilingsJob:
         whole = stored.join(completed.select(*POSITION, "payload"), POSITION, "left")
         whole = whole.withColumn("raw_payload", F.coalesce("raw_payload", "payload")).withColumn("fetch_success", F.col("raw_payload").isNotNull())
         self.lake.revise(whole.select(*stored.columns), S.RAW_TABLE, completed, batch)
+        self.parse_again(completed.select(*POSITION))
         waited = F.floor((F.unix_micros("fetched_at") - F.unix_micros("bronze_write_timestamp")) / 1_000_000).cast("long")
         return missing.join(found.drop("payload"), "filing_url", "left").select(
             *POSITION, "ingestion_id", "filing_url", F.col("fetched_at").isNotNull().alias("recovered"), "fetched_at", waited.alias("wait_seconds"))
 
+    def parse_again(self, positions: DataFrame) -> None:
+        """Bring parsed and enriched filings up to date with their raw rows at ``positions``."""
+        if not self.lake.exists(self.PARSED):
+            return
+        raw = S.read_raw(self.lake).join(positions, POSITION, "left_semi")
+        fresh = self.lake.checkpoint(parse_valid(raw, self.profiles_of(raw), self.run_ts), "parsed_again")
+        for table, new in ((self.PARSED, fresh), (self.ENRICHED, enrich(fresh, self.run_ts))):
+            if self.lake.exists(table):
+                stored = self.lake.read(table)
+                changed = stored.select("filing_id", "run").join(fresh.select("filing_id"), "filing_id", "left_semi")
+                rest = stored.join(fresh.select("filing_id"), "filing_id", "left_anti")
+                self.lake.revise(rest.unionByName(new.join(changed, "filing_id")), table, changed)
+
     # ---- documents / parsed / quarantine ---------------------------------------------------------
     def profiles_of(self, raw: DataFrame) -> DataFrame:
         """Text profile of each distinct document that landed with ``raw``, built once."""

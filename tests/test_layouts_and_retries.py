@@ -54,3 +54,17 @@ def test_late_documents_reach_their_raw_rows(spark, scratch_dir):
     after = set(lake.read(RAW_TABLE).inputFiles())
     assert {f for f in before if "batch=0" not in f} == {f for f in after if "batch=0" not in f}
     assert report() == [(4, False, None, None), (5, False, None, None)] and set(lake.read(RAW_TABLE).inputFiles()) == after
+
+
+def test_late_documents_are_parsed_and_enriched(spark, sf001, scratch_dir):
+    folder, lake = scratch_dir + "/delivery", Lake(spark, scratch_dir + "/lake")
+    for name in ("filing_events", "search_hits", "company_directory"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    documents = spark.read.parquet(f"{sf001}/filing_documents.parquet")
+    documents.where("hash(filing_url) % 3 = 0").write.parquet(f"{folder}/filing_documents.parquet")
+    FilingsJob(spark, folder, lake=lake).run()
+    measures = lambda job: sorted(map(str, job.enriched.select("filing_id", "word_count", "anomaly_flags", "sentiment_score").collect()))
+    before, whole = measures(FilingsJob(spark, folder, lake=lake)), measures(FilingsJob(spark, sf001))
+    documents.write.mode("overwrite").parquet(f"{folder}/filing_documents.parquet")
+    FilingsJob(spark, folder, lake=lake).retry_fetches()
+    assert before != whole and measures(FilingsJob(spark, folder, lake=lake)) == whole
