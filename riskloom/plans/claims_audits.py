@@ -1,4 +1,4 @@
-"""Audits of billing behaviour (resubmitted claims, crowded days, one-procedure billing, visits during a stay) and export files."""
+"""Audits of billing behaviour (resubmitted claims, crowded days, one-procedure billing, visits during a stay, shared patients) and export files."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.columns import iso_date
 from riskloom.operators import billing as B
+from riskloom.operators import rings
 from riskloom.operators.claims import code_arrays
 from riskloom.operators.rules import outlier_cut
 from riskloom.plans.claims import ClaimsJob
@@ -150,3 +151,14 @@ def rule_threshold_tuning(spark: SparkSession, source_dir: str) -> DataFrame:
     }
     labelled = job.features.join(job.source("provider_labels").select(F.col("Provider").alias("provider_id")), "provider_id", "left_semi")
     return B.best_thresholds(B.rule_measures(labelled, limits), materialize=lambda df: job.lake.checkpoint(df, "thresholds"))
+
+
+def provider_rings(spark: SparkSession, source_dir: str, min_shared: int = 3, min_overlap: float = 0.05) -> DataFrame:
+    """Providers tied together by unusually many shared patients, directly or through others: a sign of collusion."""
+    job = ClaimsJob(spark, source_dir)
+    claims = [job.source(s).select(F.col("Provider").alias("provider_id"), F.col("BeneID").alias("beneficiary_id"))
+              for s in ("outpatient_claims", "inpatient_claims")]
+    visits = job.lake.checkpoint(claims[0].union(claims[1]).dropna().distinct(), "visits")
+    fraudulent = job.source("provider_labels").where("PotentialFraud = 'Yes'").select(F.col("Provider").alias("provider_id")).distinct()
+    links = rings.provider_links(visits, job.lake.checkpoint, min_shared, min_overlap)
+    return rings.provider_rings(links, fraudulent, job.lake.checkpoint)

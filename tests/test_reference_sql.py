@@ -9,10 +9,10 @@ import os
 import duckdb
 import pytest
 
-from riskloom.plans import claims, claims_marts, filings, filings_marts, filings_ops
+from riskloom.plans import claims, claims_audits, claims_marts, filings, filings_marts, filings_ops
 from riskloom.plans.oracle import oracle_statements
 
-MODULES = [claims, claims_marts, filings, filings_marts, filings_ops]
+MODULES = [claims, claims_audits, claims_marts, filings, filings_marts, filings_ops]
 SQL = oracle_statements()
 
 
