@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from riskloom.llm.stages import written
 from riskloom.sources.tables import read_table
 
 PART_TURNS = 256
@@ -24,25 +25,51 @@ def _header(turn: Column, speaker: Column) -> Column:
     )
 
 
-def _long_dialogues(said: DataFrame) -> DataFrame:
-    """``long_id`` and ``everyone``, the speakers, of each dialogue that has several parts."""
-    several = (F.min("part") < F.max("part")) | F.count("part").between(1, F.count("*") - 1)
+def _same_dialogue(other: str) -> Column:
+    return F.col("conv_id").eqNullSafe(F.col(other))
+
+
+def _long_dialogues(said: DataFrame, part_turns: int) -> DataFrame:
+    """``long_id`` and ``everyone``, the speakers, of each dialogue that needs several parts."""
     return said.groupBy(F.col("conv_id").alias("long_id")).agg(
-        several.alias("several"), F.array_sort(F.array_remove(F.collect_set("said.role"), "system")).alias("everyone"),
-    ).where("several").drop("several")
+        F.count("*").alias("n"), F.array_sort(F.array_remove(F.collect_set("said.role"), "system")).alias("everyone"),
+    ).where(F.col("n") > part_turns).drop("n")
+
+
+def _in_parts(said: DataFrame, part_turns: int) -> DataFrame:
+    """``said`` with the ``part`` each row belongs to, ``part_turns`` rows to a part in the order of the dialogue.
+
+    A distributed sort cuts a dialogue into as many tasks as it fills, and repeated rows are counted before it, so neither
+    a dialogue nor a turn has to fit into one task.
+    """
+    rows = said.groupBy("conv_id", "said").agg(F.count("*").alias("copies"))
+    placed = written(rows.orderBy("conv_id", "said").select(
+        "*", F.spark_partition_id().alias("task"), F.monotonically_increasing_id().alias("at")), "chat-order")
+    before = lambda copies, window: F.coalesce(F.sum(copies).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    tasks = placed.groupBy(F.col("conv_id").alias("task_id"), "task").agg(F.sum("copies").alias("copies")).select(
+        "task_id", "task", before("copies", Window.partitionBy("task_id").orderBy("task")).alias("earlier"))
+    placed = placed.withColumn("first", before("copies", Window.partitionBy("conv_id", "task").orderBy("at")))
+    placed = placed.join(tasks, _same_dialogue("task_id") & (placed.task == tasks.task)).withColumn("first", F.col("first") + F.col("earlier"))
+    stop = F.col("first") + F.col("copies")
+    cut = placed.withColumn("part", F.explode(F.sequence(F.floor(F.col("first") / part_turns), F.floor((stop - 1) / part_turns))))
+    here = F.least(stop, (F.col("part") + 1) * part_turns) - F.greatest("first", F.col("part") * part_turns)
+    return cut.select("conv_id", "part", F.explode(F.array_repeat("said", here.cast("int"))).alias("said"))
 
 
 def _context(said: DataFrame, context_turns: int) -> DataFrame:
-    """What each part needs from earlier ones: all their system turns, and the last ``context_turns`` others."""
+    """What each part needs from earlier ones: the first and the latest system turns, and the last ``context_turns`` others."""
     last = lambda turns: F.slice(turns, F.greatest(F.size(turns) - context_turns + 1, F.lit(1)), F.lit(context_turns))
+    scene = F.filter("turns", lambda t: t["role"] == "system")
     parts = said.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list("said")).alias("turns")).select(
-        "conv_id", "part", F.filter("turns", lambda t: t["role"] == "system").alias("scene"),
+        "conv_id", "part", F.when(F.size(scene) > 0, F.struct("part", scene.alias("turns"))).alias("scene"),
         last(F.filter("turns", lambda t: t["role"] != "system")).alias("ending"))
-    order = Window.partitionBy("conv_id").orderBy(F.col("part").asc_nulls_last())
-    scene = F.flatten(F.collect_list("scene").over(order.rowsBetween(Window.unboundedPreceding, -1)))
-    endings = F.flatten(F.collect_list("ending").over(order.rowsBetween(-context_turns, -1)))
-    return parts.select("conv_id", "part", scene.alias("scene"), endings.alias("endings")).select(
-        "conv_id", "part", F.explode(F.concat("scene", last(F.col("endings")))).alias("said"))
+    order = Window.partitionBy("conv_id").orderBy("part")
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.select(
+        "conv_id", "part", F.first("scene", True).over(earlier).alias("opening"), F.last("scene", True).over(earlier).alias("latest"),
+        F.flatten(F.collect_list("ending").over(order.rowsBetween(-context_turns, -1))).alias("endings"))
+    scenes = F.when(F.col("opening.part") < F.col("latest.part"), F.concat("opening.turns", "latest.turns")).otherwise(F.col("opening.turns"))
+    return parts.select("conv_id", "part", F.explode(F.concat(F.coalesce(scenes, F.array()), last(F.col("endings")))).alias("said"))
 
 
 def rotate_perspectives(turns: DataFrame, part_turns: int = PART_TURNS, context_turns: int = CONTEXT_TURNS) -> DataFrame:
@@ -50,24 +77,23 @@ def rotate_perspectives(turns: DataFrame, part_turns: int = PART_TURNS, context_
 
     Needs ``conv_id``, ``turn``, ``role`` and ``text``. ``mask`` lists the character spans (``start``, ``length``)
     of ``text`` to learn from: the speaker's words with the end mark. Turns stand by ``turn``, then role, then text;
-    repeated rows are said twice. A null role is the speaker ``unknown``, a null text is empty, a null turn comes
-    in a part of its own at the end. ``system`` turns set the scene and are nobody's perspective.
+    repeated rows are said twice. A null role is the speaker ``unknown``, a null text is empty, and null turns stand
+    at the end. ``system`` turns set the scene and are nobody's perspective.
 
-    A dialogue longer than ``part_turns`` turn numbers is rendered in parts, so no dialogue has to fit into one task.
-    Every speaker of the dialogue gets every part. Later parts begin with the system turns so far and the last
-    ``context_turns`` other turns, which are not in ``mask`` again.
+    A dialogue of more than ``part_turns`` rows is rendered in parts of so many, which start from 0, so no dialogue has to
+    fit into one task. Every speaker of the dialogue gets every part. Later parts begin with the system turns of the first
+    and of the latest earlier part that has any and with the last ``context_turns`` other turns, which are not in ``mask`` again.
     """
-    said = turns.select(
-        "conv_id",
-        F.floor(F.col("turn") / part_turns).cast("long").alias("part"),
-        F.struct("turn", F.coalesce("role", F.lit("unknown")).alias("role"), F.coalesce("text", F.lit("")).alias("text")).alias("said"),
-    )
-    long = F.broadcast(_long_dialogues(said))
-    same = F.col("conv_id").eqNullSafe(F.col("long_id"))
-    context = _context(said.join(long, same, "left_semi"), context_turns)
-    turn = lambda new: F.struct(F.lit(new).alias("new"), "said.turn", "said.role", "said.text").alias("said")
+    said = turns.select("conv_id", F.struct(
+        F.col("turn").isNull().alias("late"), "turn", F.coalesce("role", F.lit("unknown")).alias("role"), F.coalesce("text", F.lit("")).alias("text"),
+    ).alias("said"))
+    long = written(_long_dialogues(said, part_turns), "chat-long")
+    same = _same_dialogue("long_id")
+    cut = _in_parts(said.join(long, same, "left_semi"), part_turns)
+    turn = lambda new: F.struct(F.lit(new).alias("new"), "said.*").alias("said")
+    whole = said.join(long, same, "left_anti").withColumn("part", F.lit(0).cast("long"))
     parts = (
-        said.select("conv_id", "part", turn(True)).unionByName(context.select("conv_id", "part", turn(False)))
+        whole.unionByName(cut).select("conv_id", "part", turn(True)).unionByName(_context(cut, context_turns).select("conv_id", "part", turn(False)))
         .groupBy("conv_id", "part").agg(F.sort_array(F.collect_list("said")).alias("turns"))
         .join(long, same, "left")
     )

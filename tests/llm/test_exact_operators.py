@@ -274,6 +274,23 @@ def test_every_part_of_a_long_dialogue_has_its_context(spark):
         assert learned == [f"words {i}.{END}" for i in range(600) if who(i) == speaker]
 
 
+def test_dialogues_are_cut_by_rows_whatever_their_turn_numbers(spark):
+    # The dialogues are made up for this test: one turn number for all, no numbers at all, and one row said 1,000 times.
+    turns = [("one", 5, "ann" if i % 3 else "bob", f"{i:04}") for i in range(700)] + [(None, None, "ann", f"{i:04}") for i in range(300)]
+    turns += [("again", 1, "ann", "yes")] * 1000 + [("again", None, "bob", "late"), ("again", 0, "system", "first")]
+    schema = "conv_id string, turn int, role string, text string"
+    views = rotate_perspectives(spark.createDataFrame(turns, schema).repartition(7)).collect()
+    assert {(r.conv_id, r.part, r.speaker) for r in views} == {
+        *(("one", p, s) for p in range(3) for s in ("ann", "bob")), *((None, p, "ann") for p in range(2)), *(("again", p, s) for p in range(4) for s in ("ann", "bob"))}
+    assert max(len(r["mask"]) for r in views) <= 256
+    for dialogue, speaker in {(r.conv_id, r.speaker) for r in views}:
+        own = sorted((r for r in views if (r.conv_id, r.speaker) == (dialogue, speaker)), key=lambda r: r.part)
+        learned = [r.text[m.start:m.start + m.length] for r in own for m in r["mask"]]
+        assert learned == sorted(f"{t[3]}{END}" for t in turns if (t[0], t[2]) == (dialogue, speaker))
+        assert dialogue != "again" or all(r.text.startswith(f"<|system|>\nfirst{END}") for r in own)
+    assert rotate_perspectives(spark.createDataFrame([], schema)).isEmpty()
+
+
 def test_operators_take_empty_tables(spark):
     docs = spark.createDataFrame([], DOCS)
     assert without_repeats(docs).count() == near_duplicates(docs).count() == mix_plan(docs).count() == mixed_texts(docs).count() == 0
