@@ -93,6 +93,11 @@ def hits_to_events(hits: DataFrame, directory: DataFrame, run_ts: Column) -> Dat
     )
 
 
+def accession_of(url: Column) -> Column:
+    """The accession without dashes that a document address names; empty for page addresses, which name none."""
+    return F.replace(F.regexp_extract(url, "/Archives/data/[^/]*/([^/]+)/", 1), F.lit("-"), F.lit(""))
+
+
 def message_key(ticker: Column) -> Column:
     return F.when(ticker.isNull() | (ticker == ""), F.lit("UNKNOWN")).otherwise(ticker)
 

@@ -236,6 +236,29 @@ class FilingsJob:
         self.parsed
         return self.lake.read(self.QUARANTINE).drop("run")
 
+    def close_recovered(self) -> DataFrame:
+        """Take filings out of the quarantine whose accession a later, valid event has reported.
+
+        Gives one row per filing that left, with the latest valid event in its place. The others stay as they are, and
+        so do those whose address names no accession. A second call closes nothing until new events arrive.
+        """
+        self.parsed
+        held = self.lake.read(self.QUARANTINE)
+        times = self.source("filing_events").groupBy(
+            F.col("partition").alias("kafka_partition"), F.col("offset").alias("kafka_offset")).agg(F.min("timestamp").alias("reported_at"))
+        events = lambda rows, *more: rows.select(*POSITION, E.accession_of(F.col("filing_url")).alias("accession"), *more).where("accession <> ''")
+        lost = events(self.raw.join(held.select(*POSITION), POSITION, "left_semi"), "ingestion_id").join(times, POSITION)
+        lost = self.lake.checkpoint(lost, "quarantined_accessions")
+        valid = events(self.lake.read(self.PARSED), "filing_id").join(lost.select("accession"), "accession", "left_semi").join(times, POSITION)
+        latest = valid.groupBy("accession").agg(F.max(F.struct("reported_at", "filing_id")).alias("latest"))
+        closed = self.lake.checkpoint(lost.join(latest, "accession").where("latest.reported_at > reported_at"), "recovered_filings")
+        gone = closed.select(*POSITION)
+        self.lake.revise(held.join(gone, POSITION, "left_anti"), self.QUARANTINE, held.join(gone, POSITION, "left_semi"))
+        waited = F.floor((F.unix_micros("latest.reported_at") - F.unix_micros("reported_at")) / 1_000_000).cast("long")
+        return closed.select(
+            *POSITION, "ingestion_id", "accession", "reported_at", F.col("latest.filing_id").alias("filing_id"),
+            F.col("latest.reported_at").alias("recovered_at"), waited.alias("wait_seconds"))
+
     # ---- enriched / summary ---------------------------------------------------------------------
     @cached_property
     def enriched(self) -> DataFrame:

@@ -162,9 +162,9 @@ def filing_accountability(spark: SparkSession, source_dir: str) -> DataFrame:
 
     Filings are matched by accession without dashes. Page addresses name no filing.
     """
-    plain = lambda c: F.replace(c, F.lit("-"), F.lit("")).alias("accession")
-    hits = read_table(spark, source_dir, "search_hits").groupBy(plain(F.substring_index("_id", ":", 1))).agg(F.count("*").alias("hits"))
-    events = FilingsJob(spark, source_dir).raw.groupBy(plain(F.regexp_extract("filing_url", "/Archives/data/[^/]*/([^/]+)/", 1))).agg(
+    named = F.replace(F.substring_index("_id", ":", 1), F.lit("-"), F.lit(""))
+    hits = read_table(spark, source_dir, "search_hits").groupBy(named.alias("accession")).agg(F.count("*").alias("hits"))
+    events = FilingsJob(spark, source_dir).raw.groupBy(E.accession_of(F.col("filing_url")).alias("accession")).agg(
         F.count("*").alias("events"), F.count_if(Q.is_valid()).alias("valid_events"), F.count_if("fetch_success").alias("fetched_events"))
     known = hits.join(events, "accession", "full").where("accession <> ''").na.fill(0)
     outcome = (
@@ -259,6 +259,11 @@ def quarantine_retry_list(spark: SparkSession, source_dir: str, max_retries: int
     return still.select("ingestion_id", "error_type", "error_message", "raw_payload", (F.col("retry_count") + 1).cast("int").alias("retry_count"))
 
 
+def quarantine_recovery(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quarantined filings that a later, valid event reported again; they leave the quarantine."""
+    return FilingsJob(spark, source_dir).close_recovered()
+
+
 def wide_required_fields(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw filings checked against the wider required-field rule, naming the missing fields."""
     raw = FilingsJob(spark, source_dir).raw

@@ -68,3 +68,17 @@ def test_late_documents_are_parsed_and_enriched(spark, sf001, scratch_dir):
     documents.write.mode("overwrite").parquet(f"{folder}/filing_documents.parquet")
     FilingsJob(spark, folder, lake=lake).retry_fetches()
     assert before != whole and measures(FilingsJob(spark, folder, lake=lake)) == whole
+
+
+def test_recovered_filings_leave_the_quarantine_once(spark, sf001, scratch_dir):
+    lake = Lake(spark, scratch_dir)
+    place = lambda r: (r.kafka_partition, r.kafka_offset)
+    job = FilingsJob(spark, sf001, lake=lake)
+    job.parsed
+    before = [place(r) for r in lake.read(job.QUARANTINE).collect()]
+    closed = job.close_recovered().collect()
+    after = [place(r) for r in lake.read(job.QUARANTINE).collect()]
+    assert closed and after and sorted(after + [place(r) for r in closed]) == sorted(before)
+    assert {r.filing_id for r in closed} <= {r.filing_id for r in job.parsed.select("filing_id").collect()}
+    assert FilingsJob(spark, sf001, lake=lake).close_recovered().isEmpty()
+    assert sorted(place(r) for r in lake.read(job.QUARANTINE).collect()) == sorted(after)
