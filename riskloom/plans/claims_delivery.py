@@ -1,4 +1,4 @@
-"""Claims that arrive in deliveries: the stored claims and provider profiles grow, and flags are compared before and after."""
+"""Claims that arrive in deliveries: the stored claims and provider profiles grow, and flags and alerts are compared before and after."""
 
 from __future__ import annotations
 
@@ -8,9 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.config import ClaimsRules
+from riskloom.functions.columns import iso_date, severity_rank
 from riskloom.operators import features as FE, rules as R
 from riskloom.plans.claims import ClaimsJob
 from riskloom.sinks.lake import Lake
+from riskloom.sources.tables import read_table
 
 
 class ClaimsStore:
@@ -78,3 +80,56 @@ def claims_new_delivery(spark: SparkSession, source_dir: str, delivery_start: dt
     compared = after.join(before, "provider_id", "left").join(new, "provider_id", "left").na.fill(0, ["new_claims"])
     return compared.where((F.col("new_claims") > 0) | ~F.col("flags_before").eqNullSafe(F.col("flags_after"))).select(
         "provider_id", "new_claims", "flags_before", "flags_after")
+
+
+class AlertHistory:
+    """The alerts of every run of the claims job in a lasting lake."""
+
+    ALERTS = "gold/alerts_by_run"
+    RUNS = "gold/alert_runs"
+    FIGURES = ("alert_severity", "risk_score", "priority_rank")
+
+    def __init__(self, lake: Lake):
+        self.lake = lake
+
+    def add(self, alerts: DataFrame) -> int:
+        """Store the alerts of a run, also where there are none, and return its number. The run is noted last."""
+        number = self.lake.next_run(self.RUNS)
+        self.lake.put(alerts.select("provider_id", *self.FIGURES, "top_reasons"), self.ALERTS, number)
+        self.lake.put(self.lake.spark.range(1), self.RUNS, number)
+        return number
+
+    def changes(self, number: int) -> DataFrame:
+        """Alerts of run ``number`` that are ``new``, ``raised``, ``lowered`` or ``gone`` since the run before it.
+
+        One row per provider, with both severities, scores and ranks. ``top_reasons`` are the latest ones known. All alerts
+        of the first run are new.
+        """
+        stored = self.lake.read(self.ALERTS)
+        side = lambda run, suffix: stored.where(F.col("run") == run).drop("run").withColumnsRenamed(
+            {c: f"{c}_{suffix}" for c in (*self.FIGURES, "top_reasons")})
+        both = side(number - 1, "before").join(side(number, "after"), "provider_id", "full")
+        before, after = F.col("alert_severity_before"), F.col("alert_severity_after")
+        change = (
+            F.when(before.isNull(), "new").when(after.isNull(), "gone")
+            .when(severity_rank(after) < severity_rank(before), "raised").when(severity_rank(after) > severity_rank(before), "lowered")
+        )
+        return both.withColumn("change", change).where("change is not null").select(
+            "provider_id", "change", *[f"{c}_{s}" for c in self.FIGURES for s in ("before", "after")],
+            F.coalesce("top_reasons_after", "top_reasons_before").alias("top_reasons"))
+
+
+def alert_changes_by_run(spark: SparkSession, source_dir: str, delivery_start: dt.date = dt.date(2024, 12, 1)) -> DataFrame:
+    """What investigators have to take up or drop after a delivery: alerts that differ from the run before it.
+
+    The first run sees the claims before ``delivery_start``, the second one all.
+    """
+    def earlier(session: SparkSession, folder: str, name: str) -> DataFrame:
+        rows = read_table(session, folder, name)
+        arrived = iso_date("ClaimStartDt") >= F.lit(delivery_start)
+        return rows.where(~F.coalesce(arrived, F.lit(False))) if name.endswith("_claims") else rows
+
+    latest = ClaimsJob(spark, source_dir)
+    history = AlertHistory(latest.lake)
+    history.add(ClaimsJob(spark, source_dir, reader=earlier).alerts)
+    return history.changes(history.add(latest.alerts))

@@ -13,7 +13,7 @@ from riskloom.operators.billing import best_thresholds, billing_spikes, case_mix
 from riskloom.operators.rules import apply_rule_flags
 from riskloom.plans import claims_audits, claims_delivery
 from riskloom.plans.claims import ClaimsJob
-from riskloom.plans.claims_delivery import ClaimsStore, flag_names
+from riskloom.plans.claims_delivery import AlertHistory, ClaimsStore, flag_names
 from riskloom.sinks.lake import Lake
 
 CLAIMS = "provider_id string, claim_type string, primary_diagnosis_code string, reimbursement_amount double, claim_start_date date"
@@ -107,3 +107,23 @@ def test_a_delivery_handled_again_changes_nothing(spark, sf001, scratch_dir):
     whole = apply_rule_flags(job.features).select("provider_id", "total_claims", "unique_patients", "is_fraud", "anomaly_count")
     grown = apply_rule_flags(store.features(2)).select(whole.columns)
     assert grown.exceptAll(whole).isEmpty() and grown.count() == whole.count()
+
+
+def test_alerts_are_compared_with_the_run_before(spark, scratch_dir):
+    # The alerts are made up for this test.
+    history = AlertHistory(Lake(spark, scratch_dir))
+    def run(**severities):
+        rows = [(p, s, 0.5, i, f"{p} {s}") for i, (p, s) in enumerate(severities.items())]
+        number = history.add(spark.createDataFrame(rows, "provider_id string, alert_severity string, risk_score double, priority_rank int, top_reasons string"))
+        return {r.provider_id: (r.change, r.alert_severity_before, r.alert_severity_after, r.top_reasons) for r in history.changes(number).collect()}
+    assert run(A="high", B="medium") == {"A": ("new", None, "high", "A high"), "B": ("new", None, "medium", "B medium")}
+    assert run(A="critical", B="medium", C="high") == {"A": ("raised", "high", "critical", "A critical"), "C": ("new", None, "high", "C high")}
+    assert run(A="high", C="high") == {"A": ("lowered", "critical", "high", "A high"), "B": ("gone", "medium", None, "B medium")}
+    assert {p: c[0] for p, c in run().items()} == {"A": "gone", "C": "gone"}
+    assert {p: c[0] for p, c in run(C="high").items()} == {"C": "new"} and run(C="high") == {}
+
+
+def test_a_delivery_changes_alerts(spark, sf001):
+    got = claims_delivery.alert_changes_by_run(spark, sf001).collect()
+    latest = {r.provider_id: r.alert_severity for r in ClaimsJob(spark, sf001).alerts.collect()}
+    assert got and all(r.alert_severity_after == latest.get(r.provider_id) for r in got)
