@@ -18,7 +18,8 @@ def provider_links(
 
     Two linked providers share so many patients that leaving out a few of the busiest still leaves one to meet by. Each
     provider therefore leaves out as many of those as a link can spare, so a patient that nearly every provider sees pairs
-    none of them. Only pairs that can still reach the limits are then counted on the patients left out.
+    none of them. Only pairs that can still reach the limits are then counted on the patients left out. Providers of too
+    different a size never pair, since two share no more patients than the smaller one has.
     """
     sizes = visits.groupBy("provider_id").agg(F.count("*").alias("patients"))
     seen = visits.groupBy("beneficiary_id").agg(F.count("*").alias("seen_by")).where("seen_by > 1")
@@ -37,12 +38,14 @@ def provider_links(
     side = F.struct("limit", "provider_id", "patients", "left_out")
     met = known.where("seen_by <= limit")
     pairs = met.select("beneficiary_id", side.alias("a")).join(met.select("beneficiary_id", side.alias("b")), "beneficiary_id")
-    counted = pairs.where("a < b").groupBy("a", "b").agg(F.count("*").alias("shared"))
+    smaller, larger = F.least("a.patients", "b.patients"), F.greatest("a.patients", "b.patients")
+    alike = smaller >= larger * min_overlap * (1 - 1e-12)
+    counted = pairs.where(F.expr("a < b") & alike).groupBy("a", "b").agg(F.count("*").alias("shared"))
 
     def close(shared: Column) -> Column:
         return (shared >= min_shared) & (shared / (F.col("a.patients") + F.col("b.patients") - shared) >= min_overlap)
 
-    possible = materialize(counted.where(close(F.col("shared") + F.col("a.left_out"))), "ring_pairs")
+    possible = materialize(counted.where(close(F.least(F.col("shared") + F.col("a.left_out"), smaller))), "ring_pairs")
     left_out = known.where("seen_by > limit").select(F.col("provider_id").alias("a_id"), "beneficiary_id")
     others = known.select(F.col("provider_id").alias("b_id"), "beneficiary_id")
     more = possible.withColumns({"a_id": F.col("a.provider_id"), "b_id": F.col("b.provider_id")}).join(left_out, "a_id").join(

@@ -64,3 +64,18 @@ def test_rings_carry_their_figures(spark, materialize):
     assert sorted(map(tuple, provider_rings(links, fraudulent, materialize).collect())) == [
         ("B", "B", 3, 1, 0.1, 2), ("C", "B", 3, 2, 0.3, 2), ("D", "B", 3, 1, 0.3, 2), ("X", "X", 2, 1, 1.0, 0), ("Y", "X", 2, 1, 1.0, 0)]
     assert provider_rings(links.limit(0), fraudulent, materialize).isEmpty()
+
+
+def test_a_large_provider_is_not_compared_with_small_ones(spark, materialize):
+    busy = {f"busy{i}" for i in range(49)}
+    seen = {"X": busy, "Y": busy, "big": busy | {f"big{i}" for i in range(951)}}
+    seen |= {f"small{i:02}": {f"big{i * 5 + j}" for j in range(5)} | {f"own{i}-{j}" for j in range(5)} for i in range(20)}
+    visits = spark.createDataFrame([(p, x) for p, s in seen.items() for x in s], "provider_id string, beneficiary_id string")
+    stored = {}
+
+    def keep(df, name):
+        stored[name] = materialize(df, name)
+        return stored[name]
+
+    assert [tuple(sorted((r.a, r.b))) for r in provider_links(visits, keep).collect()] == [("X", "Y")]
+    assert stored["ring_pairs"].count() == 1
