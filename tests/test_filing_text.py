@@ -135,3 +135,9 @@ def test_chunked_sentiment_chunks(spark):
     assert [out[k]["chunks"] for k in ("k1", "k2", "k3", "k4")] == [3, 0, 0, 1]
     assert (out["k2"]["sentiment_label"], out["k2"]["sentiment_score"]) == ("neutral", 0.5)
     assert out["k4"]["sentiment_label"] == "positive"
+
+
+def test_each_text_is_searched_once_per_tone(spark, capsys):
+    texts = spark.createDataFrame([("strong growth despite an impairment",)], "t string")
+    S.score_sentiment(texts, "t").explain()
+    assert capsys.readouterr().out.count("impairment") == 1
