@@ -1,8 +1,8 @@
 """Provider behaviour profiles and all-provider (peer) statistics.
 
-The profile is one hash aggregate keyed by provider. Its five distinct counts are planned by Spark as an
-expand + two-level aggregate keyed by (provider, value), so a provider with a large share of all claims is
-spread over many tasks in the first level and only its small per-value partials meet in the second.
+Sums and averages are one hash aggregate keyed by provider. The distinct counts first reduce the claims to one
+narrow row per (provider, column, value), so a provider with a large share of all claims is spread over many tasks
+and only its small counts meet in one.
 Peer statistics are single-row aggregates used as scalar subqueries, never collected to the driver.
 """
 
@@ -41,22 +41,39 @@ def label_counts(labels: DataFrame) -> DataFrame:
     )
 
 
+# Profile columns that count the distinct values of a claims column.
+DISTINCT_COUNTS = {
+    "unique_patients": "beneficiary_id", "unique_physicians": "attending_physician",
+    "distinct_diagnosis_codes": "primary_diagnosis_code", "distinct_procedure_codes": "primary_procedure_code",
+    "_distinct_claims": "claim_id",
+}
+CLAIMS_PER_TASK = 200_000
+
+
+def distinct_counts(clean_claims: DataFrame, claims_per_task: int = CLAIMS_PER_TASK) -> DataFrame:
+    """Provider → the exact ``DISTINCT_COUNTS`` over its claims.
+
+    Claims are dealt out by their number in parts of about ``claims_per_task``, so that the values a task holds in memory
+    stay as few however large the tables grow.
+    """
+    tasks = clean_claims.count() // claims_per_task + 1
+    dealt = clean_claims.select("provider_id", *DISTINCT_COUNTS.values()).repartition(tasks, "claim_id")
+    values = F.array(*[F.struct(F.lit(i).alias("kind"), F.col(c).alias("value")) for i, c in enumerate(DISTINCT_COUNTS.values())])
+    seen = dealt.select("provider_id", F.inline(values)).where("value is not null").distinct()
+    return seen.groupBy("provider_id").agg(*[F.count_if(F.col("kind") == i).alias(name) for i, name in enumerate(DISTINCT_COUNTS)])
+
+
 def _profile_aggregates(rules: ClaimsRules) -> list[Column]:
     rows = F.count(F.lit(1))
     high_cost = F.col("primary_procedure_code").isin(*rules.high_cost_codes)
     return [
         rows.alias("total_claims"),
-        F.count_distinct("beneficiary_id").alias("unique_patients"),
-        F.count_distinct("attending_physician").alias("unique_physicians"),
         F.sum("reimbursement_amount").alias("total_reimbursement"),
         F.avg("reimbursement_amount").alias("avg_claim_amount"),
         F.avg("claim_duration_days").alias("avg_claim_duration_days"),
         F.avg("chronic_condition_count").alias("avg_chronic_conditions"),
-        F.count_distinct("primary_diagnosis_code").alias("distinct_diagnosis_codes"),
-        F.count_distinct("primary_procedure_code").alias("distinct_procedure_codes"),
         F.count_if(F.col("claim_type") == "inpatient").alias("total_inpatient_claims"),
         F.count_if(F.col("claim_type") == "outpatient").alias("total_outpatient_claims"),
-        F.count_distinct("claim_id").alias("_distinct_claims"),
         F.count_if(F.col("is_weekend_claim")).alias("_weekend_rows"),
         F.count_if(F.coalesce(high_cost, F.lit(False))).alias("_high_cost_rows"),
         F.count_if(F.col("is_deceased")).alias("deceased_patient_claims"),
@@ -65,7 +82,9 @@ def _profile_aggregates(rules: ClaimsRules) -> list[Column]:
 
 def provider_features(clean_claims: DataFrame, labels: DataFrame, rules: ClaimsRules = ClaimsRules()) -> DataFrame:
     """One behaviour profile per provider, with its fraud label (no label → not fraud)."""
-    agg = clean_claims.groupBy("provider_id").agg(*_profile_aggregates(rules))
+    sums = clean_claims.groupBy("provider_id").agg(*_profile_aggregates(rules))
+    counts = distinct_counts(clean_claims).withColumnRenamed("provider_id", "_provider")
+    agg = sums.join(counts, F.col("provider_id").eqNullSafe(F.col("_provider")), "left").fillna(0, list(DISTINCT_COUNTS))
     rows = F.col("total_claims")
     profile = agg.select(
         "provider_id", "total_claims", "unique_patients", "unique_physicians", "total_reimbursement",

@@ -119,3 +119,13 @@ def test_pattern_counts_keep_rules_nobody_trips(spark):
     assert len(out) == 6
     assert out["deceased_billing"] == (1, 0.5)
     assert out["upcoding"] == (0, 0.0)
+
+
+def test_distinct_counts_over_several_tasks(spark):
+    from riskloom.operators.features import DISTINCT_COUNTS, distinct_counts
+
+    rows = [(p, f"b{i % 3}", f"d{i % 2}" if i % 4 else None, "x", None, f"c{i % 7}") for p in ("P", "Q", None) for i in range(10)]
+    claims = spark.createDataFrame(rows, "provider_id string, beneficiary_id string, attending_physician string, "
+                                         "primary_diagnosis_code string, primary_procedure_code string, claim_id string")
+    got = {r["provider_id"]: tuple(r[c] for c in DISTINCT_COUNTS) for r in distinct_counts(claims, claims_per_task=4).collect()}
+    assert got == {p: (3, 2, 1, 0, 7) for p in ("P", "Q", None)}
