@@ -11,6 +11,7 @@ from riskloom.functions.columns import iso_date
 from riskloom.operators.text import KEYWORD_CATEGORIES, MAX_TEXT_CHARS, keyword_flags
 
 WORD = r"([\p{L}\p{Nd}\p{M}]+)"
+BETWEEN_WORDS = r"[^\p{L}\p{Nd}\p{M}]+"
 
 
 def dated_filings(parsed: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from riskloom.operators.passages import flag_evidence, sections, text_search
 from riskloom.operators.text import KEYWORD_CATEGORIES
@@ -86,6 +87,20 @@ def test_search_scores_match_the_formula(spark, texts):
     assert text_search(docs, "absent").isEmpty() and text_search(docs.limit(0), "absent").isEmpty()
 
 
+def test_search_reads_each_text_once(spark, texts, scratch_dir):
+    reads = spark.sparkContext.accumulator(0)
+
+    def note(text):
+        reads.add(1)
+        return text
+
+    docs = spark.createDataFrame(texts, "filing_url string, raw_text string").withColumn(
+        "raw_text", F.udf(note, "string").asNondeterministic()("raw_text"))
+    lake = Lake(spark, scratch_dir + "/lake")
+    assert text_search(docs, "going income", materialize=lambda counts: lake.checkpoint(counts, "counts")).collect()
+    assert reads.value == len(texts)
+
+
 def test_bursts_are_reported_live_and_once(spark, scratch_dir):
     rng, start = random.Random(8), dt.datetime(2024, 1, 1)
     messages = []
