@@ -64,6 +64,17 @@ def test_stream_replay_and_restart_write_no_row_twice(spark, sf001, scratch_dir)
     assert stored.count() == expected
 
 
+def test_whole_raw_rows_are_compared_only_if_a_position_landed_twice(spark, scratch_dir):
+    lake = Lake(spark, scratch_dir + "/lake")
+    rows = spark.range(20).selectExpr("0 AS kafka_partition", "id AS kafka_offset", "concat('text ', id) AS raw_payload")
+    rows.write.parquet(lake.path(f"{S.RAW_TABLE}/query=a/batch=0"))
+    once = S.read_raw(lake)
+    assert once.count() == 20
+    assert "Aggregate" not in once._jdf.queryExecution().optimizedPlan().toString()
+    rows.where("kafka_offset < 5").write.parquet(lake.path(f"{S.RAW_TABLE}/query=b/batch=0"))
+    assert sorted(r.kafka_offset for r in S.read_raw(lake).collect()) == list(range(20))
+
+
 def test_incremental_runs_add_nothing_on_unchanged_input(spark, sf001, scratch_dir):
     lake = Lake(spark, scratch_dir + "/inc")
     inc = FilingsJob(spark, sf001, lake=lake)
