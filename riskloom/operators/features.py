@@ -50,16 +50,25 @@ DISTINCT_COUNTS = {
 CLAIMS_PER_TASK = 200_000
 
 
-def distinct_counts(clean_claims: DataFrame, claims_per_task: int = CLAIMS_PER_TASK) -> DataFrame:
-    """Provider → the exact ``DISTINCT_COUNTS`` over its claims.
+def distinct_values(clean_claims: DataFrame, claims_per_task: int = CLAIMS_PER_TASK) -> DataFrame:
+    """Every (``provider_id``, ``kind``, ``value``) of the claims once; ``kind`` is the place in ``DISTINCT_COUNTS``.
 
-    Claims are dealt out by their number in parts of about ``claims_per_task``, so that the values a task holds in memory
-    stay as few however large the tables grow.
+    The claims are dealt out by their number and each part drops its own repeats, so that a value shared by very many
+    claims of a provider travels as a few rows. What is left is dealt out once more by value. Both times there are as many
+    tasks as there are parts of ``claims_per_task``, so the values that a task holds in memory stay as few however large the
+    tables grow.
     """
     tasks = clean_claims.count() // claims_per_task + 1
-    dealt = clean_claims.select("provider_id", *DISTINCT_COUNTS.values()).repartition(tasks, "claim_id")
     values = F.array(*[F.struct(F.lit(i).alias("kind"), F.col(c).alias("value")) for i, c in enumerate(DISTINCT_COUNTS.values())])
-    seen = dealt.select("provider_id", F.inline(values)).where("value is not null").distinct()
+    part = F.pmod(F.xxhash64("claim_id"), F.lit(tasks)).cast("int")
+    dealt = clean_claims.select("provider_id", *DISTINCT_COUNTS.values(), part.alias("part")).repartitionById(tasks, "part")
+    narrow = dealt.select("part", "provider_id", F.inline(values)).where("value is not null").distinct().drop("part")
+    return narrow.repartition(tasks, "provider_id", "kind", "value").distinct()
+
+
+def distinct_counts(clean_claims: DataFrame, claims_per_task: int = CLAIMS_PER_TASK) -> DataFrame:
+    """Provider → the exact ``DISTINCT_COUNTS`` over its claims."""
+    seen = distinct_values(clean_claims, claims_per_task)
     return seen.groupBy("provider_id").agg(*[F.count_if(F.col("kind") == i).alias(name) for i, name in enumerate(DISTINCT_COUNTS)])
 
 

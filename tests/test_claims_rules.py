@@ -129,3 +129,16 @@ def test_distinct_counts_over_several_tasks(spark):
                                          "primary_diagnosis_code string, primary_procedure_code string, claim_id string")
     got = {r["provider_id"]: tuple(r[c] for c in DISTINCT_COUNTS) for r in distinct_counts(claims, claims_per_task=4).collect()}
     assert got == {p: (3, 2, 1, 0, 7) for p in ("P", "Q", None)}
+
+
+def test_distinct_values_meet_in_more_tasks_as_claims_grow(spark):
+    from riskloom.operators.features import distinct_values
+
+    claims = spark.range(4000).selectExpr(
+        "concat('P', id % 3) provider_id", "concat('b', id) beneficiary_id", "'UNKNOWN' attending_physician",
+        "'d' primary_diagnosis_code", "cast(null as string) primary_procedure_code", "concat('c', id) claim_id")
+    for n in (1000, 4000):  # a task's share stays, whatever the session's number of shuffle partitions
+        values = distinct_values(claims.limit(n), claims_per_task=50)
+        sizes = [r["count"] for r in values.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == 2 * n + 6
+        assert max(sizes) < 200
