@@ -109,11 +109,12 @@ def build_clean_claims(
     """One row per delivered claim row with its patient attached (patient columns null when unknown).
 
     ``materialize`` may write the patients first. Spark splits a patient with very many claims over several tasks only
-    where the patients are read from a table, not where they come straight from an aggregate.
+    where the patients are read from a table, not where they come straight from an aggregate. A task looks its patients up by
+    hash and lets the claims pass: sorting both would hold its whole share of the claims, which are many more and wider.
     """
     claims = stack_claims(inpatient, outpatient)
     patients = materialize(clean_patients(beneficiaries, as_of))
-    joined = claims.join(patients, "beneficiary_id", "left")
+    joined = claims.join(patients.hint("shuffle_hash"), "beneficiary_id", "left")
     weekend = F.dayofweek("claim_start_date").isin(1, 7)
     return joined.select(*CLAIM_COLUMNS, *PATIENT_COLUMNS, weekend.alias("is_weekend_claim"))
 

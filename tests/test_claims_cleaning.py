@@ -106,3 +106,17 @@ def test_date_violations(spark):
     got = sorted((r["column_name"], r["raw_value"]) for r in C.date_violations(
         df, "inpatient", ["ClaimStartDt", "ClaimEndDt", "AdmissionDt", "DischargeDt"]).collect())
     assert got == [("AdmissionDt", "NA"), ("ClaimStartDt", "2023-02-30")]
+
+
+def test_claims_are_not_sorted_to_find_their_patients(spark):
+    claims = lambda n, columns: spark.range(n).select(*[F.concat(F.lit("B"), F.col("id") % 7).alias(c) if c == "BeneID" else F.lit("1").alias(c) for c in columns])
+    people = spark.range(5).select(*[F.concat(F.lit("B"), "id").alias(c) if c == "BeneID" else F.lit("1").alias(c) for c in BENEFICIARY_COLUMNS])
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = C.build_clean_claims(claims(7, INPATIENT_COLUMNS), claims(70, OUTPATIENT_COLUMNS), people, dt.date(2025, 1, 1))
+        known = {r["beneficiary_id"]: (r["n"], r["known"]) for r in joined.groupBy("beneficiary_id").agg(
+            F.count("*").alias("n"), F.count("chronic_condition_count").alias("known")).collect()}
+        assert known == {f"B{i}": (11, 11 if i < 5 else 0) for i in range(7)}
+        assert "SortMergeJoin" not in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
